@@ -18,7 +18,6 @@ from clickyield.scratch import scratch_scope
 from clickyield.session import build_session
 from clickyield.sources.csv_output import write_csv
 from clickyield.store.commits import current_edition
-from clickyield.store.traffic_store import Store
 from clickyield.terms import BusinessTerms
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | str]
@@ -58,9 +57,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """merge the files of many loads"""
-    store = Store(spark, args.store)
-    store.compact()
-    return store.overview()
+    return loading.compact_store(spark, args.store).overview()
 
 
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

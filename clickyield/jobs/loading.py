@@ -10,8 +10,15 @@ from clickyield.sources.csv_exports import open_exports
 from clickyield.sources.envelopes import REJECTED, SUFFIX
 from clickyield.sources.folders import list_files, move_files, read_files
 from clickyield.sources.tables import read_table_with_positions
-from clickyield.store.bulk_load import load_exports
-from clickyield.store.inbox_load import CONFLICT, LOADED, has_status, load_envelopes
+from clickyield.store.bulk_load import EXPORT_LOG, REJECTED_RECORDS, load_exports
+from clickyield.store.inbox_load import (
+    CONFLICT,
+    INBOX_LOG,
+    LOADED,
+    REJECTED_FILES,
+    has_status,
+    load_envelopes,
+)
 from clickyield.store.traffic_store import HITS, SESSIONS, Store
 from clickyield.traffic import TableTraffic
 
@@ -57,6 +64,15 @@ def bulk_load(spark: SparkSession, exports: str, location: str) -> DataFrame:
     return log
 
 
+def compact_store(spark: SparkSession, location: str) -> Store:
+    """Merge the small files that many loads leave behind. No load may run meanwhile."""
+    store = Store(spark, location)
+    if not store.exists():
+        raise FileNotFoundError(f"no store at {location}")
+    store.compact(logs=[EXPORT_LOG, REJECTED_RECORDS, INBOX_LOG, REJECTED_FILES])
+    return store
+
+
 def drain_inbox(
     spark: SparkSession,
     inbox: str,

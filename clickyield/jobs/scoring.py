@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickyield.models.bundle import load_bundle
-from clickyield.operators.cleaning import first_visits
-from clickyield.operators.joins import absent_from
+from clickyield.operators.cleaning import new_visits
+from clickyield.operators.frames import spread
 from clickyield.schemas import SCORE_REQUEST
 from clickyield.scratch import materialize, scratch_scope
 from clickyield.sources.envelopes import RECORD_ORDER, check_files, unpack
@@ -21,7 +21,7 @@ def score_requests(spark: SparkSession, model: str, requests: str, output: str)
     """Answer a Parquet table of logged requests, and publish the responses as a table."""
     loaded = load_bundle(spark, model)
     logged = spark.read.schema(SCORE_REQUEST).parquet(requests).select("request_id", "body")
-    return _publish_table(loaded.answer_requests(logged), output)
+    return _publish_table(loaded.answer_requests(spread(logged, "request_id")), output)
 
 
 def score_arriving_sessions(model: str, files: DataFrame, known: DataFrame, output: str) -> DataFrame:
@@ -31,8 +31,8 @@ def score_arriving_sessions(model: str, files: DataFrame, known: DataFrame, outp
     """
     loaded = load_bundle(files.sparkSession, model)
     with scratch_scope():
-        offered = materialize(first_visits(unpack(check_files(files), "sessions"), RECORD_ORDER))
-        scores = loaded.score_visits(absent_from(offered, known, "session_id")).selectExpr(
+        offered = materialize(unpack(check_files(files), "sessions"))
+        scores = loaded.score_visits(new_visits(offered, RECORD_ORDER, known)).selectExpr(
             "session_id", "file_name AS source_file", "probability", "will_convert"
         )
         return _publish_table(scores, output)

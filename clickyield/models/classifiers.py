@@ -1,4 +1,8 @@
-"""The three kinds of classifier and their settings."""
+"""The three kinds of classifier and their settings.
+
+`row_cost` is the work that one row causes in a pass of the solver, as a share of the fixed cost of
+a task. It decides how many tasks a fit is spread over.
+"""
 
 from dataclasses import dataclass
 from typing import ClassVar
@@ -24,6 +28,7 @@ class Logistic:
     """Minimizes `inverse_penalty` * summed log loss + half the squared unscaled coefficients."""
 
     name: ClassVar[str] = "logistic"
+    row_cost: ClassVar[float] = 1 / 10_000
     inverse_penalty: float = 1.0
     max_iterations: int = 1_000
 
@@ -44,6 +49,7 @@ class RandomForest:
     """Both classes weigh the same in total, so that the rare conversions are not drowned out."""
 
     name: ClassVar[str] = "random_forest"
+    row_cost: ClassVar[float] = 1 / 600
     depth: int = 10
     trees: int = 100
     seed: int = SEED
@@ -56,6 +62,7 @@ class RandomForest:
             numTrees=self.trees,
             maxDepth=self.depth,
             featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
             seed=self.seed,
         )
 
@@ -65,6 +72,7 @@ class GradientBoosting:
     """Boosted trees on the log loss, unweighted."""
 
     name: ClassVar[str] = "gradient_boosting"
+    row_cost: ClassVar[float] = 1 / 5_000
     depth: int = 5
     trees: int = 100
     learning_rate: float = 0.1

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,13 +105,17 @@ class Split:
         return sum(self.test_sizes.values())
 
 
-def _laid_out_for_fitting(matrix: DataFrame, rows: int, *key: str) -> DataFrame:
-    """Partition and sort by a unique key, so that seeded fits repeat on any cluster.
+def _laid_out(featured: DataFrame, rows: int, classifier: Classifier, *key: str) -> DataFrame:
+    """What a solver reads, partitioned and sorted by a unique key so that seeded fits repeat.
 
-    Every pass of a solver costs each task its share of the rows plus one set of statistics to
-    merge. The sum is least when the number of tasks grows with the square root of the rows.
+    Every pass costs each task its share of the rows plus one set of statistics to merge. The sum
+    is least when the number of tasks grows with the square root of the rows. The checkpoint keeps
+    hundreds of passes from carrying, or after a lost executor repeating, the work before them.
     """
-    return matrix.repartition(math.ceil(math.sqrt(rows) / 50), *key).sortWithinPartitions(*key)
+    enable_checkpoints(featured.sparkSession)
+    tasks = math.ceil(math.sqrt(rows * classifier.row_cost))
+    ordered = featured.repartition(tasks, *key).sortWithinPartitions(*key)
+    return ordered.select(VECTOR, TARGET, WEIGHT).checkpoint()
 
 
 def fit_models(
@@ -120,24 +125,19 @@ def fit_models(
     terms: BusinessTerms,
 ) -> list[ConversionModel]:
     """Fit category codes on the materialized examples `train`, then all classifiers at once."""
-    spark = train.sparkSession
-    enable_checkpoints(spark)
     sizes = class_sizes(train)
     require_both_classes(sizes, at_least=1)
     rows = sum(sizes.values())
     codes = CategoryCodes.fit(train)
     featured = with_vector(with_features(with_clock(train), features, terms, codes), features)
-    matrix = _laid_out_for_fitting(featured, rows, "session_id")
-    matrix = matrix.select(VECTOR, TARGET, balanced_weight(sizes).alias(WEIGHT)).persist()
-    try:
-        fits = [partial(classifier.estimator(rows).fit, matrix) for classifier in classifiers]
-        fitted = side_by_side(spark, fits)
-    finally:
-        matrix.unpersist()
-    return [
-        ConversionModel(classifier.name, result, features, codes, terms)
-        for classifier, result in zip(classifiers, fitted)
-    ]
+    weighted = featured.withColumn(WEIGHT, balanced_weight(sizes))
+
+    def fit(classifier: Classifier) -> ConversionModel:
+        matrix = _laid_out(weighted, rows, classifier, "session_id")
+        fitted = classifier.estimator(rows).fit(matrix)
+        return ConversionModel(classifier.name, fitted, features, codes, terms)
+
+    return side_by_side(train.sparkSession, [partial(fit, each) for each in classifiers])
 
 
 def scores_of(model: ConversionModel, examples: DataFrame) -> DataFrame:
@@ -175,6 +175,27 @@ def fit_coefficients(
     cells = materialize(featured.groupBy(TARGET, *features).agg(F.count("*").alias(WEIGHT)))
     sizes = dict(cells.groupBy(TARGET).agg(F.sum(WEIGHT)).collect())
     require_both_classes(sizes, at_least=1)
-    matrix = _laid_out_for_fitting(with_vector(cells, features), cells.count(), TARGET, *features)
-    fitted = Logistic().estimator(sum(sizes.values())).setWeightCol(WEIGHT).setTol(0.0).fit(matrix)
-    return dict(zip(features, fitted.coefficients.toArray().tolist()), intercept=fitted.intercept)
+    logistic = Logistic()
+    matrix = _laid_out(with_vector(cells, features), cells.count(), logistic, TARGET, *features)
+    estimator = logistic.estimator(sum(sizes.values())).setWeightCol(WEIGHT).setTol(0.0)
+    fitted = estimator.fit(matrix)
+    start = np.append(fitted.coefficients.toArray(), fitted.intercept)
+    optimum = _newton_step(cells, features, start, logistic)
+    return dict(zip([*features, "intercept"], optimum.tolist()))
+
+
+def _newton_step(
+    cells: DataFrame, features: Sequence[str], start: np.ndarray, logistic: Logistic
+) -> np.ndarray:
+    """MLlib stops when the loss no longer moves, at about seven digits. One step doubles those."""
+    inputs = [*map(F.col, features), F.lit(1.0)]
+    margin = sum(value * weight for value, weight in zip(inputs, start.tolist()))
+    scored = cells.withColumn("chance", 1 / (1 + F.exp(-margin)))
+    chance, visits = F.col("chance"), F.col(WEIGHT)
+    slope, curvature = visits * (chance - F.col(TARGET)), visits * chance * (1 - chance)
+    gradient, hessian = scored.agg(
+        F.array(*(F.sum(slope * a) for a in inputs)),
+        F.array(*(F.array(*(F.sum(curvature * a * b) for b in inputs)) for a in inputs)),
+    ).first()
+    penalty = np.diag([1 / logistic.inverse_penalty] * len(features) + [0.0])
+    return start - np.linalg.solve(hessian + penalty, gradient + penalty @ start)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickyield.functions.numbers import percent_to_two_places
 from clickyield.operators.frames import fan_out
-from clickyield.operators.joins import lookup_join
+from clickyield.operators.joins import absent_from, lookup_join
 from clickyield.operators.ranking import Order
 
 
@@ -26,6 +26,11 @@ def first_visits(sessions: DataFrame, order: Order) -> DataFrame:
     return keep_first(sessions.where("session_id IS NOT NULL"), ["session_id"], order)
 
 
+def new_visits(sessions: DataFrame, order: Order, known: DataFrame) -> DataFrame:
+    """The `first_visits` of materialized arriving sessions, less those whose id is `known`."""
+    return absent_from(first_visits(sessions, order), known, "session_id", keys=sessions)
+
+
 def duplicate_counts(frame: DataFrame, key: str) -> DataFrame:
     """One row that says how many rows repeat a key. All null keys count as one key."""
     rows = F.col("count")
@@ -75,8 +80,11 @@ def null_profile(frame: DataFrame) -> DataFrame:
 
 
 def _unknown_sessions(hits: DataFrame, sessions: DataFrame) -> DataFrame:
-    seen = hits.select("session_id").distinct()
-    return seen.join(sessions.select("session_id").distinct(), "session_id", "left_anti")
+    """The ids among the hits that no session has, from one aggregation over both key columns."""
+    mentioned = hits.select("session_id", F.lit(False).alias("exists"))
+    existing = sessions.select("session_id", F.lit(True).alias("exists"))
+    ids = mentioned.union(existing).groupBy("session_id").agg(F.bool_or("exists").alias("exists"))
+    return ids.where(~F.col("exists")).select("session_id")
 
 
 def hits_without_session(hits: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -44,9 +44,7 @@ def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     return template.unionByName(frame, allowMissingColumns=True).select(*schema.fieldNames())
 
 
-def spread(frame: DataFrame, *key: str) -> DataFrame:
-    """Use every core for costly per-row work. Input that has enough splits is not shuffled."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() >= cores:
-        return frame
-    return frame.repartition(cores, *key)
+def spread(scan: DataFrame, *key: str) -> DataFrame:
+    """Use every core for costly per-row work. A scan that has enough splits is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *key)

@@ -63,16 +63,28 @@ def match_keys(left: DataFrame, right: DataFrame, key: Sequence[str], how: str)
     return left.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in key], how)
 
 
-def already_stored(arriving: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The distinct keys of `arriving` that a far larger `stored` table has too.
+def with_already_stored(rows: DataFrame, stored: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """Add `already_stored`: whether a far larger `stored` table has the key of these unique rows.
 
-    A plain join would shuffle every stored key for each small delivery. Narrowing the stored keys
-    to the arriving ones needs only a scan of the key column.
+    `keys` holds at least the keys of `rows` and is cheap to read twice. If they are few, the stored
+    key column is filtered where it lies, so a small delivery never shuffles the stored table.
     """
-    wanted = arriving.select(key).distinct()
-    return lookup_join(stored.select(key), wanted, key, "left_semi").distinct()
-
-
-def absent_from(arriving: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The arriving rows whose key is not `already_stored`."""
-    return lookup_join(arriving, already_stored(arriving, stored, key), key, "left_anti")
+    wanted, known = keys.select(key), stored.select(key)
+    is_small = measured_bytes(wanted) <= BROADCAST_LIMIT_BYTES
+    if is_small:
+        known = known.join(F.broadcast(wanted), key, "left_semi")
+    marks = known.distinct().withColumn("already_stored", F.lit(True))
+    marked = rows.join(F.broadcast(marks) if is_small else marks, key, "left")
+    return marked.fillna({"already_stored": False})
+
+
+def absent_from(
+    rows: DataFrame, stored: DataFrame, key: str, keys: DataFrame | None = None
+) -> DataFrame:
+    """The rows that are not `with_already_stored`.
+
+    This is not written as an anti join. The optimizer would move one ahead of the step that made
+    the rows unique, and all the copies of a key would then meet in one task.
+    """
+    marked = with_already_stored(rows, stored, key, rows if keys is None else keys)
+    return marked.where("NOT already_stored").drop("already_stored")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickyield.operators.frames import union_all
-from clickyield.operators.joins import already_stored, lookup_join
+from clickyield.operators.joins import lookup_join, with_already_stored
 from clickyield.scratch import materialize
 
 CLAIMS_PER_TASK = 500_000
@@ -22,8 +22,7 @@ CLAIMS_PER_TASK = 500_000
 
 def conflicting_keys(offered: DataFrame, stored: DataFrame, file_order: Sequence[str]) -> DataFrame:
     """The offered ids that are stored already or offered more than once, and who offers them."""
-    known = already_stored(offered, stored, "session_id").withColumn("already_stored", F.lit(True))
-    return (
+    ids = (
         offered.groupBy("session_id", *file_order)
         .count()
         .groupBy("session_id")
@@ -32,10 +31,9 @@ def conflicting_keys(offered: DataFrame, stored: DataFrame, file_order: Sequence
             F.count("*").alias("file_count"),
             F.min(F.struct(*file_order))["file_name"].alias("first_file"),
         )
-        .join(known, "session_id", "left")
-        .fillna({"already_stored": False})
-        .where("already_stored OR offers > 1")
     )
+    marked = with_already_stored(ids, stored, "session_id", keys=offered)
+    return marked.where("already_stored OR offers > 1")
 
 
 def files_in_conflict(offered: DataFrame, stored: DataFrame, file_order: Sequence[str]) -> DataFrame:
@@ -47,7 +45,8 @@ def files_in_conflict(offered: DataFrame, stored: DataFrame, file_order: Sequenc
     """
     file = file_order[-1]
     claims = materialize(offered.groupBy(*file_order, "session_id").count())
-    known = already_stored(claims, stored, "session_id")
+    ids = claims.select("session_id").distinct()
+    known = with_already_stored(ids, stored, "session_id", keys=claims).where("already_stored")
     on_stored = lookup_join(claims, known, "session_id", "left_semi")
     hopeless = materialize(claims.where("count > 1").unionByName(on_stored).select(file).distinct())
     failed = [hopeless]

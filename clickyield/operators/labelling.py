@@ -54,7 +54,7 @@ def with_activity(visits: DataFrame, hits: DataFrame, terms: BusinessTerms) -> D
 def only_product_viewers(visits: DataFrame, hits: DataFrame) -> DataFrame:
     """The visits with at least one hit on a car page."""
     viewers = hits.where(is_product_page(F.col("hit_page_path"))).select("session_id").distinct()
-    return visits.join(viewers, "session_id", "left_semi")
+    return visits.join(viewers, "session_id")
 
 
 def with_prior_activity(visits: DataFrame, hits: DataFrame, terms: BusinessTerms) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickyield.operators.frames import fan_out
@@ -18,15 +18,28 @@ QUANTILE_ACCURACY = 10_000
 ROC_BINS = 256
 
 
+def _shard(frame: DataFrame) -> Column:
+    """Sketches are merged per shard first, so that no task receives one from every input split."""
+    return (F.spark_partition_id() % shuffle_partitions(frame.sparkSession)).alias("shard")
+
+
 def approx_distinct_by(frame: DataFrame, dimension: str, counted: str) -> DataFrame:
-    """Per value of `dimension`: its exact `rows` and the estimated `distinct` values of `counted`."""
+    """Per value of `dimension`: its exact `rows`, and how many `distinct` `counted` they have."""
     # The sketch skips empty text, which is a value here, so it is given hashes.
     item = F.when(F.col(counted).isNotNull(), F.xxhash64(counted))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(item, DISTINCT_REGISTER_BITS))
     return (
         frame.where(F.col(dimension).isNotNull())
+        .select(dimension, item.alias("item"), _shard(frame))
+        .groupBy(dimension, "shard")
+        .agg(
+            F.count("*").alias("rows"),
+            F.hll_sketch_agg("item", DISTINCT_REGISTER_BITS).alias("sketch"),
+        )
         .groupBy(dimension)
-        .agg(F.count("*").alias("rows"), estimate.alias("distinct"))
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct"),
+        )
     )
 
 
@@ -34,28 +47,27 @@ def frequent_values(frame: DataFrame, column: str, one_in: int = 1_000) -> DataF
     """The values that fill at least one in `one_in` of the non-null rows, with `approx_rows`.
 
     No such value is missed. Counts are off by less than a quarter of that share, and no value
-    below half of it is listed. Sketches are merged in two levels, so no task receives one from
-    every input split.
+    below half of it is listed.
     """
     # A frequent-items sketch that tracks m values miscounts by at most 3.5 / m of the rows.
     tracked = 16 * one_in
-    shard = F.spark_partition_id() % shuffle_partitions(frame.sparkSession)
     merged = (
         frame.where(F.col(column).isNotNull())
-        .select(F.col(column).alias("value"), shard.alias("shard"))
+        .select(F.col(column).alias("value"), _shard(frame))
         .groupBy("shard")
         .agg(
             F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"),
             F.count("*").alias("rows"),
         )
+        # An ungrouped merge fails on an empty partition; a grouped one never starts there.
+        .groupBy(F.lit(True))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("rows").alias("rows"),
         )
     )
     return (
-        merged.where("rows > 0")
-        .select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
+        merged.select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
         .where(F.col("count") >= F.col("rows") * (0.75 / one_in))
         .select(F.col("item").alias(column), F.col("count").alias("approx_rows"))
     )

@@ -23,7 +23,7 @@ from clickyield.functions.typed_text import parse_as, parse_decimal, parse_whole
 from clickyield.operators.frames import spread, union_all
 from clickyield.schemas import EXPORT_FILE, RECORD_SCHEMAS
 from clickyield.scratch import materialize
-from clickyield.sources.folders import for_each_file, list_files
+from clickyield.sources.folders import dealt_out, for_each_file, list_files
 from clickyield.sources.tables import has_table, read_table
 
 FILE_ORDER = ("file_name",)
@@ -61,7 +61,8 @@ def read_csv_folder(spark: SparkSession, folder: str, block_bytes: int = BLOCK_B
             for records_before, body in _blocks(_whole_records(lines), block_bytes):
                 yield {**file, "body": body, "records_before": records_before}
 
-    return materialize(for_each_file(spread(listing, "file_name"), folder, cut, _BLOCK))
+    blocks = materialize(for_each_file(dealt_out(listing), folder, cut, _BLOCK))
+    return spread(blocks, "file_name", "records_before")
 
 
 def _whole_records(lines: Iterable[str]) -> Iterator[str]:
@@ -108,11 +109,8 @@ def _split_records(files: DataFrame) -> DataFrame:
         files = files.withColumn("records_before", F.lit(0).cast("bigint"))
     text = F.regexp_replace("body", r"\A\x{FEFF}", "")
     lines = evaluated_once(F.regexp_extract_all(text, F.lit(_RECORD), 0))
-    return (
-        spread(files, "file_name", "records_before")
-        .select("file_name", "kind", "records_before", lines.alias("lines"))
-        .withColumn("header", _split_fields(F.get("lines", 0)))
-    )
+    split = files.select("file_name", "kind", "records_before", lines.alias("lines"))
+    return split.withColumn("header", _split_fields(F.get("lines", 0)))
 
 
 def read_records(files: DataFrame, kind: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -55,7 +55,8 @@ def for_each_file(
     return files.mapInArrow(task, schema)
 
 
-def _dealt_out(files: DataFrame) -> DataFrame:
+def dealt_out(files: DataFrame) -> DataFrame:
+    """Share a listing among many tasks. Its rows are tiny, but each stands for a whole file."""
     return files.repartition(shuffle_partitions(files.sparkSession), "file_name")
 
 
@@ -93,7 +94,7 @@ def read_files(listing: DataFrame, folder: str, suffix: str) -> DataFrame:
                 body = None
         yield {**file, "body": body}
 
-    return for_each_file(_dealt_out(listing), folder, read, INBOX_FILE)
+    return for_each_file(dealt_out(listing), folder, read, INBOX_FILE)
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -131,4 +132,4 @@ def move_files(files: DataFrame, source: str, target: str) -> None:
             fs.move(f"{root}/{name}", free)
         return ()
 
-    _run(for_each_file(_dealt_out(files.select("file_name")), source, move, LISTING))
+    _run(for_each_file(dealt_out(files.select("file_name")), source, move, LISTING))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickyield import filesystem, schemas
+from clickyield.operators.frames import spread
 from clickyield.terms import BusinessTerms
 
 SCHEMAS = {
@@ -25,7 +26,9 @@ def has_table(spark: SparkSession, folder: str, table: str) -> bool:
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(table_location(folder, table))
+    """The table's rows. One whose `body` remains to be parsed is spread over all cores."""
+    rows = spark.read.schema(SCHEMAS[table]).parquet(table_location(folder, table))
+    return spread(rows, rows.columns[0]) if "body" in rows.columns else rows
 
 
 def read_table_with_positions(spark: SparkSession, folder: str, table: str) -> DataFrame:

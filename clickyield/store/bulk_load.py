@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from clickyield.operators.frames import union_all
-from clickyield.operators.joins import absent_from
+from clickyield.operators.joins import lookup_join
 from clickyield.schemas import RECORD_SCHEMAS, schema_of
 from clickyield.scratch import materialize
 from clickyield.session import side_by_side
@@ -49,7 +49,8 @@ def load_exports(store: Store, files: DataFrame) -> DataFrame:
     before = store.create().tables.snapshot()
     fresh = files
     if before.was_written(EXPORT_LOG):
-        fresh = absent_from(files, before.read(EXPORT_LOG), "file_name")
+        logged = before.read(EXPORT_LOG).select("file_name")
+        fresh = lookup_join(files, logged, "file_name", "left_anti")
     if not fresh.isEmpty():
         with store.load() as load:
             jobs = [partial(_load_kind, load, fresh, kind) for kind in RECORD_SCHEMAS]

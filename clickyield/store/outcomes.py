@@ -60,7 +60,9 @@ class VisitOutcomes:
         return self.tables.read(VISIT_OUTCOMES)
 
     def build(self, visits: DataFrame, hits: DataFrame) -> None:
+        """Start afresh from the given visits and hits, with no file applied."""
         with self.tables.change() as draft:
+            draft.clear(APPLIED_FILES)
             draft.replace(VISIT_OUTCOMES, with_activity(visits, hits, self.terms))
 
     def add_late_hits(self, files: DataFrame) -> DataFrame:
@@ -95,7 +97,9 @@ class DailyConversion:
         return self.tables.read(DAILY_CONVERSION).select("*", conversion_rate())
 
     def build(self, visits: DataFrame, hits: DataFrame) -> None:
+        """Start afresh from the given visits and hits, with no file applied."""
         with self.tables.change() as draft:
+            draft.clear(APPLIED_FILES)
             draft.replace(SESSION_DAYS, self._session_days(visits, hits))
             draft.replace(DAILY_CONVERSION, _DAILY.summarize(draft.read(SESSION_DAYS)))
 

@@ -88,7 +88,12 @@ class Draft(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self.parts[table.name] = [self._write(table, rows)]
+        self.clear(table)
+        self.parts[table.name].append(self._write(table, rows))
+
+    def clear(self, table: Table) -> None:
+        """Make the table empty."""
+        self.parts[table.name] = []
         self.upserts.pop(table.name, None)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:

@@ -12,9 +12,8 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 
 from clickyield import filesystem
 from clickyield.functions.dates import month_period
-from clickyield.operators.cleaning import column_profile, first_visits
+from clickyield.operators.cleaning import column_profile, new_visits
 from clickyield.operators.frames import conform, union_all
-from clickyield.operators.joins import absent_from
 from clickyield.operators.key_conflicts import conflicting_keys
 from clickyield.operators.ranking import number_records
 from clickyield.schemas import CREATED_AT, HIT, SESSION, schema_of
@@ -100,10 +99,7 @@ class Load:
 
     def insert_sessions(self, offered: DataFrame, order: Sequence[str]) -> DataFrame:
         """Add the sessions whose id is new, and return them. The stored row wins, then the first."""
-        new = first_visits(offered, order)
-        if self.draft.was_written(SESSIONS):
-            new = absent_from(new, self.draft.read(SESSIONS), "session_id")
-        new = materialize(new)
+        new = materialize(new_visits(offered, order, self.draft.read(SESSIONS)))
         self.append_sessions(new)
         return new
 
@@ -169,9 +165,11 @@ class Store:
         with self.create().tables.change() as draft:
             yield Load(draft)
 
-    def compact(self) -> None:
-        """Rewrite what many loads have added as one sorted set of files per table."""
+    def compact(self, logs: Sequence[Table] = ()) -> None:
+        """Rewrite what many loads have added as one set of files per table, the `logs` included."""
         with self.tables.change() as draft:
+            for log in filter(draft.was_written, logs):
+                draft.replace(log, draft.read(log).hint("rebalance"))
             draft.replace(SESSIONS, _lay_out_sessions(draft.read(SESSIONS)))
             draft.replace(HITS, _lay_out_hits(draft.read(HITS)))
 

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from clickyield.operators.cleaning import first_visits
-from clickyield.operators.joins import absent_from
+from clickyield.operators.cleaning import new_visits
 from clickyield.schemas import SESSION_EXPORT
 from clickyield.store.table_set import Draft, Table
 from clickyield.streaming.runner import start_committing
@@ -22,8 +21,6 @@ def keep_first_sessions(sessions: DataFrame, location: str, every: str | None =
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         draft.append(SESSIONS_WITHOUT_ID, batch.where("session_id IS NULL"))
-        if draft.was_written(FIRST_SESSIONS):
-            batch = absent_from(batch, draft.read(FIRST_SESSIONS), "session_id")
-        draft.append(FIRST_SESSIONS, first_visits(batch, ["line_no"]))
+        draft.append(FIRST_SESSIONS, new_visits(batch, ["line_no"], draft.read(FIRST_SESSIONS)))
 
     return start_committing(sessions, location, apply, every)

@@ -3,6 +3,7 @@ import os
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 
+from clickyield.scratch import scratch_scope
 from clickyield.session import build_session
 
 # Every example is a Spark job, so each one is a large batch of cases and there are few of them.
@@ -28,6 +29,12 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def tidy_scratch():
+    with scratch_scope():
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the generated tables at several scales."""
