@@ -18,6 +18,8 @@ from clickyield.scratch import scratch_scope
 from clickyield.session import build_session
 from clickyield.sources.csv_output import write_csv
 from clickyield.store.commits import current_edition
+from clickyield.store.traffic_store import Store
+from clickyield.streaming.inbox import envelope_stream, ingest_envelope_stream
 from clickyield.terms import BusinessTerms
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | str]
@@ -55,6 +57,14 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return loading.drain_inbox(spark, args.inbox, args.archive, args.store, strict=args.strict)
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """load JSON files into the store as a stream"""
+    store = Store(spark, args.store)
+    files = envelope_stream(spark, args.inbox, args.archive)
+    ingest_envelope_stream(files, store, args.every).awaitTermination()
+    return store.overview()
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """merge the files of many loads"""
     return loading.compact_store(spark, args.store).overview()
@@ -122,6 +132,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("bulk-load", _bulk_load, "exports", "store")
     ingest = add("ingest", _ingest, "inbox", "archive", "store")
     ingest.add_argument("--strict", action="store_true", help="fail a file that repeats a session")
+    watch = add("watch", _watch, "inbox", "store")
+    watch.add_argument("--archive", help=LOCATIONS["archive"])
+    watch.add_argument("--every", help='keep running, with an interval such as "1 minute"')
     add("compact", _compact, "store")
     analyze = add("analyze", _analyze, "source", "output")
     train = add("train", _train, "source", "model")

@@ -29,12 +29,3 @@ def object_members(value: Column) -> Column:
 def has_value(member: Column) -> Column:
     """Whether a member is present and not JSON null."""
     return member.isNotNull() & ~F.is_variant_null(member)
-
-
-def evaluated_once(value: Column) -> Column:
-    """Select this instead of a costly `value` that later filters will test.
-
-    The optimizer copies a plain column's expression into each filter it pushes down. It leaves
-    the output of a generator alone.
-    """
-    return F.explode(F.array(value))

@@ -25,13 +25,14 @@ def analyze(
     with scratch_scope():
         traffic = open_traffic(spark, source, terms)
         terms = traffic.terms
-        visits = materialize(traffic.activity.select(*SESSION_FIELDS, "converted", "viewed_product"))
+        labelled = traffic.activity.select(*SESSION_FIELDS, "converted", "viewed_product")
+        visits = materialize(labelled)
         tests = materialize(significance.hypothesis_results(visits, terms))
         summary = significance.summarize_hypotheses(tests)
         is_social = segment_flags(terms)["is_social"]
         viewers = visits.where("viewed_product")
         reports = {
-            "visits_by_category": lambda: frequencies.ranked_values(visits).sort("dimension", "place"),
+            "visits_by_category": lambda: frequencies.ranked_values(visits),
             "correlations": lambda: pairwise_correlations(visits, conversion_variables(terms)),
             "duplicate_sessions": lambda: cleaning.duplicate_counts(traffic.sessions, "session_id"),
             "null_profile": lambda: cleaning.null_profile(visits.select(*SESSION_FIELDS)),
@@ -44,7 +45,7 @@ def analyze(
             "conversion_by_campaign": lambda: conversion.top_conversion(visits, "utm_campaign"),
             "conversion_by_segment": lambda: conversion.segment_comparisons(visits, terms),
             "product_viewer_campaigns": lambda: conversion.top_conversion(viewers, "utm_campaign"),
-            "social_recommendation": lambda: significance.recommend_segment(visits, "social", is_social),
+            "social_advice": lambda: significance.recommend_segment(visits, "social", is_social),
             SUMMARY: lambda: summary,
         }
         edition = publish_reports(spark, output, reports)

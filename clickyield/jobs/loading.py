@@ -1,7 +1,6 @@
 """Setting up the store and loading tables, CSV exports and JSON drops into it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickyield.jobs.reporting import publish_reports
 from clickyield.scratch import materialize, scratch_scope
@@ -89,17 +88,14 @@ def drain_inbox(
     inbox), and files with other names stay. Files move only after the load is committed. If the
     job stops in between, the next run finds them in the store's log and just moves them.
 
-    Files count in order of modification time, unless `arrivals`, a table of (file_name,
-    arrived_at), says when they came. See `load_envelopes` for `strict`.
+    The inbox is listed and its files count in order of modification time. For an inbox too large
+    to list, pass the delivery log as `arrivals`: a table of (file_name, arrived_at), of which
+    the files that are no longer there are skipped. See `load_envelopes` for `strict`.
     """
-    listing = list_files(spark, inbox)
-    if arrivals is not None:
-        stated = arrivals.select("file_name", F.col("arrived_at").alias("stated"))
-        listing = listing.join(stated, "file_name", "left").select(
-            "file_name", F.coalesce("stated", "arrived_at").alias("arrived_at")
-        )
+    listing = list_files(spark, inbox) if arrivals is None else arrivals
     files = read_files(listing, inbox, SUFFIX)
     report = materialize(load_envelopes(Store(spark, location), files, strict))
     move_files(report.where(has_status(LOADED)), inbox, archive)
-    move_files(report.where(has_status(REJECTED, CONFLICT)), inbox, quarantine or f"{inbox}/quarantine")
+    failed = report.where(has_status(REJECTED, CONFLICT))
+    move_files(failed, inbox, quarantine or f"{inbox}/quarantine")
     return report

@@ -24,7 +24,9 @@ def score_requests(spark: SparkSession, model: str, requests: str, output: str)
     return _publish_table(loaded.answer_requests(spread(logged, "request_id")), output)
 
 
-def score_arriving_sessions(model: str, files: DataFrame, known: DataFrame, output: str) -> DataFrame:
+def score_arriving_sessions(
+    model: str, files: DataFrame, known: DataFrame, output: str
+) -> DataFrame:
     """Forecast the sessions in a table of envelopes that are not among the `known` sessions.
 
     The first record of a session counts. Publishes and returns one row per session.

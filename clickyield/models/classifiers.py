@@ -90,7 +90,9 @@ class GradientBoosting:
 
 
 Classifier = Logistic | RandomForest | GradientBoosting
-FittedClassifier = LogisticRegressionModel | RandomForestClassificationModel | GBTClassificationModel
+FittedClassifier = (
+    LogisticRegressionModel | RandomForestClassificationModel | GBTClassificationModel
+)
 
 FITTED_TYPES = {
     Logistic.name: LogisticRegressionModel,

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickyield.functions.dates import day_of_week, hour_or_noon, is_weekend
 from clickyield.functions.numbers import log_count
 from clickyield.functions.segments import segment_flags
-from clickyield.models.codes import CODE_COLUMNS, CategoryCodes
+from clickyield.models.codes import CODE_COLUMNS
 from clickyield.terms import BusinessTerms
 
 START_FEATURES = (
@@ -59,24 +59,17 @@ def with_clock(visits: DataFrame) -> DataFrame:
     )
 
 
-def _derived(terms: BusinessTerms) -> dict[str, Column]:
+def feature_columns(names: Sequence[str], terms: BusinessTerms) -> list[Column]:
+    """The named features of requests or `with_clock` rows, once coded. A missing value gives 0."""
     flags = segment_flags(terms) | {"is_weekend": is_weekend(F.col("visit_date"))}
-    return {
+    derived = {
         "visit_number_log": log_count(F.col("visit_number")),
         "visit_month": F.month("visit_date"),
         **{name: flag.cast("int") for name, flag in flags.items()},
     }
+    return [F.coalesce(derived.get(name, name), F.lit(0)).alias(name) for name in names]
 
 
-def with_features(
-    rows: DataFrame, names: Sequence[str], terms: BusinessTerms, codes: CategoryCodes | None = None
-) -> DataFrame:
-    """Add the named features to requests or to `with_clock` rows. A missing value gives 0."""
-    derived = _derived(terms)
-    coded = codes.encode(rows) if codes else rows
-    return coded.withColumns({name: F.coalesce(derived.get(name, name), F.lit(0)) for name in names})
-
-
-def with_vector(featured: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add the features, in order, as the vector that MLlib reads. Codes count as plain numbers."""
-    return VectorAssembler(inputCols=list(names), outputCol=VECTOR).transform(featured)
+def feature_vector(features: Sequence[Column]) -> Column:
+    """The features, in order, as the vector that MLlib reads. Codes count as plain numbers."""
+    return array_to_vector(F.array(*(feature.cast("double") for feature in features)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickyield.models.classifiers import TARGET, WEIGHT, Classifier, Logistic
 from clickyield.models.codes import CategoryCodes
-from clickyield.models.features import VECTOR, with_clock, with_features, with_vector
+from clickyield.models.features import VECTOR, feature_columns, feature_vector, with_clock
 from clickyield.models.model import ConversionModel
 from clickyield.operators.metrics import roc_area
 from clickyield.operators.sampling import SEED, with_holdout
@@ -79,8 +79,8 @@ class Split:
 
     @classmethod
     def of(cls, examples: DataFrame, seed: int = SEED) -> Split:
-        """Hold out a fifth of each class. Raises `TooFewVisitsError` if a class is too small."""
-        rows = materialize(with_holdout(materialize(examples), TARGET, seed=seed))
+        """Hold out a fifth of each class of materialized examples, if both are large enough."""
+        rows = materialize(with_holdout(examples, TARGET, seed=seed))
         sides = {False: {}, True: {}}
         for is_test, target, visits in rows.groupBy("is_test", TARGET).count().collect():
             sides[is_test][target] = visits
@@ -129,8 +129,9 @@ def fit_models(
     require_both_classes(sizes, at_least=1)
     rows = sum(sizes.values())
     codes = CategoryCodes.fit(train)
-    featured = with_vector(with_features(with_clock(train), features, terms, codes), features)
-    weighted = featured.withColumn(WEIGHT, balanced_weight(sizes))
+    weighted = codes.encode(with_clock(train)).withColumns(
+        {VECTOR: feature_vector(feature_columns(features, terms)), WEIGHT: balanced_weight(sizes)}
+    )
 
     def fit(classifier: Classifier) -> ConversionModel:
         matrix = _laid_out(weighted, rows, classifier, "session_id")
@@ -171,12 +172,13 @@ def fit_coefficients(
     The features take few values, so visits are first reduced to their distinct combinations with
     a count. That gives the same optimum, and the solver's passes no longer grow with the traffic.
     """
-    featured = with_features(with_clock(examples), features, terms)
+    featured = with_clock(examples).select(TARGET, *feature_columns(features, terms))
     cells = materialize(featured.groupBy(TARGET, *features).agg(F.count("*").alias(WEIGHT)))
     sizes = dict(cells.groupBy(TARGET).agg(F.sum(WEIGHT)).collect())
     require_both_classes(sizes, at_least=1)
     logistic = Logistic()
-    matrix = _laid_out(with_vector(cells, features), cells.count(), logistic, TARGET, *features)
+    vectors = cells.withColumn(VECTOR, feature_vector([F.col(name) for name in features]))
+    matrix = _laid_out(vectors, cells.count(), logistic, TARGET, *features)
     estimator = logistic.estimator(sum(sizes.values())).setWeightCol(WEIGHT).setTol(0.0)
     fitted = estimator.fit(matrix)
     start = np.append(fitted.coefficients.toArray(), fitted.intercept)

@@ -86,7 +86,8 @@ def weekly_pattern(labelled: DataFrame) -> DataFrame:
         "converted",
     )
     return (
-        timed.groupBy("visit_dayofweek", F.coalesce("stated", F.lit(DEFAULT_HOUR)).alias("visit_hour"))
+        timed.withColumn("visit_hour", F.coalesce("stated", F.lit(DEFAULT_HOUR)))
+        .groupBy("visit_dayofweek", "visit_hour")
         .agg(*_counts(), F.count_if(F.col("stated").isNull()).alias("defaulted_visits"))
         .select(
             "visit_dayofweek",
@@ -120,7 +121,8 @@ def car_demand(labelled: DataFrame, hits: DataFrame) -> DataFrame:
     path = F.col("hit_page_path")
     cars = hits.where(is_product_page(path)).select("session_id", make_and_model(path).alias("car"))
     views = (
-        cars.groupBy("session_id", F.get("car", 0).alias("car_make"), F.get("car", 1).alias("car_model"))
+        cars.withColumns({"car_make": F.get("car", 0), "car_model": F.get("car", 1)})
+        .groupBy("session_id", "car_make", "car_model")
         .agg(F.count("*").alias("hits"))
         .where("car_make <> '' AND car_model <> ''")
     )

@@ -28,13 +28,25 @@ def fan_out(rows: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*(F.struct(*named(row)) for row in rows)))
 
 
+def evaluated_once(value: Column) -> Column:
+    """Select this instead of a costly `value` that later filters will test.
+
+    The optimizer copies a plain column's expression into each filter it pushes down. It leaves
+    the output of a generator alone.
+    """
+    return F.explode(F.array(value))
+
+
 def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A handful of known values as a frame, built in the plan so that no Python worker starts."""
     if not rows:
         return empty_frame(spark, schema)
     fields = StructType.fromDDL(schema)
     return spark.range(1, numPartitions=1).select(
-        fan_out({f.name: F.lit(value).cast(f.dataType) for f, value in zip(fields, row)} for row in rows)
+        fan_out(
+            {field.name: F.lit(value).cast(field.dataType) for field, value in zip(fields, row)}
+            for row in rows
+        )
     )
 
 

@@ -44,7 +44,8 @@ def ranked_values(
     for dimension, limit in places.items():
         if limit is not None:
             ranked = ranked.where((F.col("dimension") != dimension) | (F.col("place") < limit))
-    return ranked.withColumn("place", (F.col("place") + 1).cast("int"))
+    from_one = ranked.withColumn("place", (F.col("place") + 1).cast("int"))
+    return from_one.sortWithinPartitions("dimension", "place")
 
 
 def top_shares(visits: DataFrame, dimension: str, places: int = 6) -> DataFrame:

@@ -60,7 +60,8 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> Data
 def match_keys(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """A left_semi or left_anti join in which null keys equal each other."""
     wanted = right.select(*(F.col(name).alias(f"_wanted_{name}") for name in key))
-    return left.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in key], how)
+    same_key = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in key]
+    return left.join(wanted, same_key, how)
 
 
 def with_already_stored(rows: DataFrame, stored: DataFrame, key: str, keys: DataFrame) -> DataFrame:

@@ -36,7 +36,9 @@ def conflicting_keys(offered: DataFrame, stored: DataFrame, file_order: Sequence
     return marked.where("already_stored OR offers > 1")
 
 
-def files_in_conflict(offered: DataFrame, stored: DataFrame, file_order: Sequence[str]) -> DataFrame:
+def files_in_conflict(
+    offered: DataFrame, stored: DataFrame, file_order: Sequence[str]
+) -> DataFrame:
     """The files that fail when each must load whole, in turn, without repeating a session id.
 
     A file that fails stores nothing and so blocks nobody: whether a file loads can depend on a

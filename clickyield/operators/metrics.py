@@ -34,7 +34,7 @@ def classes_per_score(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def area_from_ranks(ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ROC area of `classes_per_score` rows that know the `negatives_before` their score."""
-    half_wins = exact(F.col("positives")) * exact(2 * F.col("negatives_before") + F.col("negatives"))
+    half_wins = exact(F.col("positives")) * exact(F.expr("2 * negatives_before + negatives"))
     pairs = exact(F.sum("positives")) * exact(F.sum("negatives"))
     return ranked.groupBy(*by).agg(
         F.coalesce(F.sum("positives"), F.lit(0)).alias("positives"),
@@ -44,7 +44,7 @@ def area_from_ranks(ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def roc_area(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The exact `auc` per group: how often a converting visit outscores another, ties counting half.
+    """The exact `auc` per group: how often a conversion outscores another visit; ties count half.
 
     It is null unless both `positives` and `negatives` occur.
     """
@@ -63,7 +63,8 @@ def roc_area_per_column(labelled: DataFrame, scores: Sequence[str]) -> DataFrame
         return F.when(F.col(name).isNotNull(), pair)
 
     scored = labelled.select(
-        "converted", fan_out({"score_name": F.lit(name), "score": sortable(name)} for name in scores)
+        "converted",
+        fan_out({"score_name": F.lit(name), "score": sortable(name)} for name in scores),
     )
     names = labelled.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(scores))).alias("score_name")

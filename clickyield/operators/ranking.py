@@ -81,4 +81,5 @@ def number_records(records: DataFrame, file_order: Sequence[str], after: int) ->
     sizes = records.groupBy(*file_order).agg(F.max("record_no").alias("records"))
     offsets = running_totals(sizes, file_order, ["records"]).select(file_key, "records_before")
     identifier = F.col("records_before") + F.col("record_no") + after
-    return lookup_join(records, offsets, file_key).withColumn("id", identifier).drop("records_before")
+    placed = lookup_join(records, offsets, file_key)
+    return placed.withColumn("id", identifier).drop("records_before")

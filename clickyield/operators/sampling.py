@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clickyield.functions.numbers import percent
 from clickyield.operators.ranking import SLICE, running_totals_in_slices
+from clickyield.scratch import materialize
 from clickyield.session import shuffle_partitions
 
 SEED = 42
@@ -49,7 +50,7 @@ def exact_sample(visits: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     # Thin a large table to a little more than needed, so that only that much is shuffled.
     share = (size + 10 * math.sqrt(size) + 100) / available
     if share < 1:
-        thinned = visits.where(_lot(seed, "thin") < int((share - 0.5) * 2**64))
+        thinned = materialize(visits.where(_lot(seed, "thin") < int((share - 0.5) * 2**64)))
         if thinned.count() >= size:
             visits = thinned
     return _shuffled(visits, (), seed, "sample").where(F.col(_AHEAD) < size).drop(_AHEAD, _SIZE)

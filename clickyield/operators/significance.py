@@ -109,7 +109,9 @@ def each_against_rest(labelled: DataFrame, dimension: str, alpha: float = ALPHA)
     return tested.withColumn("above_rest", _table().group_converts_better())
 
 
-def head_to_head(labelled: DataFrame, dimension: str, label: str, alpha: float = ALPHA) -> DataFrame:
+def head_to_head(
+    labelled: DataFrame, dimension: str, label: str, alpha: float = ALPHA
+) -> DataFrame:
     """Test the values of a short dimension in pairs, named `<label>_a` and `<label>_b`.
 
     Visits are first reduced to one numbered row per value. Each row then looks up the rows

@@ -40,7 +40,9 @@ visits AS (
 
 MARKED_HITS = f"""
 marked_hits AS (
-    SELECT *, {listed("event_action", "target_action")} AS is_target, {ON_PRODUCT_PAGE} AS on_product
+    SELECT *,
+        {listed("event_action", "target_action")} AS is_target,
+        {ON_PRODUCT_PAGE} AS on_product
     FROM web_hits
 )"""
 
@@ -144,7 +146,9 @@ CSV_RECORDS = f"{CSV_CELLS}, {_csv_records('sessions')}, {_csv_records('hits')}"
 # DuckDB also accepts trailing commas, NaN and Infinity, so those are looked for outside strings.
 IS_STRICT_JSON = r"""(
     json_valid(body)
-    AND NOT regexp_matches(regexp_replace(body, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf')
+    AND NOT regexp_matches(
+        regexp_replace(body, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf'
+    )
 )"""
 
 _FIELD_TYPES = ", ".join(
@@ -181,7 +185,8 @@ json_arrays AS (
     FROM (SELECT *, unnest(['sessions', 'hits']) AS table_name FROM json_files)
 ),
 json_records AS (
-    SELECT file_name, table_name, generate_subscripts(items, 1) AS record_no, unnest(items) AS record
+    SELECT file_name, table_name,
+        generate_subscripts(items, 1) AS record_no, unnest(items) AS record
     FROM (SELECT *, json_extract(member, '$[*]') AS items FROM json_arrays)
 ),
 json_members AS (
@@ -194,7 +199,8 @@ json_faults AS (
     UNION ALL
     SELECT file_name, 2, 'bad_shape' FROM json_files WHERE json_type(doc) <> 'OBJECT'
     UNION ALL
-    SELECT file_name, 2, 'bad_shape' FROM json_arrays WHERE json_type(member) NOT IN ('ARRAY', 'NULL')
+    SELECT file_name, 2, 'bad_shape' FROM json_arrays
+    WHERE json_type(member) NOT IN ('ARRAY', 'NULL')
     UNION ALL
     SELECT file_name, 2, 'bad_shape' FROM json_records
     WHERE json_type(record) IS DISTINCT FROM 'OBJECT'
@@ -222,7 +228,7 @@ checked_files AS (
 {_inbox_records("hits")},
 first_offers AS (
     SELECT * FROM inbox_sessions
-    QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY arrived_at, file_name, record_no) = 1
+    QUALIFY rank() OVER (PARTITION BY session_id ORDER BY arrived_at, file_name, record_no) = 1
 )"""
 
 

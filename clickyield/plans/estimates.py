@@ -32,7 +32,9 @@ def approx_frequent_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hit_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of hits per visit by outcome; unlike a mean, a robot cannot distort them."""
     activity = open_traffic(spark, data_dir).activity_by_id
-    spread = sketches.approx_percentiles(activity, "converted", "total_events", HIT_COUNT_PERCENTILES)
+    spread = sketches.approx_percentiles(
+        activity, "converted", "total_events", HIT_COUNT_PERCENTILES
+    )
     return spread.toDF("converted", "pct", "visits", "approx_hits")
 
 
@@ -45,5 +47,6 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each medium's conversion rate, estimated from a random tenth of its visits."""
-    labelled = open_traffic(spark, data_dir).labelled.select("session_id", "utm_medium", "converted")
+    traffic = open_traffic(spark, data_dir)
+    labelled = traffic.labelled.select("session_id", "utm_medium", "converted")
     return sampled_conversion(materialize(labelled), "utm_medium")

@@ -42,7 +42,7 @@ FROM points
 
 CLASSIFICATION_REPORT = f"""
 WITH {LABELLED},
-judged AS (
+forecasts AS (
     SELECT converted, total_events > 10 AS predicted, unnest([false, true]) AS class FROM labelled
 ),
 classes AS (
@@ -52,7 +52,7 @@ classes AS (
         correct / greatest(count(*) FILTER (predicted = class), 1) AS p,
         correct / greatest(support, 1) AS r,
         coalesce(2 * p * r / nullif(p + r, 0), 0) AS f
-    FROM judged
+    FROM forecasts
     GROUP BY class
 ),
 report(row_name, precision_rate, recall_rate, f1, support) AS (

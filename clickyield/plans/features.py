@@ -7,23 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from clickyield.jobs.training import SAMPLE_SIZE
 from clickyield.models.classifiers import TARGET
 from clickyield.models.codes import CategoryCodes, code_table
-from clickyield.models.features import COMPACT_FEATURES, FULL_FEATURES, with_clock, with_features
+from clickyield.models.features import COMPACT_FEATURES, FULL_FEATURES, feature_columns, with_clock
 from clickyield.models.training import as_examples, balanced_weight, class_size, class_sizes
-from clickyield.operators.labelling import with_outcome
 from clickyield.operators.sampling import exact_sample, with_holdout
 from clickyield.scratch import materialize
 from clickyield.terms import BusinessTerms
-from clickyield.traffic import Traffic, open_traffic
+from clickyield.traffic import open_traffic
 
 
-def _targets(traffic: Traffic) -> DataFrame:
-    return materialize(as_examples(with_outcome(traffic.visit_ids, traffic.hits, traffic.terms)))
+def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(as_examples(open_traffic(spark, data_dir).labelled_by_id))
 
 
 def _matrix(labelled: DataFrame, names: Sequence[str], terms: BusinessTerms) -> DataFrame:
     examples = materialize(as_examples(labelled))
-    featured = with_features(with_clock(examples), names, terms, CategoryCodes.fit(examples))
-    return featured.select("session_id", TARGET, *names)
+    coded = CategoryCodes.fit(examples).encode(with_clock(examples))
+    return coded.select("session_id", TARGET, *feature_columns(names, terms))
 
 
 def sample_visits_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,14 +35,15 @@ def sample_visits_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visit marked for training or testing, with a fifth of each class held out."""
-    return with_holdout(_targets(open_traffic(spark, data_dir)), TARGET)
+    return with_holdout(_targets(spark, data_dir), TARGET)
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visit's weight when conversions are to count as much as all other visits together."""
-    targets = _targets(open_traffic(spark, data_dir))
+    targets = _targets(spark, data_dir)
     sizes = class_sizes(targets)
-    return targets.withColumns({"class_visits": class_size(sizes), "weight": balanced_weight(sizes)})
+    sized = targets.withColumn("class_visits", class_size(sizes))
+    return sized.withColumn("weight", balanced_weight(sizes))
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,8 @@ tables AS (
 ),
 {_TESTED}
 SELECT utm_source, {_COUNTS}, chi2, p_value, significant,
-    group_conversions::HUGEINT * rest_visits > rest_conversions::HUGEINT * group_visits AS above_rest
+    group_conversions::HUGEINT * rest_visits > rest_conversions::HUGEINT * group_visits
+        AS above_rest
 FROM tested
 """
 

@@ -103,11 +103,11 @@ def _drain(spark: SparkSession, data_dir: str, strict: bool) -> DataFrame:
 def inbox_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incremental load, which skips known sessions: what became of each waiting file."""
     report = _drain(spark, data_dir, strict=False)
-    return report.select("file_name", "status", "sessions_offered", "hits_offered", "sessions_inserted")
+    return report.drop("arrived_at", "reason")
 
 
 def inbox_strict_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strict load, in which a known session fails its file: what became of each waiting file."""
+    """The strict load, in which a known session fails its file: what became of each file."""
     return _drain(spark, data_dir, strict=True).selectExpr(
         "file_name", "status", "sessions_inserted AS sessions_added", "hits_offered AS hits_added"
     )

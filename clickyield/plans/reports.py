@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickyield.operators import conversion, frequencies
-from clickyield.operators.labelling import with_outcome
 from clickyield.traffic import open_traffic
 
 
@@ -30,8 +29,7 @@ def page_type_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overall_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, conversions and conversion rate of the whole site."""
-    traffic = open_traffic(spark, data_dir)
-    return conversion.conversion_by(with_outcome(traffic.visit_ids, traffic.hits, traffic.terms))
+    return conversion.conversion_by(open_traffic(spark, data_dir).labelled_by_id)
 
 
 def conversion_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,5 +83,4 @@ def top_campaigns_product_viewers(spark: SparkSession, data_dir: str) -> DataFra
 def car_model_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, visits and conversion per car, read from the paths of its pages."""
     traffic = open_traffic(spark, data_dir)
-    labelled = with_outcome(traffic.visit_ids, traffic.hits, traffic.terms)
-    return conversion.car_demand(labelled, traffic.hits)
+    return conversion.car_demand(traffic.labelled_by_id, traffic.hits)

@@ -17,7 +17,7 @@ SELECT dimension, dimension_value, count(*) AS visits,
     row_number() OVER (PARTITION BY dimension ORDER BY count(*) DESC, dimension_value)::INT AS place
 FROM long
 GROUP BY dimension, dimension_value
-QUALIFY CASE dimension WHEN 'utm_source' THEN place <= 10 WHEN 'geo_city' THEN place <= 15 ELSE true END
+QUALIFY place <= CASE dimension WHEN 'utm_source' THEN 10 WHEN 'geo_city' THEN 15 ELSE place END
 """
 
 TOP_MEDIUM_SHARES = f"""
@@ -131,7 +131,8 @@ CAR_MODEL_DEMAND = f"""
 WITH {LABELLED},
 shown AS (
     SELECT session_id,
-        regexp_extract(regexp_extract(hit_page_path, '^[^?#]*'), '(?s)/(?:cars|auto)/(.*)', 1) AS rest
+        regexp_extract(regexp_extract(hit_page_path, '^[^?#]*'), '(?s)/(?:cars|auto)/(.*)', 1)
+            AS rest
     FROM web_hits
 )
 SELECT split_part(rest, '/', 1) AS car_make, split_part(rest, '/', 2) AS car_model,

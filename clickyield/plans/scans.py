@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickyield.schemas import HIT_FIELDS, SESSION_FIELDS
+from clickyield.schemas import ANALYSIS_HIT_FIELDS, HIT_FIELDS, SESSION_FIELDS
 from clickyield.scratch import scratch_location
 from clickyield.sources import csv_exports
 from clickyield.sources.envelopes import check_files, unpack
@@ -10,8 +10,6 @@ from clickyield.sources.tables import read_table
 from clickyield.store.inbox_load import quarantine
 from clickyield.store.table_set import TableSet
 
-ANALYSIS_HIT_FIELDS = ("session_id", "hit_date", "hit_time", "event_action", "hit_page_path")
-
 
 def csv_sessions_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the session exports as a typed row, marked if a value did not fit."""
@@ -32,7 +30,9 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_exports.infer_column_types(csv_exports.open_exports(spark, data_dir))
 
 
-def csv_value_validation(spark: SparkSession, data_dir: str, strict_dates: bool = False) -> DataFrame:
+def csv_value_validation(
+    spark: SparkSession, data_dir: str, strict_dates: bool = False
+) -> DataFrame:
     """Every value in the exports that a typed load would reject, and where it stands."""
     return csv_exports.list_faults(csv_exports.open_exports(spark, data_dir), strict_dates)
 
@@ -50,7 +50,7 @@ def envelope_hits_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inbox_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The faulty waiting files and why each fails, after keeping their bodies in a rejects table."""
+    """The faulty waiting files and why each fails. Their bodies are kept in a rejects table."""
     checked = check_files(read_table(spark, data_dir, "inbox_files"))
     with TableSet(spark, scratch_location(spark, "quarantine")).change() as draft:
         rejected = quarantine(draft, checked)

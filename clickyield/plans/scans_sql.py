@@ -34,10 +34,9 @@ GROUP BY kind, column_name
 """
 
 CSV_VALUE_VALIDATION = f"""
-WITH {CSV_CELLS}
+WITH {CSV_RECORDS}
 SELECT file_name, record_no, column_name, cell AS raw_value,
     CASE
-        WHEN cell IS NULL THEN if(field = 'sessions.session_id', 'missing_session_id', NULL)
         WHEN field IN ('sessions.visit_date', 'hits.hit_date')
             AND {typed("cell", "date")} IS NULL THEN 'bad_date'
         WHEN field IN ('sessions.visit_number', 'hits.hit_number')
@@ -45,8 +44,12 @@ SELECT file_name, record_no, column_name, cell AS raw_value,
         WHEN field IN ('hits.hit_time', 'hits.event_value')
             AND {typed("cell", "double")} IS NULL THEN 'bad_number'
     END AS problem
-FROM (SELECT *, kind || '.' || column_name AS field FROM csv_cells)
+FROM (SELECT *, kind || '.' || column_name AS field FROM csv_cells WHERE cell IS NOT NULL)
 WHERE problem IS NOT NULL
+UNION ALL
+SELECT file_name, record_no, 'session_id', NULL, 'missing_session_id'
+FROM csv_sessions
+WHERE session_id IS NULL
 """
 
 ENVELOPE_SESSIONS_SCAN = f"""

@@ -75,7 +75,8 @@ def stream_source_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every request in the stream, given once by a saved compact model."""
     location, model = scratch_location(spark, "responses"), saved_model(spark, data_dir)
-    query = requests.answer_request_stream(_stream(spark, data_dir, "score_requests"), model, location)
+    stream = _stream(spark, data_dir, "score_requests")
+    query = requests.answer_request_stream(stream, model, location)
     query.awaitTermination()
     return TableSet(spark, location).read(requests.RESPONSES)
 

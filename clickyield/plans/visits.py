@@ -30,7 +30,7 @@ def visit_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hits_before_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every visit with its hits before the first target action, which do not give the label away."""
+    """Every visit with its hits before the first target action, a feature free of the label."""
     traffic = open_traffic(spark, data_dir)
     return labelling.with_prior_activity(traffic.visit_ids, traffic.hits, traffic.terms)
 

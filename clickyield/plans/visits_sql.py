@@ -34,7 +34,9 @@ GROUP BY session_id
 
 PRODUCT_VIEWERS = f"""
 WITH {LABELLED}
-SELECT session_id, client_id, visit_date, utm_source, utm_campaign FROM labelled WHERE viewed_product
+SELECT session_id, client_id, visit_date, utm_source, utm_campaign
+FROM labelled
+WHERE viewed_product
 """
 
 VISIT_SEGMENT_FLAGS = f"""

@@ -57,9 +57,12 @@ SESSION_FIELDS = tuple(SESSION.fieldNames())
 HIT_FIELDS = tuple(HIT.fieldNames())
 RECORD_SCHEMAS = {"sessions": SESSION, "hits": HIT}
 
+# All that labelling and the activity measures read of a hit.
+ANALYSIS_HIT_FIELDS = ("session_id", "hit_date", "hit_time", "event_action", "hit_page_path")
+
 CREATED_AT = StructField("created_at", TimestampType())
 
-SESSION_EXPORT = StructType([StructField("line_no", LongType()), *SESSION])
+SESSION_EXPORT = schema_of(StructField("line_no", LongType()), *SESSION)
 EXPORT_FILE = schema_of(file_name=StringType(), kind=StringType(), body=StringType())
 INBOX_FILE = schema_of(file_name=StringType(), arrived_at=TimestampType(), body=StringType())
 SCORE_REQUEST = schema_of(request_id=LongType(), received_at=TimestampType(), body=StringType())

@@ -21,7 +21,9 @@ SETTINGS = {
 MAX_CONCURRENT_JOBS = 8
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session suited to the library. Without `master`, the one from spark-submit applies."""
     builder = SparkSession.builder.appName("clickyield").config(map=SETTINGS | (settings or {}))
     if master:

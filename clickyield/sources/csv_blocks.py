@@ -1,0 +1,97 @@
+"""Loose CSV files of any size as a table of text blocks that can be parsed in parallel.
+
+A quoted field may hold a line break, so a task cannot start reading at an arbitrary byte. One quick
+pass over each file notes where records begin. Any task can then fetch any block.
+"""
+
+import codecs
+import io
+import math
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
+
+from clickyield import filesystem
+from clickyield.schemas import schema_of
+from clickyield.scratch import materialize
+from clickyield.sources.folders import connect, dealt_out, for_each_file, list_files
+
+BLOCK_BYTES = 2 * 1024 * 1024
+BYTES_PER_TASK = 64 * 1024 * 1024
+
+_INDEX = schema_of(
+    file_name=StringType(),
+    kind=StringType(),
+    header=StringType(),
+    start=LongType(),
+    length=LongType(),
+    records_before=LongType(),
+)
+
+# A quote opens a field only at the start of a line or after a comma.
+_OPENING_QUOTE = re.compile(rb'"(?<![^,\n]")')
+_QUOTED_FIELD = re.compile(_OPENING_QUOTE.pattern + rb'(?:[^"]++|"")*+"')
+
+
+def read_csv_folder(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The folder's `.csv` files whose name says `sessions` or `hits`, which is their `kind`.
+
+    Each row's `body` is a block of whole records under a copy of the header, and `records_before`
+    counts the file's earlier records. Bodies are fetched only for the rows that need them.
+    """
+    kind = F.regexp_extract("file_name", r"(?s)(sessions|hits).*\.csv\z", 1)
+    listing = list_files(spark, folder).select("file_name", kind.alias("kind")).where("kind <> ''")
+    uri = filesystem.qualified_uri(spark, folder)
+
+    def index_file(fs: FileSystem, root: str, file: dict) -> Iterator[dict]:
+        with fs.open_input_file(f"{root}/{file['file_name']}") as raw:
+            for block in _blocks(io.BufferedReader(raw, BLOCK_BYTES), block_bytes):
+                yield file | block
+
+    @F.arrow_udf("string")
+    def fetch(names: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
+        (fs, root), blocks = connect(uri), []
+        for name, start, length in zip(names.to_pylist(), starts.to_pylist(), lengths.to_pylist()):
+            with fs.open_input_file(f"{root}/{name}") as raw:
+                blocks.append(raw.read_at(length, start))
+        return pa.array(blocks, pa.binary()).cast(pa.string())
+
+    index = materialize(for_each_file(dealt_out(listing), folder, index_file, _INDEX))
+    total_bytes = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / BYTES_PER_TASK))
+    body = F.concat("header", fetch("file_name", "start", "length"))
+    shared_out = index.repartition(tasks, "file_name", "start")
+    return shared_out.select("file_name", "kind", "records_before", body.alias("body"))
+
+
+def _blocks(stream: io.BufferedReader, block_bytes: int) -> Iterator[dict]:
+    """Where each block of a file lies. A file without records still has one, empty, block."""
+    line = stream.readline().removeprefix(codecs.BOM_UTF8)
+    while line in (b"\n", b"\r\n"):
+        line = stream.readline()
+    header, records_before = _complete(line, stream)[0].decode(), 0
+    while True:
+        start = stream.tell()
+        text, records = _complete(stream.read(block_bytes) + stream.readline(), stream)
+        yield dict(header=header, start=start, length=len(text), records_before=records_before)
+        records_before += records
+        if not stream.peek(1):
+            return
+
+
+def _complete(lines: bytes, stream: io.BufferedReader) -> tuple[bytes, int]:
+    """Read on while `lines` end inside a quoted field. Returns the text and its record count."""
+    pieces, bare = [lines], _QUOTED_FIELD.sub(b"q", lines)
+    if b'"' in bare and (unclosed := _OPENING_QUOTE.search(bare)):
+        bare = bare[: unclosed.end()]
+        for line in stream:
+            pieces.append(line)
+            if not _OPENING_QUOTE.search(_QUOTED_FIELD.sub(b"q", b'"' + line)):
+                break
+    records = bare.split(b"\n")
+    return b"".join(pieces), len(records) - records.count(b"") - records.count(b"\r")

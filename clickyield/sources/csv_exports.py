@@ -9,35 +9,32 @@ The format: an optional byte order mark, a header, then records ending in LF or
 are skipped and nothing is trimmed. Quoted fields may hold commas, line breaks and doubled quotes.
 """
 
-import io
-import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-from clickyield.functions.json_text import evaluated_once
-from clickyield.functions.typed_text import parse_as, parse_decimal, parse_whole, without_null_tokens
-from clickyield.operators.frames import spread, union_all
-from clickyield.schemas import EXPORT_FILE, RECORD_SCHEMAS
-from clickyield.scratch import materialize
-from clickyield.sources.folders import dealt_out, for_each_file, list_files
+from pyspark.sql.types import StructField
+
+from clickyield.functions.typed_text import (
+    parse_as,
+    parse_decimal,
+    parse_whole,
+    without_null_tokens,
+)
+from clickyield.operators.frames import evaluated_once, union_all
+from clickyield.schemas import RECORD_SCHEMAS
+from clickyield.sources.csv_blocks import read_csv_folder
 from clickyield.sources.tables import has_table, read_table
 
 FILE_ORDER = ("file_name",)
 RECORD_ORDER = ("file_name", "record_no")
 MISSING_SESSION_ID = "missing_session_id"
 BAD_VALUE_PROBLEMS = {"date": "bad_date", "bigint": "bad_integer", "double": "bad_number"}
-BLOCK_BYTES = 256 * 1024
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_RECORD = rf'(?:(?<![^,\n])"{_QUOTED_TEXT}"|[^"\r\n]++|"|\r(?!\n))++'
-_FIELD = rf'((?:"{_QUOTED_TEXT}")?[^,]*+),'
-_ENDS_INSIDE_QUOTES = re.compile(rf'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}')
-
-_BLOCK = StructType([*EXPORT_FILE, StructField("records_before", LongType())])
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED_FIELD}|"|\r(?!\n))++'
+_FIELD = rf"((?:{_QUOTED_FIELD})?[^,]*+),"
 
 
 def open_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,51 +44,6 @@ def open_exports(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv_folder(spark, folder)
 
 
-def read_csv_folder(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The export table of a folder's `.csv` and `.csv.gz` files named after sessions or hits.
-
-    Files are streamed into blocks, so one may be of any size and is still parsed in parallel.
-    """
-    kind = F.regexp_extract("file_name", r"(?s)(sessions|hits).*\.csv(?:\.gz)?\z", 1)
-    listing = list_files(spark, folder).select("file_name", kind.alias("kind")).where("kind <> ''")
-
-    def cut(fs: FileSystem, root: str, file: dict) -> Iterator[dict]:
-        with fs.open_input_stream(f"{root}/{file['file_name']}", buffer_size=block_bytes) as stream:
-            lines = io.TextIOWrapper(stream, encoding="utf-8-sig", newline="\n")
-            for records_before, body in _blocks(_whole_records(lines), block_bytes):
-                yield {**file, "body": body, "records_before": records_before}
-
-    blocks = materialize(for_each_file(dealt_out(listing), folder, cut, _BLOCK))
-    return spread(blocks, "file_name", "records_before")
-
-
-def _whole_records(lines: Iterable[str]) -> Iterator[str]:
-    """Join the lines that a quoted line break has split, and skip empty ones."""
-    pending: list[str] = []
-    for line in lines:
-        text = f'"{line}' if pending else line
-        if '"' in text and _ENDS_INSIDE_QUOTES.fullmatch(text):
-            pending.append(line)
-        elif pending:
-            yield "".join([*pending, line])
-            pending = []
-        elif line not in ("\n", "\r\n"):
-            yield line
-    yield from (line for line in pending if line not in ("\n", "\r\n"))
-
-
-def _blocks(records: Iterator[str], block_bytes: int) -> Iterator[tuple[int, str]]:
-    header = next(records, "")
-    block, size, before = [], 0, 0
-    for record in records:
-        if size >= block_bytes:
-            yield before, "".join([header, *block])
-            block, size, before = [], 0, before + len(block)
-        block.append(record)
-        size += len(record)
-    yield before, "".join([header, *block])
-
-
 def _split_fields(record: Column) -> Column:
     def unquote(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
@@ -107,7 +59,8 @@ def _split_records(files: DataFrame) -> DataFrame:
     """Replace `body` by the `header` names and the `lines`, of which the header is the first."""
     if "records_before" not in files.columns:
         files = files.withColumn("records_before", F.lit(0).cast("bigint"))
-    text = F.regexp_replace("body", r"\A\x{FEFF}", "")
+    body = F.col("body")
+    text = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
     lines = evaluated_once(F.regexp_extract_all(text, F.lit(_RECORD), 0))
     split = files.select("file_name", "kind", "records_before", lines.alias("lines"))
     return split.withColumn("header", _split_fields(F.get("lines", 0)))
@@ -123,6 +76,11 @@ def read_records(files: DataFrame, kind: str, columns: Sequence[str] | None = No
     schema = RECORD_SCHEMAS[kind]
     fields = [schema[name] for name in columns or schema.fieldNames()]
     places = F.array(*(F.array_position("header", field.name).cast("int") - 1 for field in fields))
+
+    # One loop picks all the cells. Code for each column would outgrow what the JVM will compile.
+    def cell_at(place: Column) -> Column:
+        return without_null_tokens(F.get("cells", place))
+
     records = (
         _split_records(files.where(F.col("kind") == kind))
         .withColumn("places", places)
@@ -135,10 +93,11 @@ def read_records(files: DataFrame, kind: str, columns: Sequence[str] | None = No
             "places",
             evaluated_once(_split_fields(F.col("col"))).alias("cells"),
         )
+        .withColumn("texts", evaluated_once(F.transform("places", cell_at)))
     )
     values, faults = [], []
     for position, field in enumerate(fields):
-        text = without_null_tokens(F.get("cells", F.get("places", position)))
+        text = F.get("texts", position)
         value = parse_as(text, field.dataType)
         values.append(value.alias(field.name))
         if problem := BAD_VALUE_PROBLEMS.get(field.dataType.simpleString()):

@@ -6,7 +6,7 @@ cannot move a file. A load has to account for every file, so it goes through the
 
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import count
+from itertools import chain, count
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -60,6 +60,14 @@ def dealt_out(files: DataFrame) -> DataFrame:
     return files.repartition(shuffle_partitions(files.sparkSession), "file_name")
 
 
+def _path_of(root: str, file: dict) -> str:
+    """Names come from data, so one that would lead out of the folder is refused."""
+    name = file["file_name"]
+    if "/" in name or name in ("", ".", ".."):
+        raise ValueError(f"not a file name: {name!r}")
+    return f"{root}/{name}"
+
+
 def _run(effects: DataFrame) -> None:
     effects.write.format("noop").mode("append").save()
 
@@ -78,23 +86,25 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_files(listing: DataFrame, folder: str, suffix: str) -> DataFrame:
-    """Add the `body` of the listed files that end in `suffix`; null for any other file.
+    """The listed files that are still there, with the `body` of those that end in `suffix`.
 
-    A file that may not be opened or is not UTF-8 has a null body too. Other errors fail the task,
-    so that a passing outage is retried instead of being taken for a bad file.
+    A file that may not be opened or is not UTF-8 has a null body. Other errors fail the task, so
+    that a passing outage is retried instead of being taken for a bad file.
     """
 
+    def body(fs: FileSystem, path: str) -> str | None:
+        try:
+            with fs.open_input_stream(path, compression=None) as stream:
+                return stream.read().decode()
+        except (PermissionError, UnicodeDecodeError):
+            return None
+
     def read(fs: FileSystem, root: str, file: dict) -> Iterator[dict]:
-        body = None
-        if file["file_name"].endswith(suffix):
-            try:
-                with fs.open_input_stream(f"{root}/{file['file_name']}", None) as stream:
-                    body = stream.read().decode()
-            except (PermissionError, UnicodeDecodeError):
-                body = None
-        yield {**file, "body": body}
+        path = _path_of(root, file)
+        if fs.get_file_info(path).is_file:
+            yield {**file, "body": body(fs, path) if path.endswith(suffix) else None}
 
-    return for_each_file(dealt_out(listing), folder, read, INBOX_FILE)
+    return for_each_file(dealt_out(listing.select(*LISTING.names)), folder, read, INBOX_FILE)
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -104,10 +114,7 @@ def write_files(files: DataFrame, folder: str) -> None:
     filesystem.make_folder(files.sparkSession, folder)
 
     def write(fs: FileSystem, root: str, file: dict) -> Iterable[dict]:
-        name = file["file_name"]
-        if "/" in name or name in ("", ".", ".."):
-            raise ValueError(f"not a file name: {name!r}")
-        with fs.open_output_stream(f"{root}/{name}", None) as stream:
+        with fs.open_output_stream(_path_of(root, file), compression=None) as stream:
             stream.write((file["body"] or "").encode())
         return ()
 
@@ -120,16 +127,18 @@ def move_files(files: DataFrame, source: str, target: str) -> None:
     Nothing is overwritten: a name that is taken gets a number after it. A file that is gone has
     been moved by an earlier attempt, so the move can be repeated safely.
     """
-    filesystem.make_folder(files.sparkSession, target)
-    target_uri = filesystem.qualified_uri(files.sparkSession, target)
-    target_root = connect(target_uri)[1]
+    spark = files.sparkSession
+    source_fs, _ = connect(filesystem.qualified_uri(spark, source))
+    target_fs, target_root = connect(filesystem.qualified_uri(spark, target))
+    if not source_fs.equals(target_fs):
+        raise ValueError(f"{source} and {target} are on different file systems")
+    filesystem.make_folder(spark, target)
 
     def move(fs: FileSystem, root: str, file: dict) -> Iterable[dict]:
-        name = file["file_name"]
-        if fs.get_file_info(f"{root}/{name}").is_file:
-            places = (f"{target_root}/{name}{f'.{copy}' if copy else ''}" for copy in count())
-            free = next(path for path in places if fs.get_file_info(path).type == FileType.NotFound)
-            fs.move(f"{root}/{name}", free)
+        path, wanted = _path_of(root, file), _path_of(target_root, file)
+        if fs.get_file_info(path).is_file:
+            places = chain([wanted], (f"{wanted}.{copy}" for copy in count(1)))
+            fs.move(path, next(p for p in places if fs.get_file_info(p).type == FileType.NotFound))
         return ()
 
     _run(for_each_file(dealt_out(files.select("file_name")), source, move, LISTING))

@@ -2,10 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, VariantType
 
-from clickyield.functions.json_text import evaluated_once, has_value, object_members, strict_json
+from clickyield.functions.json_text import strict_json
 from clickyield.functions.typed_text import parse_whole
-from clickyield.schemas import CATEGORY_FIELDS
+from clickyield.operators.frames import evaluated_once
+from clickyield.schemas import CATEGORY_FIELDS, schema_of
 
 BAD_BODY = "bad_body"
 
@@ -13,9 +15,19 @@ BAD_BODY = "bad_body"
 NUMBER_DEFAULTS = {"visit_number": 1, "visit_hour": 12, "visit_dayofweek": 0}
 REQUEST_FIELDS = (*NUMBER_DEFAULTS, *CATEGORY_FIELDS)
 
+# Variants keep the JSON type of the numeric members. A category that is not a string is read as
+# its compact JSON text.
+_MEMBERS = schema_of(
+    **dict.fromkeys(NUMBER_DEFAULTS, VariantType()), **dict.fromkeys(CATEGORY_FIELDS, StringType())
+)
+
 
 def _with_members(requests: DataFrame) -> DataFrame:
-    return requests.withColumn("members", evaluated_once(object_members(strict_json(F.col("body")))))
+    """Replace `body` by its `members`, which are null unless it is a strictly valid JSON object."""
+    body = F.col("body")
+    is_object = body.rlike(r"\A\s*\{") & strict_json(body).isNotNull()
+    members = evaluated_once(F.from_json(F.when(is_object, body), _MEMBERS))
+    return requests.withColumn("members", members).drop("body")
 
 
 def _number(name: str) -> Column:
@@ -28,14 +40,6 @@ def _number(name: str) -> Column:
     return F.when(member.isNull(), NUMBER_DEFAULTS[name]).otherwise(given.try_cast("int"))
 
 
-def _category(name: str) -> Column:
-    """The member's text; a value that is not a string gives its compact JSON."""
-    member = F.col("members")[name]
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string")).when(
-        has_value(member), F.get_json_object("body", f"$.{name}")
-    )
-
-
 def read_requests(requests: DataFrame) -> DataFrame:
     """Replace `body` by `error` and the `REQUEST_FIELDS`, in a batch or a stream.
 
@@ -44,18 +48,20 @@ def read_requests(requests: DataFrame) -> DataFrame:
     A request with an error has no fields.
     """
     kept = [name for name in requests.columns if name != "body"]
-    fields = {name: _number(name) for name in NUMBER_DEFAULTS}
-    fields |= {name: _category(name) for name in CATEGORY_FIELDS}
     error = F.coalesce(
         F.when(F.col("members").isNull(), BAD_BODY),
         *(F.when(F.col(name).isNull(), name) for name in NUMBER_DEFAULTS),
     )
-    unless_error = (F.when(F.col("error").isNull(), F.col(name)).alias(name) for name in fields)
-    parsed = _with_members(requests).withColumns(fields).withColumn("error", error)
-    return parsed.select(*kept, "error", *unless_error)
+    numbers = _with_members(requests).withColumns({name: _number(name) for name in NUMBER_DEFAULTS})
+    fields = F.struct(*NUMBER_DEFAULTS, *(f"members.{name}" for name in CATEGORY_FIELDS))
+    return (
+        numbers.withColumn("error", error)
+        .withColumn("fields", F.when(F.col("error").isNull(), fields))
+        .select(*kept, "error", "fields.*")
+    )
 
 
 def read_request_categories(requests: DataFrame) -> DataFrame:
     """The categories of every request that is a JSON object, whatever its numbers hold."""
     objects = _with_members(requests).where("members IS NOT NULL")
-    return objects.select("request_id", *(_category(name).alias(name) for name in CATEGORY_FIELDS))
+    return objects.select("request_id", *(f"members.{name}" for name in CATEGORY_FIELDS))

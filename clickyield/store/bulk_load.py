@@ -57,7 +57,8 @@ def load_exports(store: Store, files: DataFrame) -> DataFrame:
             tallies, rejects = zip(*side_by_side(store.spark, jobs))
             load.draft.append(REJECTED_RECORDS, union_all(rejects))
             listed = fresh.select("file_name", "kind").distinct()
-            load.draft.append(EXPORT_LOG, listed.join(union_all(tallies), "file_name", "left").fillna(0))
+            entries = listed.join(union_all(tallies), "file_name", "left").fillna(0)
+            load.draft.append(EXPORT_LOG, entries)
     return store.tables.read(EXPORT_LOG).join(files.select("file_name"), "file_name", "left_semi")
 
 
@@ -78,7 +79,8 @@ def _load_kind(load: Load, files: DataFrame, kind: str) -> tuple[DataFrame, Data
     tally = (
         records.groupBy("file_name")
         .agg(F.count("*").alias("record_count"), F.count("reason").alias("rejected_rows"))
-        .join(stored.groupBy("file_name").agg(F.count("*").alias("stored_rows")), "file_name", "left")
+        .join(stored.groupBy("file_name").count(), "file_name", "left")
+        .withColumnRenamed("count", "stored_rows")
         .fillna(0)
         .withColumn("duplicate_rows", F.expr("record_count - rejected_rows - stored_rows"))
     )

@@ -63,3 +63,11 @@ def current_edition(spark: SparkSession, location: str) -> str:
     if "edition" not in record:
         raise FileNotFoundError(f"nothing has been published at {location}")
     return f"{location}/{record['edition']}"
+
+
+def superseded_editions(spark: SparkSession, location: str) -> list[str]:
+    """The folders of the editions before the current one, for a retention policy."""
+    current = current_edition(spark, location)
+    names = filesystem.list_names(spark, location)
+    folders = [f"{location}/{name}" for name in names if name.startswith("edition-")]
+    return folders[: folders.index(current)]

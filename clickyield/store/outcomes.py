@@ -31,7 +31,10 @@ VISIT_OUTCOMES = Table(
 SESSION_DAYS = Table(
     "session_days",
     schema_of(
-        session_id=StringType(), is_visit=BooleanType(), visit_date=DateType(), converted=BooleanType()
+        session_id=StringType(),
+        is_visit=BooleanType(),
+        visit_date=DateType(),
+        converted=BooleanType(),
     ),
     key=("session_id",),
 )
@@ -123,12 +126,17 @@ class DailyConversion:
             _DAILY.upsert(draft, materialize(merged))
         change_kind = (
             F.when(F.col("old.visits").isNull(), "inserted")
-            .when(F.expr("old.visits = new.visits AND old.conversions = new.conversions"), "unchanged")
-            .otherwise("updated")
+            .when(F.col("old.visits") != F.col("new.visits"), "updated")
+            .when(F.col("old.conversions") != F.col("new.conversions"), "updated")
+            .otherwise("unchanged")
         )
         days = self.read().alias("new").join(before.alias("old"), "visit_date", "left")
         return days.select(
-            "visit_date", "new.visits", "new.conversions", "new.cr_pct", change_kind.alias("change_kind")
+            "visit_date",
+            "new.visits",
+            "new.conversions",
+            "new.cr_pct",
+            change_kind.alias("change_kind"),
         )
 
     def _session_days(self, visits: DataFrame, hits: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ class Draft(Snapshot):
         self.upserts.pop(table.name, None)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert or replace rows, one per key. The work is in proportion to `rows`, not the table."""
+        """Insert or replace rows, one per key, without rewriting the others."""
         if not self.was_written(table):
             self.replace(table, rows)
             return
@@ -137,7 +137,7 @@ class TableSet:
 
     @contextmanager
     def change(self) -> Iterator[Draft]:
-        """Write to any of the tables. All writes appear at once if the block succeeds, else none."""
+        """Write to any of the tables. All writes appear at once, and only if the block succeeds."""
         version, record = self._log.current()
         draft = Draft(self.spark, self.location, version + 1, record)
         try:
@@ -150,7 +150,7 @@ class TableSet:
         self._log.add(draft.version, record)
 
     def superseded_folders(self) -> list[str]:
-        """The data folders that the current version does not use, for a retention job to review."""
+        """The data folders that the current version does not use, for a retention policy."""
         current = self.snapshot()
         return [
             f"{self.location}/{name}/{folder}"

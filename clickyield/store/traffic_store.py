@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField
 
 from clickyield import filesystem
 from clickyield.functions.dates import month_period
@@ -25,8 +25,8 @@ SOURCE_BUCKETS = 4
 SCHEMA_FILE = "schema.sql"
 
 STORED_SCHEMAS = {
-    "sessions": StructType([*SESSION, CREATED_AT]),
-    "hits": StructType([StructField("id", LongType()), *HIT, CREATED_AT]),
+    "sessions": schema_of(*SESSION, CREATED_AT),
+    "hits": schema_of(StructField("id", LongType()), *HIT, CREATED_AT),
 }
 
 # On disk, rows also say how they came, and name the subfolder that lookups go to.
@@ -34,7 +34,10 @@ LINEAGE = schema_of(source_file=StringType(), stamp_supplied=BooleanType())
 SESSIONS = Table(
     "sessions",
     schema_of(
-        *STORED_SCHEMAS["sessions"], *LINEAGE, visit_period=StringType(), source_bucket=IntegerType()
+        *STORED_SCHEMAS["sessions"],
+        *LINEAGE,
+        visit_period=StringType(),
+        source_bucket=IntegerType(),
     ),
     partition_by=("visit_period", "source_bucket"),
 )
@@ -78,7 +81,8 @@ def _lay_out_sessions(rows: DataFrame) -> DataFrame:
 
 def _lay_out_hits(rows: DataFrame) -> DataFrame:
     bucket = _bucket(F.col("session_id"), SESSION_BUCKETS)
-    return _clustered(rows.withColumn("session_bucket", bucket), "session_bucket", "session_id", "id")
+    order = ("session_bucket", "session_id", "id")
+    return _clustered(rows.withColumn("session_bucket", bucket), *order)
 
 
 def _shown(rows: DataFrame, table: Table, with_lineage: bool) -> DataFrame:
@@ -98,7 +102,7 @@ class Load:
         self.started_at = datetime.now(UTC)
 
     def insert_sessions(self, offered: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Add the sessions whose id is new, and return them. The stored row wins, then the first."""
+        """Add and return the sessions whose id is new. The stored row wins, then the first."""
         new = materialize(new_visits(offered, order, self.draft.read(SESSIONS)))
         self.append_sessions(new)
         return new
@@ -180,7 +184,8 @@ class Store:
         """Both tables as of the same load, by name."""
         snapshot = self.tables.snapshot()
         return {
-            table.name: _shown(snapshot.read(table), table, with_lineage) for table in (SESSIONS, HITS)
+            table.name: _shown(snapshot.read(table), table, with_lineage)
+            for table in (SESSIONS, HITS)
         }
 
     def sessions(self, with_lineage: bool = False) -> DataFrame:

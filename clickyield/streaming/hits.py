@@ -34,7 +34,10 @@ SESSION_TARGET_HITS = Table(
 DAILY_TARGET_HITS = Table(
     "daily_target_hits",
     schema_of(
-        hit_date=DateType(), event_action=StringType(), hit_count=LongType(), session_count=LongType()
+        hit_date=DateType(),
+        event_action=StringType(),
+        hit_count=LongType(),
+        session_count=LongType(),
     ),
     key=("hit_date", "event_action"),
 )

@@ -23,7 +23,7 @@ def envelope_stream(spark: SparkSession, inbox: str, archive: str | None = None)
     options = {"pathGlobFilter": f"*{SUFFIX}", "maxBytesPerTrigger": BYTES_PER_BATCH}
     if archive:
         options |= {"cleanSource": "archive", "sourceArchiveDir": archive}
-    files = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**options).load(inbox)
+    files = spark.readStream.load(inbox, "binaryFile", _BINARY_FILE, **options)
     return files.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("arrived_at"),
@@ -31,7 +31,9 @@ def envelope_stream(spark: SparkSession, inbox: str, archive: str | None = None)
     )
 
 
-def ingest_envelope_stream(files: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def ingest_envelope_stream(
+    files: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Load each batch of files with `load_envelopes`.
 
     The store's log marks files as consumed in the same commit as their rows, so a batch that is

@@ -54,7 +54,9 @@ def answer_request_stream(
     )
 
 
-def track_request_health(requests: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+def track_request_health(
+    requests: DataFrame, location: str, every: str | None = None
+) -> StreamingQuery:
     """Keep in `HOURLY_HEALTH` how many requests came in each UTC hour and how many were faulty."""
     received = F.col("received_at")
     hours = (

@@ -12,7 +12,9 @@ FIRST_SESSIONS = Table("sessions", SESSION_EXPORT)
 SESSIONS_WITHOUT_ID = Table("sessions_without_id", SESSION_EXPORT)
 
 
-def keep_first_sessions(sessions: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+def keep_first_sessions(
+    sessions: DataFrame, location: str, every: str | None = None
+) -> StreamingQuery:
     """Append each id's first row to `FIRST_SESSIONS`; rows must arrive in `line_no` order.
 
     The table is the memory of which ids have been seen. Streaming deduplication would keep a

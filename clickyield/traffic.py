@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickyield.operators.cleaning import first_visits
 from clickyield.operators.labelling import with_activity, with_outcome
-from clickyield.schemas import HIT_FIELDS, SESSION_FIELDS
+from clickyield.schemas import ANALYSIS_HIT_FIELDS, HIT_FIELDS, SESSION_FIELDS
 from clickyield.sources import csv_exports
 from clickyield.sources.tables import has_table, read_table, read_terms
 from clickyield.store.traffic_store import Store
@@ -35,6 +35,10 @@ class Traffic(ABC):
     def hits(self) -> DataFrame:
         """All hits, repeats and orphans included."""
 
+    @property
+    def _analysis_hits(self) -> DataFrame:
+        return self.hits.select(*ANALYSIS_HIT_FIELDS)
+
     @cached_property
     def terms(self) -> BusinessTerms:
         return self._given_terms or read_terms(self.spark, self.location)
@@ -52,17 +56,22 @@ class Traffic(ABC):
     @property
     def labelled(self) -> DataFrame:
         """The visits with `converted`."""
-        return with_outcome(self.visits, self.hits, self.terms)
+        return with_outcome(self.visits, self._analysis_hits, self.terms)
+
+    @property
+    def labelled_by_id(self) -> DataFrame:
+        """The `visit_ids` with `converted`."""
+        return with_outcome(self.visit_ids, self._analysis_hits, self.terms)
 
     @property
     def activity(self) -> DataFrame:
         """The visits with `converted` and the other measures of their hits."""
-        return with_activity(self.visits, self.hits, self.terms)
+        return with_activity(self.visits, self._analysis_hits, self.terms)
 
     @property
     def activity_by_id(self) -> DataFrame:
-        """`activity` without the session fields, which spares finding each session's first row."""
-        return with_activity(self.visit_ids, self.hits, self.terms)
+        """The `visit_ids` with `converted` and the other measures of their hits."""
+        return with_activity(self.visit_ids, self._analysis_hits, self.terms)
 
 
 class TableTraffic(Traffic):
@@ -100,6 +109,10 @@ class CsvTraffic(Traffic):
     def hits(self) -> DataFrame:
         return csv_exports.read_records(self._files, "hits").select(*HIT_FIELDS)
 
+    @property
+    def _analysis_hits(self) -> DataFrame:
+        return csv_exports.read_records(self._files, "hits", ANALYSIS_HIT_FIELDS)
+
 
 class StoredTraffic(Traffic):
     """A store, as of its first use. Its sessions are unique already."""

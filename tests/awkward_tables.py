@@ -154,8 +154,9 @@ def _inbox_files(chance: random.Random) -> list[dict]:
 
 def _requests(chance: random.Random) -> list[dict]:
     def body() -> str:
-        members = {name: chance.choice([*CHOICES.get(name, TEXTS), "CP"]) for name in CATEGORY_FIELDS}
-        members[chance.choice(CATEGORY_FIELDS)] = chance.choice([7, True, {"b": [1], "a": "x"}, "new"])
+        members = {name: chance.choice(CHOICES.get(name, TEXTS)) for name in CATEGORY_FIELDS}
+        unusual = chance.choice([7, True, {"b": [1], "a": "x"}, "new", "CP"])
+        members[chance.choice(CATEGORY_FIELDS)] = unusual
         number = chance.choice(["visit_number", "visit_hour", "visit_dayofweek", "Visit_Hour"])
         return json.dumps(members | {number: chance.choice(REQUEST_NUMBERS)})
 

@@ -83,6 +83,18 @@ def test_load_ingest_report_train_and_score(run, exports, tmp_path):
     assert "bad_body" in run("score", model, logged, tmp_path / "answers")
 
 
+def test_watching_an_inbox_loads_each_file_once_and_archives_it_later(run, configure, tmp_path):
+    configure("spark.sql.streaming.fileSource.cleaner.numThreads", "0")
+    store, inbox, archive = tmp_path / "store", tmp_path / "inbox", tmp_path / "archive"
+    inbox.mkdir()
+    for name in "abc":
+        (inbox / f"{name}.json").write_text(envelope([name], [name]))
+        run("watch", inbox, store, "--archive", archive)
+    run("query", "visit_hit_counts", store, "--csv", tmp_path / "counts")
+    assert [visit["total_events"] for visit in records(tmp_path / "counts")] == ["1"] * 3
+    assert list(archive.rglob("a.json"))
+
+
 @pytest.mark.parametrize("command", [["health"], ["compact"], ["query", "label_visits"]])
 def test_a_wrong_location_fails_with_one_line(spark, capsys, tmp_path, command):
     assert main([*command, str(tmp_path)]) == 1

@@ -74,7 +74,8 @@ def test_every_file_is_loaded_quarantined_or_left_alone(folders):
     assert names(folders.inbox) == ["upload.json.tmp"]
     assert names(folders.archive) == ["_again.json", "z.json"]
     assert names(folders.inbox / "quarantine") == ["cut.json", "empty.json", "latin.json"]
-    assert rows(folders.store.tables.read(REJECTED_FILES), "body") == [(None,), ("",), ('{"sessions": [',)]
+    rejected = folders.store.tables.read(REJECTED_FILES)
+    assert rows(rejected, "body") == [(None,), ("",), ('{"sessions": [',)]
     hits = rows(folders.store.hits(with_lineage=True), "id", "source_file")
     assert hits == [(1, "z.json"), (2, "z.json"), (3, "_again.json"), (4, "_again.json")]
 
@@ -96,7 +97,9 @@ def test_a_new_file_may_reuse_a_name(folders):
 
 
 @pytest.mark.parametrize("strict", [False, True])
-@pytest.mark.parametrize("stop", [(Load, "append_hits"), (loading, "move_files")], ids=["load", "move"])
+@pytest.mark.parametrize(
+    "stop", [(Load, "append_hits"), (loading, "move_files")], ids=["load", "move"]
+)
 def test_a_stopped_run_resumes_without_loss_or_repeat(folders, monkeypatch, stop, strict):
     folders.deliver({"a.json": envelope(["a"], ["a", "a"])})
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -156,9 +159,10 @@ def test_conflicts_equal_taking_the_files_one_by_one(spark, monkeypatch, files,
             failing.append((f"f{turn}",))
         else:
             taken.update(ids)
-    claims = [(turn, f"f{turn}", session_id) for turn, ids in enumerate(files) for session_id in ids]
+    claims = [(turn, f"f{turn}", wanted) for turn, ids in enumerate(files) for wanted in ids]
     offered = frame(spark, "turn int, file string, session_id string", claims)
-    assert rows(key_conflicts.files_in_conflict(offered, stored, ["turn", "file"])) == sorted(failing)
+    found = key_conflicts.files_in_conflict(offered, stored, ["turn", "file"])
+    assert rows(found) == sorted(failing)
 
 
 @pytest.mark.parametrize("strict", [False, True])
@@ -168,8 +172,10 @@ def test_spreading_files_over_runs_changes_nothing(spark, tmp_path, strict):
     def load(name, *deliveries):
         store, report = Store(spark, str(tmp_path / name)), []
         for delivery in deliveries:
-            report += rows(load_envelopes(store, frame(spark, INBOX_FILE, delivery), strict), *OUTCOME)
-        stored = [rows(table.drop("created_at")) for table in store.contents(with_lineage=True).values()]
+            outcomes = load_envelopes(store, frame(spark, INBOX_FILE, delivery), strict)
+            report += rows(outcomes, *OUTCOME)
+        tables = store.contents(with_lineage=True).values()
+        stored = [rows(table.drop("created_at")) for table in tables]
         return sorted(report), stored
 
     assert load("at once", files) == load("in turn", files[:50], files[50:])

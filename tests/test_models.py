@@ -75,7 +75,7 @@ def made_up_traffic(visits: int, converts=None) -> dict[str, list[dict]]:
         won = converts(number) if converts else chance.random() < rate
         actions = ["view"] * chance.randrange(4 + 4 * won) + [TARGET] * won
         sessions.append(session)
-        hits += [{"session_id": session["session_id"], "event_action": action} for action in actions]
+        hits += [{"session_id": f"s{number}", "event_action": action} for action in actions]
     return {"web_sessions": numbered(sessions), "web_hits": hits}
 
 
@@ -136,13 +136,14 @@ def test_the_compact_forest_finds_the_signal_in_held_out_visits(
     split, model = compact_run.split, compact_run.best
     assert (split.train_rows, split.test_rows) == (960, 240)
     held_out = model.score_visits(split.test).collect()
-    assert model.test_auc == pytest.approx(pairwise_auc([(v.probability, v.target) for v in held_out]))
+    scores = [(visit.probability, visit.target) for visit in held_out]
+    assert model.test_auc == pytest.approx(pairwise_auc(scores))
     assert model.test_auc > baseline(matrix, "is_organic", [v.session_id for v in held_out])
 
     importances = model.importances().collect()
     assert importances[0].feature in ("is_organic", "utm_medium_enc")
     assert sum(row.importance for row in importances) == pytest.approx(1)
-    assert [COMPACT_FEATURES[row.feature_no - 1] for row in importances] == [r[0] for r in importances]
+    assert all(COMPACT_FEATURES[row.feature_no - 1] == row.feature for row in importances)
     assert sum(row.visits for row in report(spark, model_location, "class_counts")) == 1_200
 
 
@@ -180,7 +181,8 @@ def test_the_full_run_saves_its_best_model_and_reports(spark, data_dir, matrix,
     for model in run.models:
         save_bundle(spark, model, str(tmp_path))
         reloaded = load_bundle(spark, str(tmp_path))
-        assert rows(reloaded.score_visits(run.split.test)) == rows(model.score_visits(run.split.test))
+        held_out = run.split.test
+        assert rows(reloaded.score_visits(held_out)) == rows(model.score_visits(held_out))
 
 
 def test_a_tie_goes_to_the_model_listed_first(spark, data_dir, tmp_path):
@@ -193,7 +195,8 @@ def test_a_tie_goes_to_the_model_listed_first(spark, data_dir, tmp_path):
 def test_every_visit_is_scored(spark, data_dir, matrix, query):
     scored = query(spark, data_dir).collect()
     assert sorted(row[:2] for row in scored) == sorted(row[:2] for row in matrix.values())
-    assert all(0 <= row.probability <= 1 and row.prediction == (row.probability > 0.5) for row in scored)
+    assert all(0 <= row.probability <= 1 for row in scored)
+    assert all(row.prediction == (row.probability > 0.5) for row in scored)
     held_out = [row for row in scored if row.is_test]
     area = pairwise_auc([(row.probability, row.target) for row in held_out])
     assert area > baseline(matrix, "total_events", [row.session_id for row in held_out])
@@ -233,7 +236,9 @@ def test_without_a_model_nothing_is_scored(spark, data_dir, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_a_request_scores_like_the_same_visit(spark, data_dir, compact_run, model_location, tmp_path):
+def test_a_request_scores_like_the_same_visit(
+    spark, data_dir, compact_run, model_location, tmp_path
+):
     assert bundle_status(spark, model_location).test_auc == compact_run.best.test_auc
     requests = table_location(data_dir, "score_requests")
     answers = rows(score_requests(spark, model_location, requests, str(tmp_path / "answers")))
@@ -242,7 +247,8 @@ def test_a_request_scores_like_the_same_visit(spark, data_dir, compact_run, mode
     assert likely == respelled == (None, expected, 1, True)
     assert unlikely[2:] == (0, False)
     assert 0 <= unseen[1] <= 1
-    assert (bad_field, bad_body) == (("visit_hour", None, None, None), ("bad_body", None, None, None))
+    assert bad_field == ("visit_hour", None, None, None)
+    assert bad_body == ("bad_body", None, None, None)
 
     session = VISIT | {"session_id": "new", "visit_date": "2024-05-08"}
     files = inbox(spark, {"b.json": envelope([session, "s1"]), "a.json": envelope(["new"])})
@@ -251,7 +257,9 @@ def test_a_request_scores_like_the_same_visit(spark, data_dir, compact_run, mode
     assert rows(scores) == [("new", "b.json", expected, True)]
 
 
-def test_a_stream_gets_the_answers_of_a_batch(spark, data_dir, compact_run, model_location, tmp_path):
+def test_a_stream_gets_the_answers_of_a_batch(
+    spark, data_dir, compact_run, model_location, tmp_path
+):
     requests = read_table(spark, data_dir, "score_requests").drop("received_at")
     replay_in_order(
         requests,
@@ -299,7 +307,8 @@ def test_the_latest_month_does_not_influence_its_own_scores(spark, data_dir, mat
     tables = made_up_traffic(1_500)
     tables["web_hits"] = [hit for hit in tables["web_hits"] if hit["session_id"] not in latest]
     blind = training.latest_month_validation(spark, write_tables(tmp_path, **tables))
-    assert rows(blind, "session_id", "probability") == [(r.session_id, r.probability) for r in scored]
+    expected = [(row.session_id, row.probability) for row in scored]
+    assert rows(blind, "session_id", "probability") == expected
 
 
 def test_retraining_counts_new_sessions_and_late_conversions(spark, data_dir, matrix):
@@ -309,9 +318,7 @@ def test_retraining_counts_new_sessions_and_late_conversions(spark, data_dir, ma
     assert result.test_auc > 0.75
 
 
-@pytest.mark.parametrize(
-    "name", [name for name, query in named_queries().items() if query.__module__ == training.__name__]
-)
+@pytest.mark.parametrize("name", [name for name in named_queries() if hasattr(training, name)])
 def test_without_conversions_there_is_no_model(spark, tmp_path, name):
     data_dir = write_tables(tmp_path, **made_up_traffic(40, lambda _: False), inbox_files=[])
     assert named_queries()[name](spark, data_dir).isEmpty()

@@ -16,7 +16,8 @@ def target(session_id):
 
 @pytest.fixture
 def stored(spark):
-    visits = [{"session_id": name, "visit_date": day} for name, day in zip(["won", "open", "idle"], DAYS)]
+    days = zip(["won", "open", "idle"], DAYS)
+    visits = [{"session_id": name, "visit_date": day} for name, day in days]
     hits = [target("won"), {"session_id": "open"}, target("early")]
     return frame(spark, SESSION, visits), frame(spark, HIT, hits)
 
@@ -24,8 +25,10 @@ def stored(spark):
 def test_late_hits_update_their_visits_once(spark, stored, tmp_path):
     outcomes = VisitOutcomes(spark, str(tmp_path), BusinessTerms())
     outcomes.build(*stored)
-    files = inbox(spark, {"a.json": envelope(["new"], ["won", target("open"), "open", target("new"), {}])})
-    assert rows(outcomes.add_late_hits(files)) == [("open", 1, 3, False, True), ("won", 1, 2, True, True)]
+    late = ["won", target("open"), "open", target("new"), {}]
+    files = inbox(spark, {"a.json": envelope(["new"], late)})
+    changes = rows(outcomes.add_late_hits(files))
+    assert changes == [("open", 1, 3, False, True), ("won", 1, 2, True, True)]
     assert rows(outcomes.add_late_hits(files)) == []
     assert rows(outcomes.read()) == [("idle", 0, False), ("open", 3, True), ("won", 2, True)]
 
@@ -42,7 +45,8 @@ def test_days_are_corrected_whichever_of_session_and_hit_came_first(spark, store
     daily = DailyConversion(spark, str(tmp_path), BusinessTerms())
     daily.build(*stored)
     sessions = [{"session_id": name, "visit_date": "2024-01-04"} for name in ("early", "idle")]
-    files = inbox(spark, {"a.json": envelope(sessions, [target("open"), target("won"), target("next")])})
+    late = [target("open"), target("won"), target("next")]
+    files = inbox(spark, {"a.json": envelope(sessions, late)})
     assert rows(daily.add_envelopes(files)) == [
         (DAYS[0], 1, 1, 100.0, "unchanged"),
         (DAYS[1], 1, 1, 100.0, "updated"),

@@ -38,7 +38,7 @@ def all_plans(spark, data_dir, monkeypatch):
 
 
 def scans(plan: str, table: str) -> list[str]:
-    return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
+    return re.findall(rf"FileScan.*/{table}\.parquet.*", plan)
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -73,6 +73,8 @@ def test_wide_hit_rows_are_not_shuffled_to_find_orphans(spark, data_dir):
     assert "hashpartitioning" not in physical_plan(quality.orphan_hits(spark, data_dir))
 
 
-@pytest.mark.parametrize("name", ["parse_requests", "request_vocabulary_features", "inbox_quarantine"])
+@pytest.mark.parametrize(
+    "name", ["parse_requests", "request_vocabulary_features", "inbox_quarantine"]
+)
 def test_json_is_parsed_once(all_plans, name):
     assert all_plans(QUERIES[name]).count("parseJson") == 1

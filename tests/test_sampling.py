@@ -14,7 +14,7 @@ def population(spark):
     return spark.range(5_003, numPartitions=3).selectExpr(
         "concat('s', id) AS session_id",
         "id % 30 = 0 AS converted",
-        "CASE WHEN id < 30 THEN 'small' WHEN id = 30 THEN 'one' WHEN id > 99 THEN 'big' END AS medium",
+        "CASE WHEN id < 30 THEN 'small' WHEN id = 30 THEN 'one' WHEN id > 99 THEN 'big' END medium",
         "id DIV 1000 AS month",
     )
 

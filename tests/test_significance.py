@@ -43,7 +43,8 @@ def test_the_correction_stops_at_zero(spark):
 
 def test_large_counts_do_not_overflow(spark):
     assert verdict(spark, 1_474_871, 38_379, 385_171, 11_935).chi2 == pytest.approx(285.797115)
-    assert verdict(spark, 10**12, 3 * 10**11, 10**12, 15 * 10**10).chi2 == pytest.approx(6.451613e10)
+    vast = verdict(spark, 10**12, 3 * 10**11, 10**12, 15 * 10**10)
+    assert vast.chi2 == pytest.approx(6.451613e10)
 
 
 @pytest.mark.parametrize("counts", [(0, 0, 9, 3), (9, 3, 0, 0), (5, 0, 9, 0), (5, 5, 9, 9)])

@@ -33,7 +33,8 @@ def assert_frequent(found: dict[str, int], exact: dict[str, int]) -> None:
 
 def test_distinct_sessions(spark, data_dir):
     sessions = defaultdict(list)
-    for action, session in rows(read_table(spark, data_dir, "web_hits"), "event_action", "session_id"):
+    hits = read_table(spark, data_dir, "web_hits")
+    for action, session in rows(hits, "event_action", "session_id"):
         sessions[action].append(session)
     found = estimates.approx_distinct_sessions(spark, data_dir).collect()
     assert {row.event_action for row in found} == set(sessions) - {None}
@@ -73,7 +74,8 @@ def test_hit_count_percentiles(spark, data_dir):
     found = estimates.approx_hit_count_quantiles(spark, data_dir).collect()
     assert len(found) == 5 * len(counts)
     for converted, pct, size, value in found:
-        first, last = bisect_left(counts[converted], value) + 1, bisect_right(counts[converted], value)
+        first = bisect_left(counts[converted], value) + 1
+        last = bisect_right(counts[converted], value)
         slack = size / 1_000 + 1
         assert size == len(counts[converted])
         assert first <= last
@@ -100,4 +102,5 @@ def test_roc_area_of_skewed_scores(spark, score):
     labels = [chance.random() < 0.05 for _ in range(40_000)]
     data = [(score(chance, label), label) for label in labels]
     scored = frame(spark, "score double, converted boolean", data)
-    assert sketches.binned_roc_area(scored).first() == pytest.approx(roc_area(scored).first(), abs=0.003)
+    exact = roc_area(scored).first()
+    assert sketches.binned_roc_area(scored).first() == pytest.approx(exact, abs=0.003)

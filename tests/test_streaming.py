@@ -80,7 +80,8 @@ def tables(spark, tmp_path):
 def test_first_sessions(data_dir, tables, in_batches, run_with_stops):
     stream = in_batches("web_sessions", order=[("line_no", "ascending")])
     run_with_stops(lambda: sessions.keep_first_sessions(stream, tables.location))
-    assert_matches_sql(tables.read(sessions.FIRST_SESSIONS), data_dir, streams_sql.STREAM_SESSION_DEDUP)
+    kept = tables.read(sessions.FIRST_SESSIONS)
+    assert_matches_sql(kept, data_dir, streams_sql.STREAM_SESSION_DEDUP)
     set_aside = tables.read(sessions.SESSIONS_WITHOUT_ID)
     assert_matches_sql(set_aside, data_dir, "SELECT * FROM web_sessions WHERE session_id IS NULL")
 
@@ -107,11 +108,21 @@ def test_daily_target_hits(data_dir, terms, tables, in_batches, run_with_stops):
     ids=["hits first", "sessions first", "sessions out of order"],
 )
 def test_source_conversion(
-    spark, data_dir, terms, tables, in_batches, run_with_stops, session_batches, direction, hit_batches
+    spark,
+    data_dir,
+    terms,
+    tables,
+    in_batches,
+    run_with_stops,
+    session_batches,
+    direction,
+    hit_batches,
 ):
     starts = in_batches("web_sessions", session_batches, [("line_no", direction)])
     events = in_batches("web_hits", hit_batches)
-    run_with_stops(lambda: conversion.track_source_conversion(starts, events, terms, tables.location))
+    run_with_stops(
+        lambda: conversion.track_source_conversion(starts, events, terms, tables.location)
+    )
     sources = conversion.read_source_conversion(spark, tables.location)
     assert_matches_sql(sources, data_dir, streams_sql.STREAM_SOURCE_CONVERSION)
 
@@ -119,15 +130,17 @@ def test_source_conversion(
 def test_request_health(data_dir, tables, in_batches, run_with_stops):
     stream = in_batches("score_requests")
     run_with_stops(lambda: requests.track_request_health(stream, tables.location))
-    assert_matches_sql(tables.read(requests.HOURLY_HEALTH), data_dir, streams_sql.STREAM_REQUEST_HEALTH)
+    hours = tables.read(requests.HOURLY_HEALTH)
+    assert_matches_sql(hours, data_dir, streams_sql.STREAM_REQUEST_HEALTH)
 
 
 def test_streamed_files_give_the_same_store_as_one_load(
     spark, data_dir, tmp_path, in_batches, run_with_stops
 ):
-    whole, streamed = Store(spark, str(tmp_path / "whole")), Store(spark, str(tmp_path / "streamed"))
+    whole, streamed = (Store(spark, str(tmp_path / name)) for name in ("whole", "streamed"))
     load_envelopes(whole, read_table(spark, data_dir, "inbox_files"))
-    files = in_batches("inbox_files", order=[("arrived_at", "ascending"), ("file_name", "ascending")])
+    arrival = [("arrived_at", "ascending"), ("file_name", "ascending")]
+    files = in_batches("inbox_files", order=arrival)
     run_with_stops(lambda: inbox.ingest_envelope_stream(files, streamed))
     for name, expected in whole.contents(with_lineage=True).items():
         found = streamed.contents(with_lineage=True)[name]
@@ -136,7 +149,8 @@ def test_streamed_files_give_the_same_store_as_one_load(
 
 
 def test_a_file_delivered_twice_in_one_batch_loads_once(spark, tmp_path):
-    sent, corrected = inbox_rows({"a.json": envelope(["a"], ["a"])}), inbox_rows({"a.json": envelope(["b"])})
+    sent = inbox_rows({"a.json": envelope(["a"], ["a"])})
+    corrected = inbox_rows({"a.json": envelope(["b"])})
     folder = write_tables(tmp_path / "landing", inbox_files=sent + sent + corrected)
     files = parquet_stream(spark, folder, SCHEMAS["inbox_files"])
     store = Store(spark, str(tmp_path / "store"))
@@ -147,9 +161,11 @@ def test_a_file_delivered_twice_in_one_batch_loads_once(spark, tmp_path):
 def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
     folder, store = tmp_path / "inbox", Store(spark, str(tmp_path / "store"))
     folder.mkdir()
-    query = inbox.ingest_envelope_stream(inbox.envelope_stream(spark, str(folder)), store, "1 second")
+    files = inbox.envelope_stream(spark, str(folder))
+    bodies = {"a b+c.json": envelope(["a"], ["b"]), "d.json": envelope(["a", "b"])}
+    query = inbox.ingest_envelope_stream(files, store, every="1 second")
     try:
-        for name, body in {"a b+c.json": envelope(["a"], ["b"]), "d.json": envelope(["a", "b"])}.items():
+        for name, body in bodies.items():
             (folder / "upload.tmp").write_text(body)
             (folder / "upload.tmp").rename(folder / name)
             query.processAllAvailable()
@@ -164,7 +180,9 @@ def test_a_replay_delivers_rising_stretches_and_keeps_ties_together(spark, tmp_p
     seen = []
 
     def start(stream):
-        return start_batches(stream, str(tmp_path), lambda batch, _: seen.append(rows(batch, "position")))
+        return start_batches(
+            stream, str(tmp_path), lambda batch, _: seen.append(rows(batch, "position"))
+        )
 
     replay_in_order(table, F.col("position"), start, deliveries=3)
     assert len(seen) == 3
