@@ -10,8 +10,9 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from clickyield.jobs import analysis, exports, loading, scoring, training
-from clickyield.models.bundle import BundleError, bundle_status
+from clickyield.models.bundle import BundleError, bundle_status, load_bundle
 from clickyield.models.training import TooFewVisitsError
+from clickyield.operators.frames import literal_frame
 from clickyield.plans.catalog import named_queries
 from clickyield.schemas import BUSINESS_TERM
 from clickyield.scratch import scratch_scope
@@ -86,6 +87,12 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return scoring.score_requests(spark, args.model, args.requests, args.output)
 
 
+def _predict(spark: SparkSession, args: argparse.Namespace) -> str:
+    """answer one request with a saved model"""
+    request = literal_frame(spark, [(args.request,)], "body string")
+    return json.dumps(load_bundle(spark, args.model).answer_requests(request).first().asDict())
+
+
 def _health(spark: SparkSession, args: argparse.Namespace) -> str:
     """check that a saved model loads"""
     status = bundle_status(spark, args.model)
@@ -140,6 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
     train = add("train", _train, "source", "model")
     train.add_argument("--full", action="store_true", help="compare three models on all features")
     add("score", _score, "model", "requests", "output")
+    add("predict", _predict, "model").add_argument("request", help="a JSON object")
     add("health", _health, "model")
     export_csv = add("export-csv", _export_csv, "source", "output")
     add("export-envelopes", _export_envelopes, "source", "output")

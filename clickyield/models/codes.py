@@ -60,15 +60,17 @@ class CategoryCodes:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the `CODE_COLUMNS`. A category that was never seen gets the next free code."""
+        coded = rows
         for feature, column in zip(CATEGORY_FIELDS, CODE_COLUMNS):
             summary = self._summaries[feature]
             dictionary = self.table.where(F.col("feature") == feature).select(
                 F.col("category").alias("_category"), F.col("code").alias(column)
             )
-            keyed = rows.withColumn("_category", F.coalesce(feature, F.lit(MISSING_CATEGORY)))
-            coded = sized_join(keyed, dictionary, summary.size, "_category", "left")
-            rows = coded.drop("_category").fillna({column: summary.categories})
-        return rows
+            category = F.coalesce(feature, F.lit(MISSING_CATEGORY)).alias("_category")
+            keyed, keys = coded.select("*", category), rows.select(category)
+            joined = sized_join(keyed, dictionary, summary.size, "_category", "left", keys)
+            coded = joined.drop("_category").fillna({column: summary.categories})
+        return coded
 
 
 def category_coverage(requests: DataFrame, visits: DataFrame) -> DataFrame:

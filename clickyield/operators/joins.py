@@ -35,22 +35,31 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return sized_join(rows, lookup, measured_bytes(lookup), key, how)
 
 
-def sized_join(rows: DataFrame, lookup: DataFrame, size: int, key: str, how: str) -> DataFrame:
-    """Broadcast a lookup of `size` bytes if that is small; otherwise shuffle, with salt."""
+def sized_join(
+    rows: DataFrame, lookup: DataFrame, size: int, key: str, how: str, keys: DataFrame | None = None
+) -> DataFrame:
+    """Broadcast a lookup of `size` bytes if that is small; otherwise shuffle, with salt.
+
+    The frequent keys are counted in `keys`, if it has the keys of `rows` and is cheaper to read.
+    """
     if size <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(lookup), key, how)
-    return _salted_join(rows, lookup, key, how)
+    return _salted_join(rows, lookup, key, how, _frequent_keys(rows if keys is None else keys, key))
+
+
+def _frequent_keys(rows: DataFrame, key: str) -> list:
+    repeated = rows.groupBy(key).count().where("count > 1")
+    return [row[key] for row in repeated.orderBy(F.desc("count"), key).limit(SALTED_KEYS).collect()]
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
-    """Spread the rows of the most frequent keys over all tasks and copy their lookup rows there.
+def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: list) -> DataFrame:
+    """Spread the rows of the `hot` keys over all tasks and copy their lookup rows there.
 
     The salt is the row's input partition. That separates even identical rows, and it comes out
-    the same when a lost task is run again.
+    the same when a lost task is run again. All other keys are joined as usual.
     """
     width = shuffle_partitions(rows.sparkSession)
-    leaders = rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(SALTED_KEYS).collect()
-    is_hot = F.col(key).isNull() | F.col(key).isin([row[0] for row in leaders if row[1] > 1])
+    is_hot = F.col(key).isNull() | F.col(key).isin(hot)
     salt = F.when(is_hot, F.spark_partition_id() % width).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(every_salt))

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickyield.schemas import ANALYSIS_HIT_FIELDS, HIT_FIELDS, SESSION_FIELDS
 from clickyield.scratch import scratch_location
 from clickyield.sources import csv_exports
-from clickyield.sources.envelopes import check_files, unpack
-from clickyield.sources.tables import read_table
+from clickyield.sources.envelopes import check_files, open_inbox, unpack
 from clickyield.store.inbox_load import quarantine
 from clickyield.store.table_set import TableSet
 
@@ -39,19 +38,19 @@ def csv_value_validation(
 
 def envelope_sessions_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions in the sound waiting files, each with its file and position."""
-    sessions = unpack(check_files(read_table(spark, data_dir, "inbox_files")), "sessions")
+    sessions = unpack(check_files(open_inbox(spark, data_dir)), "sessions")
     return sessions.select("file_name", "record_no", *SESSION_FIELDS, "created_at")
 
 
 def envelope_hits_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits in the sound waiting files, each with its file and position."""
-    hits = unpack(check_files(read_table(spark, data_dir, "inbox_files")), "hits")
+    hits = unpack(check_files(open_inbox(spark, data_dir)), "hits")
     return hits.select("file_name", "record_no", *HIT_FIELDS, "created_at")
 
 
 def inbox_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faulty waiting files and why each fails. Their bodies are kept in a rejects table."""
-    checked = check_files(read_table(spark, data_dir, "inbox_files"))
+    checked = check_files(open_inbox(spark, data_dir))
     with TableSet(spark, scratch_location(spark, "quarantine")).change() as draft:
         rejected = quarantine(draft, checked)
     return rejected.select("file_name", "reason")

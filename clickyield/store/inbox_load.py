@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 from clickyield.operators.joins import absent_from, lookup_join
 from clickyield.operators.key_conflicts import files_in_conflict
 from clickyield.schemas import schema_of
-from clickyield.scratch import materialize
+from clickyield.scratch import materialize, scratch_scope
 from clickyield.session import side_by_side
 from clickyield.sources.envelopes import (
     FILE_ORDER,
@@ -36,6 +36,7 @@ INBOX_LOG = Table(
         hits_offered=LongType(),
         sessions_inserted=LongType(),
     ),
+    key=("file_id",),
 )
 REJECTED_FILES = Table(
     "rejected_files", schema_of(file_name=StringType(), reason=StringType(), body=StringType())
@@ -46,10 +47,14 @@ def has_status(*statuses: str) -> Column:
     return F.col("status").isin(*statuses)
 
 
-def not_yet_logged(checked: DataFrame, tables: Snapshot, log: Table) -> DataFrame:
-    """The checked files that are not ignored and whose `file_id` is not in the `log` table."""
+def not_yet_logged(
+    checked: DataFrame, tables: Snapshot, log: Table, counts: Column | str = "true"
+) -> DataFrame:
+    """The checked files that are not ignored and have no entry in `log` that `counts`."""
     files = checked.where(~has_status(IGNORED))
-    return absent_from(files, tables.read(log), "file_id") if tables.was_written(log) else files
+    if not tables.was_written(log):
+        return files
+    return absent_from(files, tables.read(log).where(counts), "file_id")
 
 
 def quarantine(draft: Draft, checked: DataFrame) -> DataFrame:
@@ -66,11 +71,13 @@ def load_envelopes(store: Store, files: DataFrame, strict: bool = False) -> Data
 
     The rows and the `INBOX_LOG` entries of the files are committed together. A file that is in the
     log (same name, same content) is not loaded again and is reported with its earlier outcome.
+    Only a file that was in conflict can be offered again, to a load that is not strict.
     """
     checked = materialize(check_files(files))
-    fresh = not_yet_logged(checked, store.create().tables.snapshot(), INBOX_LOG)
+    is_final = F.lit(True) if strict else ~has_status(CONFLICT)
+    fresh = not_yet_logged(checked, store.create().tables.snapshot(), INBOX_LOG, is_final)
     if not fresh.isEmpty():
-        with store.load() as load:
+        with scratch_scope(), store.load() as load:
             _store_files(load, _mark_conflicts(load, fresh) if strict else fresh)
     logged = store.tables.read(INBOX_LOG).join(checked.select("file_id"), "file_id", "left_semi")
     ignored = checked.where(has_status(IGNORED)).select("file_name", "arrived_at", "status")
@@ -105,4 +112,4 @@ def _store_files(load: Load, files: DataFrame) -> None:
         "hits_offered": F.when(has_status(SOUND), F.col("hit_count")),
     }
     entries = files.withColumns(outcome).join(per_file, "file_id", "left").fillna(0)
-    load.draft.append(INBOX_LOG, entries)
+    load.draft.upsert(INBOX_LOG, entries)

@@ -91,6 +91,10 @@ class Draft(Snapshot):
         self.clear(table)
         self.parts[table.name].append(self._write(table, rows))
 
+    def compact(self, table: Table) -> None:
+        """Rewrite the table in files of an even, efficient size."""
+        self.replace(table, self.read(table).hint("rebalance"))
+
     def clear(self, table: Table) -> None:
         """Make the table empty."""
         self.parts[table.name] = []
@@ -110,7 +114,7 @@ class Draft(Snapshot):
         self.upserts[table.name] = [self._write(table, self._latest_upserts(table))]
         upserted = self._scan(table, self.upserts[table.name]).count()
         if 4 * upserted >= self._scan(table, self.parts[table.name]).count():
-            self.replace(table, self.read(table))
+            self.compact(table)
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         # Part names sort in the order they were written.

@@ -173,7 +173,7 @@ class Store:
         """Rewrite what many loads have added as one set of files per table, the `logs` included."""
         with self.tables.change() as draft:
             for log in filter(draft.was_written, logs):
-                draft.replace(log, draft.read(log).hint("rebalance"))
+                draft.compact(log)
             draft.replace(SESSIONS, _lay_out_sessions(draft.read(SESSIONS)))
             draft.replace(HITS, _lay_out_hits(draft.read(HITS)))
 

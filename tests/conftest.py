@@ -5,6 +5,9 @@ from hypothesis import HealthCheck, Phase, settings
 
 from clickyield.scratch import scratch_scope
 from clickyield.session import build_session
+from clickyield.sources.tables import SCHEMAS
+from tests.awkward_tables import write_awkward_tables
+from tests.support import write_tables
 
 # Every example is a Spark job, so each one is a large batch of cases and there are few of them.
 settings.register_profile(
@@ -41,6 +44,26 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def generated_tables(data_root) -> str:
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+
+
+@pytest.fixture(params=["generated", "awkward", "empty"])
+def any_tables(request) -> str:
+    return request.getfixturevalue(f"{request.param}_tables")
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes a Spark setting for the length of one test."""

@@ -78,6 +78,7 @@ def test_load_ingest_report_train_and_score(run, exports, tmp_path):
 
     assert "random_forest" in run("train", store, model)
     assert json.loads(run("health", model))["model_loaded"]
+    assert json.loads(run("predict", model, '{"utm_medium": "organic"}'))["will_convert"]
     requests = [{"request_id": 1, "received_at": NEW_YEAR, "body": "[]"}]
     logged = f"{write_tables(tmp_path / 'log', score_requests=requests)}/score_requests.parquet"
     assert "bad_body" in run("score", model, logged, tmp_path / "answers")

@@ -11,14 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickyield.jobs.scoring import score_arriving_sessions, score_requests
-from clickyield.jobs.training import train_compact, train_full
+from clickyield.jobs.training import train_compact, train_full, try_classifier
 from clickyield.models.bundle import BundleError, bundle_status, load_bundle, save_bundle
-from clickyield.models.classifiers import Logistic
+from clickyield.models.classifiers import Logistic, RandomForest
 from clickyield.models.codes import CategoryCodes
 from clickyield.models.features import COMPACT_FEATURES, FULL_FEATURES, START_FEATURES
 from clickyield.plans import features, scoring, streams, training
 from clickyield.plans.catalog import named_queries
 from clickyield.schemas import SESSION
+from clickyield.sources.requests import read_requests
 from clickyield.sources.tables import read_table, table_location
 from clickyield.store.commits import current_edition
 from clickyield.store.table_set import TableSet
@@ -191,7 +192,10 @@ def test_a_tie_goes_to_the_model_listed_first(spark, data_dir, tmp_path):
     assert not list(tmp_path.rglob("top_features"))
 
 
-@pytest.mark.parametrize("query", [training.train_logistic, training.train_random_forest])
+@pytest.mark.parametrize(
+    "query",
+    [training.train_logistic, training.train_random_forest, training.train_gradient_boosting],
+)
 def test_every_visit_is_scored(spark, data_dir, matrix, query):
     scored = query(spark, data_dir).collect()
     assert sorted(row[:2] for row in scored) == sorted(row[:2] for row in matrix.values())
@@ -204,6 +208,24 @@ def test_every_visit_is_scored(spark, data_dir, matrix, query):
         assert abs(fmean(row.probability - row.target for row in scored if not row.is_test)) < 1e-3
 
 
+@pytest.mark.parametrize("classifier", [Logistic(), RandomForest()], ids=["logistic", "forest"])
+def test_awkward_visits_get_a_score(spark, awkward_tables, tmp_path, classifier):
+    scored = rows(try_classifier(spark, awkward_tables, str(tmp_path), classifier), "probability")
+    assert len(scored) == features.features_full(spark, awkward_tables).count()
+    assert all(0 <= probability <= 1 for (probability,) in scored)
+    if isinstance(classifier, RandomForest):
+        shares = [row.importance for row in report(spark, tmp_path, "top_features")]
+        assert len(shares) == 10
+        assert shares == sorted(shares, reverse=True)
+
+
+def test_awkward_requests_get_a_forecast_or_an_error(spark, awkward_tables, compact_run):
+    requests = read_table(spark, awkward_tables, "score_requests")
+    answers = rows(compact_run.best.answer_requests(requests), "request_id", "error", "probability")
+    assert [row[:2] for row in answers] == rows(read_requests(requests), "request_id", "error")
+    assert all((error is None) != (probability is None) for _, error, probability in answers)
+
+
 def test_coefficients_are_the_penalized_optimum(spark, data_dir, matrix):
     found = dict(training.logistic_coefficients(spark, data_dir).collect())
     assert list(found) == [*START_FEATURES, "intercept"]

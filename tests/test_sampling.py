@@ -78,21 +78,20 @@ def test_rates_are_estimated_from_at_least_a_tenth(population):
     assert rates["big"] == pytest.approx(100 / 30, abs=2.5)
 
 
-def test_the_sampling_queries_agree_with_the_labelled_visits(spark, data_root):
-    data_dir = f"{data_root}/sf0.01"
-    labelled = {row.session_id: row for row in visits.label_visits(spark, data_dir).collect()}
+def test_the_sampling_queries_agree_with_the_labelled_visits(spark, any_tables):
+    labelled = {row.session_id: row for row in visits.label_visits(spark, any_tables).collect()}
 
-    sample = features.sample_visits_exact(spark, data_dir).collect()
+    sample = features.sample_visits_exact(spark, any_tables).collect()
     assert len(sample) == len({row.session_id for row in sample}) == len(labelled) // 2
     assert all(row.utm_medium == labelled[row.session_id].utm_medium for row in sample)
 
-    split = features.stratified_split(spark, data_dir).collect()
+    split = features.stratified_split(spark, any_tables).collect()
     assert sorted(row[:2] for row in split) == sorted((k, v.converted) for k, v in labelled.items())
     for target in (0, 1):
         sides = [row.is_test for row in split if row.target == target]
         assert abs(sum(sides) - len(sides) / 5) < 0.5
 
-    for row in estimates.sampled_conversion_rates(spark, data_dir).collect():
+    for row in estimates.sampled_conversion_rates(spark, any_tables).collect():
         outcomes = [v.converted for v in labelled.values() if v.utm_medium == row.utm_medium]
         assert (row.visits, row.sample_visits) == (len(outcomes), -(-len(outcomes) // 10))
         expected = row.sample_visits * sum(outcomes) / len(outcomes)

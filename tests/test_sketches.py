@@ -10,17 +10,8 @@ from pyspark.sql import functions as F
 from clickyield.operators import sketches
 from clickyield.operators.metrics import roc_area
 from clickyield.plans import estimates, evaluation, visits
-from clickyield.sources.tables import SCHEMAS, read_table
-from tests.awkward_tables import write_awkward_tables
-from tests.support import frame, rows, write_tables
-
-
-@pytest.fixture(scope="module", params=["generated", "awkward", "empty"])
-def data_dir(request, data_root, tmp_path_factory):
-    folder = tmp_path_factory.mktemp(request.param)
-    if request.param == "empty":
-        return write_tables(folder, **dict.fromkeys(SCHEMAS, []))
-    return write_awkward_tables(folder) if request.param == "awkward" else f"{data_root}/sf0.01"
+from clickyield.sources.tables import read_table
+from tests.support import frame, rows
 
 
 def assert_frequent(found: dict[str, int], exact: dict[str, int]) -> None:
@@ -31,12 +22,12 @@ def assert_frequent(found: dict[str, int], exact: dict[str, int]) -> None:
         assert abs(estimate - exact[value]) <= total / 4_000
 
 
-def test_distinct_sessions(spark, data_dir):
+def test_distinct_sessions(spark, any_tables):
     sessions = defaultdict(list)
-    hits = read_table(spark, data_dir, "web_hits")
+    hits = read_table(spark, any_tables, "web_hits")
     for action, session in rows(hits, "event_action", "session_id"):
         sessions[action].append(session)
-    found = estimates.approx_distinct_sessions(spark, data_dir).collect()
+    found = estimates.approx_distinct_sessions(spark, any_tables).collect()
     assert {row.event_action for row in found} == set(sessions) - {None}
     for action, hit_count, estimate in found:
         assert hit_count == len(sessions[action])
@@ -51,9 +42,9 @@ def test_distinct_counts_of_very_many_values_and_of_none(spark):
     assert dict(rows(found, "kind", "distinct")) == expected
 
 
-def test_frequent_pages(spark, data_dir):
-    paths = read_table(spark, data_dir, "web_hits").select("hit_page_path").dropna()
-    found = rows(estimates.approx_frequent_pages(spark, data_dir), "hit_page_path", "approx_hits")
+def test_frequent_pages(spark, any_tables):
+    paths = read_table(spark, any_tables, "web_hits").select("hit_page_path").dropna()
+    found = rows(estimates.approx_frequent_pages(spark, any_tables), "hit_page_path", "approx_hits")
     assert_frequent(dict(found), Counter(path for (path,) in paths.collect()))
 
 
@@ -67,11 +58,11 @@ def test_frequent_values_among_far_more_than_a_sketch_holds(spark):
     assert_frequent(dict(found.collect()), exact)
 
 
-def test_hit_count_percentiles(spark, data_dir):
+def test_hit_count_percentiles(spark, any_tables):
     counts = defaultdict(list)
-    for visit in visits.visit_hit_counts(spark, data_dir).orderBy("total_events").collect():
+    for visit in visits.visit_hit_counts(spark, any_tables).orderBy("total_events").collect():
         counts[visit.target_events > 0].append(visit.total_events)
-    found = estimates.approx_hit_count_quantiles(spark, data_dir).collect()
+    found = estimates.approx_hit_count_quantiles(spark, any_tables).collect()
     assert len(found) == 5 * len(counts)
     for converted, pct, size, value in found:
         first = bisect_left(counts[converted], value) + 1
@@ -82,9 +73,10 @@ def test_hit_count_percentiles(spark, data_dir):
         assert first - slack <= size * pct / 100 <= last + slack
 
 
-def test_roc_area(spark, data_dir):
-    exact = evaluation.roc_auc(spark, data_dir).where("score_name = 'last_hit_time'").first()
-    assert estimates.approx_roc_auc(spark, data_dir).first() == pytest.approx(exact[1:], abs=0.003)
+def test_roc_area(spark, any_tables):
+    exact = evaluation.roc_auc(spark, any_tables).where("score_name = 'last_hit_time'").first()
+    estimate = estimates.approx_roc_auc(spark, any_tables).first()
+    assert estimate == pytest.approx(exact[1:], abs=0.003)
 
 
 @pytest.mark.parametrize(
