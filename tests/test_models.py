@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 from statistics import fmean
 
@@ -19,6 +20,7 @@ from clickyield.models.features import COMPACT_FEATURES, FULL_FEATURES, START_FE
 from clickyield.plans import features, scoring, streams, training
 from clickyield.plans.catalog import named_queries
 from clickyield.schemas import SESSION
+from clickyield.session import side_by_side
 from clickyield.sources.requests import read_requests
 from clickyield.sources.tables import read_table, table_location
 from clickyield.store.commits import current_edition
@@ -109,6 +111,29 @@ def compact_run(spark, data_dir, model_location):
     return train_compact(spark, data_dir, model_location, sample_size=1_200)
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    """The rows of each query that trains a model, in the order of their first two columns."""
+    queries = [
+        training.train_gradient_boosting,
+        training.full_training_job,
+        training.train_logistic,
+        training.train_random_forest,
+        training.model_bundle_roundtrip,
+        training.cross_validated_selection,
+        training.latest_month_validation,
+        training.retrain_after_ingest,
+        scoring.request_scoring_job,
+        scoring.score_new_sessions,
+        streams.stream_request_scoring,
+    ]
+
+    def run(query):
+        return query(spark, data_dir).orderBy(1, 2).collect()
+
+    return dict(zip(queries, side_by_side(spark, [partial(run, query) for query in queries])))
+
+
 def report(spark, location, name):
     folder = current_edition(spark, f"{location}/reports")
     return spark.read.csv(f"{folder}/{name}", header=True, inferSchema=True).collect()
@@ -196,8 +221,8 @@ def test_a_tie_goes_to_the_model_listed_first(spark, data_dir, tmp_path):
     "query",
     [training.train_logistic, training.train_random_forest, training.train_gradient_boosting],
 )
-def test_every_visit_is_scored(spark, data_dir, matrix, query):
-    scored = query(spark, data_dir).collect()
+def test_every_visit_is_scored(results, matrix, query):
+    scored = results[query]
     assert sorted(row[:2] for row in scored) == sorted(row[:2] for row in matrix.values())
     assert all(0 <= row.probability <= 1 for row in scored)
     assert all(row.prediction == (row.probability > 0.5) for row in scored)
@@ -208,6 +233,15 @@ def test_every_visit_is_scored(spark, data_dir, matrix, query):
         assert abs(fmean(row.probability - row.target for row in scored if not row.is_test)) < 1e-3
 
 
+def test_the_leaderboard_agrees_with_each_model_tried_alone(results):
+    for entry in results[training.full_training_job]:
+        scored = results[getattr(training, f"train_{entry.model_name}")]
+        held_out = [(row.probability, row.target) for row in scored if row.is_test]
+        assert (entry.train_rows, entry.test_rows) == (len(scored) - len(held_out), len(held_out))
+        assert entry.test_conversions == sum(target for _, target in held_out)
+        assert entry.test_auc == pytest.approx(pairwise_auc(held_out))
+
+
 @pytest.mark.parametrize("classifier", [Logistic(), RandomForest()], ids=["logistic", "forest"])
 def test_awkward_visits_get_a_score(spark, awkward_tables, tmp_path, classifier):
     scored = rows(try_classifier(spark, awkward_tables, str(tmp_path), classifier), "probability")
@@ -235,8 +269,8 @@ def test_coefficients_are_the_penalized_optimum(spark, data_dir, matrix):
     assert np.abs(inputs.T @ errors + [*weights[:-1], 0]).max() < 1e-8
 
 
-def test_a_loaded_bundle_scores_every_visit_the_same(spark, data_dir, matrix):
-    compared = training.model_bundle_roundtrip(spark, data_dir).collect()
+def test_a_loaded_bundle_scores_every_visit_the_same(results, matrix):
+    compared = results[training.model_bundle_roundtrip]
     assert len(compared) == len(matrix)
     assert all(row.same_score and 0 <= row.probability_after <= 1 for row in compared)
 
@@ -294,23 +328,23 @@ def test_a_stream_gets_the_answers_of_a_batch(
 
 
 @pytest.mark.parametrize("query", [scoring.request_scoring_job, streams.stream_request_scoring])
-def test_every_request_is_answered_once(spark, data_dir, query):
-    answers = query(spark, data_dir).orderBy("request_id").collect()
+def test_every_request_is_answered_once(results, query):
+    answers = results[query]
     assert [row.error for row in answers] == [None] * 4 + ["visit_hour", "bad_body"]
     assert [row.will_convert for row in answers[:3]] == [True, True, False]
 
 
-def test_only_new_sessions_are_scored(spark, data_dir):
-    scores = scoring.score_new_sessions(spark, data_dir).orderBy("session_id").collect()
+def test_only_new_sessions_are_scored(results):
+    scores = results[scoring.score_new_sessions]
     assert [row[:2] for row in scores] == [("new", "a.json"), ("other", "a.json")]
     assert scores[0].probability == scores[1].probability
 
 
-def test_cross_validation_uses_every_visit_once(spark, data_dir, matrix):
-    results = training.cross_validated_selection(spark, data_dir).collect()
-    top = max(row.mean_auc for row in results)
+def test_cross_validation_uses_every_visit_once(results, matrix):
+    trials = results[training.cross_validated_selection]
+    top = max(row.mean_auc for row in trials)
     for name in ("logistic", "random_forest"):
-        folds = [row for row in results if row.model_name == name]
+        folds = [row for row in trials if row.model_name == name]
         assert [row.fold_no for row in folds] == [1, 2, 3]
         assert sum(row.test_rows for row in folds) == len(matrix)
         assert sum(row.test_conversions for row in folds) == sum(v.target for v in matrix.values())
@@ -319,8 +353,8 @@ def test_cross_validation_uses_every_visit_once(spark, data_dir, matrix):
         assert mean > baseline(matrix, "is_organic", matrix)
 
 
-def test_the_latest_month_does_not_influence_its_own_scores(spark, data_dir, matrix, tmp_path):
-    scored = training.latest_month_validation(spark, data_dir).orderBy("session_id").collect()
+def test_the_latest_month_does_not_influence_its_own_scores(spark, results, matrix, tmp_path):
+    scored = results[training.latest_month_validation]
     latest = {row.session_id for row in scored}
     assert latest == {key for key, row in matrix.items() if row.visit_month == 4}
     area = pairwise_auc([(row.probability, row.target) for row in scored])
@@ -333,8 +367,8 @@ def test_the_latest_month_does_not_influence_its_own_scores(spark, data_dir, mat
     assert rows(blind, "session_id", "probability") == expected
 
 
-def test_retraining_counts_new_sessions_and_late_conversions(spark, data_dir, matrix):
-    [result] = training.retrain_after_ingest(spark, data_dir).collect()
+def test_retraining_counts_new_sessions_and_late_conversions(results, matrix):
+    [result] = results[training.retrain_after_ingest]
     assert result.visits == len(matrix) + 2
     assert result.conversions == sum(row.target for row in matrix.values()) + 1
     assert result.test_auc > 0.75
