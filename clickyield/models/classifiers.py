@@ -49,7 +49,7 @@ class RandomForest:
     """Both classes weigh the same in total, so that the rare conversions are not drowned out."""
 
     name: ClassVar[str] = "random_forest"
-    row_cost: ClassVar[float] = 1 / 600
+    row_cost: ClassVar[float] = 1 / 800
     depth: int = 10
     trees: int = 100
     seed: int = SEED

@@ -109,11 +109,12 @@ def _laid_out(featured: DataFrame, rows: int, classifier: Classifier, *key: str)
     """What a solver reads, partitioned and sorted by a unique key so that seeded fits repeat.
 
     Every pass costs each task its share of the rows plus one set of statistics to merge. The sum
-    is least when the number of tasks grows with the square root of the rows. The checkpoint keeps
-    hundreds of passes from carrying, or after a lost executor repeating, the work before them.
+    is least when the number of tasks grows with the square root of the rows; a power of two fills
+    the usual core counts evenly. The checkpoint keeps hundreds of passes from carrying, or after a
+    lost executor repeating, the work before them.
     """
     enable_checkpoints(featured.sparkSession)
-    tasks = math.ceil(math.sqrt(rows * classifier.row_cost))
+    tasks = 2 ** max(0, math.floor(math.log2(2 * rows * classifier.row_cost) / 2))
     ordered = featured.repartition(tasks, *key).sortWithinPartitions(*key)
     return ordered.select(VECTOR, TARGET, WEIGHT).checkpoint()
 

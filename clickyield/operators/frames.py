@@ -29,10 +29,10 @@ def fan_out(rows: Iterable[Mapping[str, Column]]) -> Column:
 
 
 def evaluated_once(value: Column) -> Column:
-    """Select this instead of a costly `value` that later filters will test.
+    """Select this instead of a costly `value` that comes before a filter or an explode.
 
-    The optimizer copies a plain column's expression into each filter it pushes down. It leaves
-    the output of a generator alone.
+    Spark copies a plain column's expression into each filter it pushes down, and may compute it
+    again for every row of a later explode. It leaves the output of a generator alone.
     """
     return F.explode(F.array(value))
 

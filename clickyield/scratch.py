@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickyield.filesystem import OwnFolder
 
 # Rows can be whole files. Short row groups bound what a task has to hold at once.
-ROW_GROUP_BYTES = 32 * 1024 * 1024
+_SHORT_ROW_GROUPS = {"parquet.block.size": 32 * 1024 * 1024, "parquet.page.size.row.check.min": 4}
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -67,5 +67,5 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     """
     spark = spark or frame.sparkSession
     location = scratch_location(spark, "table")
-    frame.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(location)
+    frame.write.options(**_SHORT_ROW_GROUPS).parquet(location)
     return spark.read.schema(frame.schema).parquet(location)

@@ -61,7 +61,8 @@ def read_csv_folder(spark: SparkSession, folder: str, block_bytes: int = BLOCK_B
                 blocks.append(raw.read_at(length, start))
         return pa.array(blocks, pa.binary()).cast(pa.string())
 
-    index = materialize(for_each_file(dealt_out(listing), folder, index_file, _INDEX))
+    files = dealt_out(listing, files_per_task=16)
+    index = materialize(for_each_file(files, folder, index_file, _INDEX))
     total_bytes = index.agg(F.sum("length")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / BYTES_PER_TASK))
     body = F.concat("header", fetch("file_name", "start", "length"))

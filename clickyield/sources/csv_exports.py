@@ -83,7 +83,7 @@ def read_records(files: DataFrame, kind: str, columns: Sequence[str] | None = No
 
     records = (
         _split_records(files.where(F.col("kind") == kind))
-        .withColumn("places", places)
+        .withColumn("places", evaluated_once(places))
         .select("file_name", "records_before", "places", F.posexplode("lines"))
         .where("pos > 0")
         .select(

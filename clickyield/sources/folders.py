@@ -4,6 +4,7 @@ Spark's file sources silently pass over empty files and names that start with `_
 cannot move a file. A load has to account for every file, so it goes through these functions.
 """
 
+import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, count
@@ -16,9 +17,10 @@ from pyspark.sql.types import StructType
 
 from clickyield import filesystem
 from clickyield.schemas import INBOX_FILE
-from clickyield.session import shuffle_partitions
+from clickyield.scratch import materialize
 
 LISTING = StructType([INBOX_FILE["file_name"], INBOX_FILE["arrived_at"]])
+FILES_PER_TASK = 2_000
 
 _BATCH_ROWS = 10_000
 _BATCH_CHARACTERS = 16_000_000
@@ -55,9 +57,10 @@ def for_each_file(
     return files.mapInArrow(task, schema)
 
 
-def dealt_out(files: DataFrame) -> DataFrame:
-    """Share a listing among many tasks. Its rows are tiny, but each stands for a whole file."""
-    return files.repartition(shuffle_partitions(files.sparkSession), "file_name")
+def dealt_out(listing: DataFrame, files_per_task: int = FILES_PER_TASK) -> DataFrame:
+    """Share a listing among tasks by count. Its rows are tiny, but each stands for a whole file."""
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    return listing.repartition(max(cores, math.ceil(listing.count() / files_per_task)), "file_name")
 
 
 def _path_of(root: str, file: dict) -> str:
@@ -82,7 +85,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
             if entry.is_file:
                 yield {"file_name": entry.base_name, "arrived_at": entry.mtime}
 
-    return for_each_file(spark.range(1, numPartitions=1), folder, entries, LISTING)
+    return materialize(for_each_file(spark.range(1, numPartitions=1), folder, entries, LISTING))
 
 
 def read_files(listing: DataFrame, folder: str, suffix: str) -> DataFrame:

@@ -156,9 +156,10 @@ class TableSet:
     def superseded_folders(self) -> list[str]:
         """The data folders that the current version does not use, for a retention policy."""
         current = self.snapshot()
+        being_written = f"{_PART}={current.version + 1:010d}"
         return [
             f"{self.location}/{name}/{folder}"
             for name, parts in current.parts.items()
             for folder in filesystem.list_names(self.spark, f"{self.location}/{name}")
-            if folder not in (*parts, *current.upserts.get(name, ()))
+            if folder < being_written and folder not in (*parts, *current.upserts.get(name, ()))
         ]

@@ -8,7 +8,7 @@ from clickyield.operators.cleaning import keep_first
 from clickyield.sources.envelopes import SUFFIX, file_id
 from clickyield.store.inbox_load import load_envelopes
 from clickyield.store.traffic_store import Store
-from clickyield.streaming.runner import BYTES_PER_BATCH, start_batches
+from clickyield.streaming.runner import batch_bytes, start_batches
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -20,7 +20,7 @@ def envelope_stream(spark: SparkSession, inbox: str, archive: str | None = None)
     passes over empty files, names that start with `_` or `.`, and names it has seen before; use
     `jobs.loading.drain_inbox` where senders do not keep to that.
     """
-    options = {"pathGlobFilter": f"*{SUFFIX}", "maxBytesPerTrigger": BYTES_PER_BATCH}
+    options = {"pathGlobFilter": f"*{SUFFIX}", "maxBytesPerTrigger": batch_bytes(spark)}
     if archive:
         options |= {"cleanSource": "archive", "sourceArchiveDir": archive}
     files = spark.readStream.load(inbox, "binaryFile", _BINARY_FILE, **options)

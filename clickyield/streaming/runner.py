@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickyield.scratch import materialize, scratch_scope
+from clickyield.session import shuffle_partitions
 from clickyield.store.table_set import Draft, TableSet
 
-BYTES_PER_BATCH = 64 * 1024**3
+BATCH_BYTES_PER_PARTITION = 256 * 1024 * 1024
 
 # State never expires, so it belongs on disk rather than on the heap. A cluster's own choice wins.
 STATE_SETTINGS = {
@@ -21,13 +22,19 @@ STATE_SETTINGS = {
 }
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog one micro-batch takes: enough to keep the whole cluster busy."""
+    return BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
+
+
 def parquet_stream(
-    spark: SparkSession, location: str, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession, location: str, schema: StructType, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """A Parquet file or a growing folder of them as a stream, read in place, oldest file first."""
     parent, _, name = location.rstrip("/").rpartition("/")
+    limit = bytes_per_batch or batch_bytes(spark)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", limit)
     # The file source accepts a single file only when it is named by a pattern.
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(f"{parent or '.'}/{{{name}}}")
 
 
