@@ -54,7 +54,8 @@ def running_totals_in_slices(
         )
     )
     before = {f"{name}_before": F.col(f"{name}_before") + earlier(name, cell) for name in amounts}
-    return rows.join(starts, "_cell").withColumns(before).drop("_cell", SLICE)
+    # Unhinted, Spark may broadcast well-compressed rows to the one task that holds the starts.
+    return rows.join(starts.hint("shuffle_hash"), "_cell").withColumns(before).drop("_cell", SLICE)
 
 
 def with_position(frame: DataFrame, name: str, order: Order, by: Sequence[str] = ()) -> DataFrame:

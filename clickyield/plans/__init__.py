@@ -1,8 +1,9 @@
 """Named queries. Each is a function of (spark, data_dir) that returns a DataFrame.
 
-Queries on sessions and hits accept any location that `traffic.open_traffic` can open. The others
-need a folder of Parquet tables. A query that runs a whole job writes to the shared scratch folder;
-call the function in `clickyield.jobs` to choose the location.
+Queries on sessions and hits accept any location that `traffic.open_traffic` can open. Those in
+`scans` also accept a folder of loose files. The others need a folder of Parquet tables. A query
+that runs a whole job writes to the shared scratch folder; call the function in `clickyield.jobs` to
+choose the location.
 
 A module's `_sql` twin states the same results in DuckDB SQL, for the tests to compare with.
 """

@@ -2,11 +2,13 @@
 
 import csv
 import json
+import re
 from pathlib import Path
 
 import pytest
 
 from clickyield.cli import main
+from clickyield.plans.catalog import named_queries
 from clickyield.store.commits import current_edition
 from tests.support import NEW_YEAR, TARGET, envelope, write_tables
 
@@ -96,6 +98,11 @@ def test_watching_an_inbox_loads_each_file_once_and_archives_it_later(run, confi
     assert list(archive.rglob("a.json"))
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == set(named_queries())
+
+
 @pytest.mark.parametrize("command", [["health"], ["compact"], ["query", "label_visits"]])
 def test_a_wrong_location_fails_with_one_line(spark, capsys, tmp_path, command):
     assert main([*command, str(tmp_path)]) == 1

@@ -66,6 +66,13 @@ def test_running_totals_cross_slices_and_restart_per_group(spark, as_on_a_cluste
     ]
 
 
+def test_running_totals_stay_spread_over_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    totals = running_totals(spark.range(10_000), ["id"], ["id"])
+    placed = totals.select(F.spark_partition_id(), "id_before").collect()
+    assert max(Counter(task for task, _ in placed).values()) < 5_000
+
+
 def test_a_tie_at_the_cut_goes_to_the_smaller_value(spark):
     counts = frame(spark, "visits bigint, city string", [(1, "b"), (1, "Z"), (1, "a"), (2, "z")])
     assert top_by_visits(counts, "city", 2).collect() == [("z", 1, 2), ("Z", 2, 1)]
