@@ -1,5 +1,8 @@
 """Setting up the store and loading tables, CSV exports and JSON drops into it."""
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickyield.jobs.reporting import publish_reports
@@ -18,7 +21,8 @@ from clickyield.store.inbox_load import (
     has_status,
     load_envelopes,
 )
-from clickyield.store.traffic_store import HITS, SESSIONS, Store
+from clickyield.store.table_set import Table
+from clickyield.store.traffic_store import HITS, SESSIONS, Load, Store
 from clickyield.traffic import TableTraffic
 
 
@@ -26,28 +30,26 @@ def set_up_store(
     spark: SparkSession,
     location: str,
     source: str | None = None,
-    *,
-    sessions: bool = True,
-    hits: bool = True,
+    tables: Collection[str] = ("sessions", "hits"),
 ) -> Store:
-    """Create the store if it is absent, and fill it from the Parquet tables at `source`, if given.
+    """Create the store if it is absent, and fill its `tables` from a Parquet `source`, if given.
 
     It gets the first row of each session id, and every hit with an id from 1. A table that has
     been written before is left as it is, so the set-up can be repeated.
     """
+
+    def fill(load: Load, table: Table) -> None:
+        if table is SESSIONS:
+            load.append_sessions(TableTraffic(spark, source).visits)
+        else:
+            load.append_hits(read_table_with_positions(spark, source, "web_hits"), ["file_path"])
+
     store = Store(spark, location).create()
     before = store.tables.snapshot()
-    sessions = sessions and not before.was_written(SESSIONS)
-    hits = hits and not before.was_written(HITS)
-    if source and (sessions or hits):
+    unfilled = [t for t in (SESSIONS, HITS) if t.name in tables and not before.was_written(t)]
+    if source and unfilled:
         with scratch_scope(), store.load() as load:
-            steps = []
-            if sessions:
-                steps.append(lambda: load.append_sessions(TableTraffic(spark, source).visits))
-            if hits:
-                placed = read_table_with_positions(spark, source, "web_hits")
-                steps.append(lambda: load.append_hits(placed, ["file_path"]))
-            side_by_side(spark, steps)
+            side_by_side(spark, [partial(fill, load, table) for table in unfilled])
     return store
 
 

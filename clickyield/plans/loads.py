@@ -1,5 +1,7 @@
 """Building a store and loading into it. Each query starts from a new store."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from clickyield.operators.conversion import conversion_by
 from clickyield.operators.frames import empty_frame, union_all
 from clickyield.schemas import HIT_FIELDS, SESSION_FIELDS
 from clickyield.scratch import materialize, scratch_location, scratch_scope
+from clickyield.session import side_by_side
 from clickyield.sources.csv_exports import open_exports
 from clickyield.sources.envelopes import FILE_ORDER, RECORD_ORDER, check_files, unpack
 from clickyield.sources.folders import write_files
@@ -22,8 +25,17 @@ KEY_CONFLICTS = (
 )
 
 
-def _waiting(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return materialize(unpack(check_files(read_table(spark, data_dir, "inbox_files")), table))
+def _stored_and_waiting(spark: SparkSession, data_dir: str, table: str) -> tuple[Store, DataFrame]:
+    """A new store with one table filled, and that table's records in the sound waiting files."""
+    files = read_table(spark, data_dir, "inbox_files")
+    store, waiting = side_by_side(
+        spark,
+        [
+            lambda: set_up_store(spark, scratch_location(spark, "store"), data_dir, [table]),
+            lambda: materialize(unpack(check_files(files), table)),
+        ],
+    )
+    return store, waiting
 
 
 def store_setup_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,28 +75,28 @@ def csv_bulk_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessions_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions table after merging the waiting sessions into it; no stored row changes."""
-    store = set_up_store(spark, scratch_location(spark, "store"), data_dir, hits=False)
+    store, waiting = _stored_and_waiting(spark, data_dir, "sessions")
     with scratch_scope(), store.load() as load:
-        load.insert_sessions(_waiting(spark, data_dir, "sessions"), RECORD_ORDER)
+        load.insert_sessions(waiting, RECORD_ORDER)
     return store.sessions(with_lineage=True).select(*SESSION_FIELDS, "source_file", "created_at")
 
 
 def hits_append_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting hits as they are stored, with ids that go on from the last in arrival order."""
-    store = set_up_store(spark, scratch_location(spark, "store"), data_dir, sessions=False)
+    store, waiting = _stored_and_waiting(spark, data_dir, "hits")
     last_id = store.last_hit_id()
     with scratch_scope(), store.load() as load:
-        load.append_hits(_waiting(spark, data_dir, "hits"), FILE_ORDER)
+        load.append_hits(waiting, FILE_ORDER)
     appended = store.hits(with_lineage=True).where(F.col("id") > last_id)
     return appended.select("id", "source_file", *HIT_FIELDS, "stamp_supplied", "created_at")
 
 
 def session_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session ids for which a strict append refuses the waiting files as one batch."""
-    store = set_up_store(spark, scratch_location(spark, "store"), data_dir, hits=False)
+    store, waiting = _stored_and_waiting(spark, data_dir, "sessions")
     try:
         with store.load() as load:
-            load.append_sessions_strictly(_waiting(spark, data_dir, "sessions"), FILE_ORDER)
+            load.append_sessions_strictly(waiting, FILE_ORDER)
     except KeyConflictError as refusal:
         return refusal.conflicts
     return empty_frame(spark, KEY_CONFLICTS)
@@ -95,8 +107,8 @@ def _drain(spark: SparkSession, data_dir: str, strict: bool) -> DataFrame:
     folder = scratch_location(spark, "ingest")
     inbox, archive, store = (f"{folder}/{name}" for name in ("inbox", "archive", "store"))
     files = read_table(spark, data_dir, "inbox_files")
-    write_files(files, inbox)
-    set_up_store(spark, store, data_dir, hits=False)
+    fill_store = partial(set_up_store, spark, store, data_dir, ["sessions"])
+    side_by_side(spark, [fill_store, partial(write_files, files, inbox)])
     return drain_inbox(spark, inbox, archive, store, strict=strict, arrivals=files)
 
 

@@ -134,6 +134,14 @@ def test_request_health(data_dir, tables, in_batches, run_with_stops):
     assert_matches_sql(hours, data_dir, streams_sql.STREAM_REQUEST_HEALTH)
 
 
+def test_tables_that_have_outlived_their_checkpoint_are_refused(tables, in_batches):
+    with tables.change() as draft:
+        draft.marks["batch_no"] = 5
+    query = requests.track_request_health(in_batches("score_requests"), tables.location)
+    with pytest.raises(StreamingQueryException, match="older than the tables"):
+        query.awaitTermination()
+
+
 def test_streamed_files_give_the_same_store_as_one_load(
     spark, data_dir, tmp_path, in_batches, run_with_stops
 ):
