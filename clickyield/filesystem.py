@@ -21,6 +21,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return fs.exists(path)
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    fs, path = _resolve(spark, location)
+    return fs.getContentSummary(path).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a control folder; none if the folder is missing."""
     fs, path = _resolve(spark, folder)

@@ -4,22 +4,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from clickyield.scratch import materialize
 from clickyield.session import shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-SALTED_KEYS = 1_000
 
 _BYTES_PER_VALUE = 32
 
 
 def row_bytes(frame: DataFrame) -> Column:
-    """A generous measure of the memory that a row of scalar columns takes in a hash table."""
-    texts = [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
-    fixed = F.lit(_BYTES_PER_VALUE * len(frame.columns)).cast("bigint")
-    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    """A generous measure of a row's memory in a hash table. Arrays must hold fixed-size values."""
+    total = F.lit(_BYTES_PER_VALUE * len(frame.columns)).cast("bigint")
+    for field in frame.schema:
+        if isinstance(field.dataType, StringType):
+            total += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, ArrayType):
+            total += F.coalesce(F.array_size(field.name), F.lit(0)) * _BYTES_PER_VALUE
+    return total
 
 
 def measured_bytes(frame: DataFrame) -> int:
@@ -44,26 +47,37 @@ def sized_join(
     """
     if size <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(lookup), key, how)
-    return _salted_join(rows, lookup, key, how, _frequent_keys(rows if keys is None else keys, key))
+    return salted_join(rows, lookup, key, how, keys)
 
 
-def _frequent_keys(rows: DataFrame, key: str) -> list:
-    repeated = rows.groupBy(key).count().where("count > 1")
-    return [row[key] for row in repeated.orderBy(F.desc("count"), key).limit(SALTED_KEYS).collect()]
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Each `_hot` key that would fill over half a task, and the `_salts` it needs.
+
+    There are fewer such keys than twice the shuffle's width, however large the table is.
+    """
+    quota = rows.count() // (2 * shuffle_partitions(rows.sparkSession)) + 1
+    frequent = rows.groupBy(F.col(key).alias("_hot")).count().where(F.col("count") > quota)
+    return frequent.select("_hot", F.ceil(F.col("count") / quota).cast("int").alias("_salts"))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: list) -> DataFrame:
-    """Spread the rows of the `hot` keys over all tasks and copy their lookup rows there.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", keys: DataFrame | None = None
+) -> DataFrame:
+    """A shuffle join that spreads the rows of hot keys over tasks and copies their lookups there.
 
-    The salt is the row's input partition. That separates even identical rows, and it comes out
-    the same when a lost task is run again. All other keys are joined as usual.
+    The salt comes from the row's input partition. That separates even identical rows, and it comes
+    out the same when a lost task is run again. Keys are counted in `keys`, or else in `rows`.
     """
-    width = shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(key).isNull() | F.col(key).isin(hot)
-    salt = F.when(is_hot, F.spark_partition_id() % width).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))
-    copies = lookup.withColumn("_salt", F.explode(every_salt))
-    return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
+    hot = F.broadcast(_hot_keys(rows if keys is None else keys, key))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        marked = frame.join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
+
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread_rows = salted(rows, F.spark_partition_id() % salts)
+    return spread_rows.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def match_keys(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:

@@ -11,6 +11,7 @@ from clickyield.filesystem import OwnFolder
 
 # Rows can be whole files. Short row groups bound what a task has to hold at once.
 _SHORT_ROW_GROUPS = {"parquet.block.size": 32 * 1024 * 1024, "parquet.page.size.row.check.min": 4}
+_FAST_ZSTD = {"parquet.compression.codec.zstd.level": 1}
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -59,13 +60,16 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    frame: DataFrame, spark: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute `frame` once into a scratch table and return it as read by `spark`.
 
     This cuts the lineage and freezes the rows. Later passes read only the columns they need, and
-    the optimizer sees the table's real size.
+    the optimizer sees the table's real size. `compression` replaces the session's Parquet codec.
     """
     spark = spark or frame.sparkSession
     location = scratch_location(spark, "table")
-    frame.write.options(**_SHORT_ROW_GROUPS).parquet(location)
+    writer = frame.write.options(**_SHORT_ROW_GROUPS, **_FAST_ZSTD)
+    writer.parquet(location, compression=compression)
     return spark.read.schema(frame.schema).parquet(location)
