@@ -1,0 +1,81 @@
+"""Connected components of a graph that no single task has to hold.
+
+Nodes are hashed into parts. In each pass a part takes the edges that touch its nodes, finds their
+components, and replaces them by a two-level star: a node points to the first node of its own part,
+and only those point to the component's first node. So even a component with a third of all nodes
+stays spread evenly. Reach doubles with each pass, and passes end when no part changes anything.
+
+This is Hash-to-Min (Rastogi et al., 2013) with the partition-aware stars of Park et al. (2016).
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickyield.llm.words import scramble
+from clickyield.scratch import materialize
+
+EDGES_PER_PART = 200_000
+
+_STARS = "node bigint, other bigint, label bigint, root bigint, is_home boolean, settled boolean"
+
+
+def connected_components(edges: DataFrame, edges_per_part: int = EDGES_PER_PART) -> DataFrame:
+    """Group the ends of `edges` (`node`, `other`, `label`; bigint and not null).
+
+    Returns each linked `node` once, with a `root` that names its component and the smallest `label`
+    on the component's edges. Every pass is written to the shared folder.
+    """
+    stars = materialize(edges)
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores, stars.count() // edges_per_part + 1)
+    homes = {f"{end}_part": F.pmod(F.xxhash64(end), F.lit(parts)) for end in ("node", "other")}
+    both_parts = F.explode(F.array_distinct(F.array(*homes)).cast("array<int>"))
+    while True:
+        links = stars.where("node != other").select("node", "other", "label")
+        dealt = links.withColumns(homes).withColumn("part", both_parts)
+        grouped = dealt.repartitionById(parts, "part").groupBy("part")
+        stars = materialize(grouped.applyInArrow(_contract, _STARS))
+        if stars.where("NOT settled").isEmpty():
+            return stars.where("is_home").select("node", "root", "label")
+
+
+def local_roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For each of `size` nodes, the lowest node that the edges `left`-`right` connect it to."""
+    root = np.arange(size)
+    while not np.array_equal(ours := root[left], theirs := root[right]):
+        np.minimum.at(root, np.maximum(ours, theirs), np.minimum(ours, theirs))
+        while not np.array_equal(root, higher := root[root]):
+            root = higher
+    return root
+
+
+def _contract(edges: pa.Table) -> pa.Table:
+    column = {name: edges[name].to_numpy() for name in edges.column_names}
+    ends = np.concatenate([column["node"], column["other"]])
+    # In their natural order, the nodes of a long chain would multiply its edges in every pass.
+    _, seen_at, numbers = np.unique(scramble(ends), return_index=True, return_inverse=True)
+    nodes = ends[seen_at]
+    home = np.concatenate([column["node_part"], column["other_part"]])[seen_at]
+    left, right = numbers.reshape(2, -1)
+    root = local_roots(left, right, len(nodes))
+
+    lowest = np.full(len(nodes), np.iinfo(np.int64).max)
+    np.minimum.at(lowest, root[left], column["label"])
+    label = lowest[root]
+
+    _, leaders, cell = np.unique(root << 32 | home, return_index=True, return_inverse=True)
+    parent = leaders[cell]
+    parent[leaders] = root[leaders]
+    settled = np.array_equal(parent[left], right) and np.array_equal(label[left], column["label"])
+    return pa.table(
+        {
+            "node": nodes,
+            "other": nodes[parent],
+            "label": label,
+            "root": nodes[root],
+            "is_home": home == column["part"][0],
+            "settled": np.full(len(nodes), settled),
+        }
+    )

@@ -1,0 +1,36 @@
+"""Array expressions that Spark lacks, composed from its higher-order functions."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_SCAN_CHUNK = 256
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once, even where the body uses it inside a lambda."""
+    return F.transform(F.array(value), body)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For an array of integers: 0, then the result of `combine` after each further value.
+
+    Appending to an array copies it, so a long input is scanned chunk by chunk.
+    """
+
+    def scan(chunk: Column, first: Column) -> Column:
+        def step(seen: Column, value: Column) -> Column:
+            return F.concat(seen, F.array(combine(F.element_at(seen, -1), value)))
+
+        return F.slice(F.aggregate(chunk, F.array(first), step), 2, _SCAN_CHUNK)
+
+    def in_chunks(items: Column) -> Column:
+        def step(done: Column, start: Column) -> Column:
+            latest = F.element_at(F.element_at(done, -1), -1)
+            return F.concat(done, F.array(scan(F.slice(items, start, _SCAN_CHUNK), latest)))
+
+        starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(_SCAN_CHUNK))
+        return F.flatten(F.aggregate(starts, F.array(F.array(F.lit(0))), step))
+
+    return let(values, in_chunks)
