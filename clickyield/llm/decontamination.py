@@ -23,7 +23,7 @@ from clickyield.llm.corpus import document_key, keyed_rows
 from clickyield.llm.expressions import let
 from clickyield.llm.hamming_index import within_radius
 from clickyield.operators.frames import evaluated_once
-from clickyield.operators.joins import lookup_join
+from clickyield.operators.joins import lookup_join, measured_bytes, sized_join
 from clickyield.scratch import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -91,6 +91,17 @@ def drop_contaminated(
     return lookup_join(keyed_rows(documents), leaking, "key", "left_anti").select("row.*")
 
 
+class _Lookup:
+    """A table made from the benchmark. It is measured once, and broadcast only if it is small."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = materialize(rows)
+        self.size = measured_bytes(self.rows)
+
+    def attach(self, rows: DataFrame, key: str, column: Column | str, how: str = "inner"):
+        return sized_join(rows, self.rows.select(key, column), self.size, key, how)
+
+
 def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     if not 0 < matching.min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
@@ -99,15 +110,15 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
     if matching.screen:
         places = _screened_windows(texts, items, vocabulary, matching)
     else:
-        places = _all_windows(texts, items)
+        places = _all_windows(texts, items.rows)
     shingles = _window_shingles(places, _WINDOW, matching)
     windows = materialize(_fingerprinted(shingles, _WINDOW, vocabulary))
 
     probes = windows.select(*_WINDOW, "fingerprint")
-    indexed = items.select("item", "length", F.col("fingerprint").alias("indexed_fingerprint"))
+    indexed = items.rows.select("item", "length", F.col("fingerprint").alias("indexed_fingerprint"))
     candidates = within_radius(probes, indexed, matching.radius, ["length"])
     paired = candidates.join(windows.drop("fingerprint"), list(_WINDOW))
-    compared = lookup_join(paired, items.select("item", F.col("shingles").alias("wanted")), "item")
+    compared = items.attach(paired, "item", F.col("shingles").alias("wanted"))
     similarity = evaluated_once(_weighted_jaccard(F.col("shingles"), F.col("wanted")))
     best = F.min(F.struct(-F.col("similarity"), "start", "length", "distance", "similarity"))
     return (
@@ -119,7 +130,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
     )
 
 
-def _index_benchmark(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
+def _index_benchmark(benchmark: DataFrame, matching: Matching) -> tuple[_Lookup, _Lookup]:
     """Fingerprinted items, and each shingle's `weight` and the `lengths` of the items with it."""
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
     worded = benchmark.select(item, _words()).withColumn("length", F.array_size("words"))
@@ -129,12 +140,12 @@ def _index_benchmark(benchmark: DataFrame, matching: Matching) -> tuple[DataFram
     # Inverse item frequency, scaled so that a shingle of a single item has the full weight.
     total = F.lit(max(worded.count(), 1))
     rarity = F.log1p(total / F.count("*")) / F.log1p(total)
-    vocabulary = materialize(
+    vocabulary = _Lookup(
         shingles.groupBy("shingle").agg(
             F.ceil(_FULL_WEIGHT * rarity).alias("weight"), F.collect_set("length").alias("lengths")
         )
     )
-    return materialize(_fingerprinted(shingles, ["item", "length"], vocabulary)), vocabulary
+    return _Lookup(_fingerprinted(shingles, ["item", "length"], vocabulary)), vocabulary
 
 
 def _all_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
@@ -144,30 +155,30 @@ def _all_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _screened_windows(
-    texts: DataFrame, items: DataFrame, vocabulary: DataFrame, matching: Matching
+    texts: DataFrame, items: _Lookup, vocabulary: _Lookup, matching: Matching
 ) -> DataFrame:
     """Those of `_all_windows` that have enough shingles from items of their length."""
     # A similar window shares that part of the item's weight, hence at least so many shingles.
     weights = F.col("shingles.weight")
     fewest = F.ceil(matching.min_similarity * _total(weights) / F.array_max(weights) - 1e-9)
     quota = F.greatest(F.min(fewest), F.lit(1)).cast("int")
-    quotas = items.groupBy("length").agg(quota.alias("quota"))
+    quotas = items.rows.groupBy("length").agg(quota.alias("quota"))
 
     position, width = F.col("position"), F.col("width")
     shingles = (
         texts.select("key", _words())
-        .withColumn("width", _each_value(items, _width(matching)))
+        .withColumn("width", _each_value(items.rows, _width(matching)))
         .where(F.array_size("words") >= width)
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.array_size("words") - width)))
         .select("key", position, _shingle(position, width, matching).alias("shingle"))
     )
     known = (
-        lookup_join(shingles, vocabulary.select("shingle", "lengths"), "shingle")
+        vocabulary.attach(shingles, "shingle", "lengths")
         .select("key", "position", F.explode("lengths").alias("length"))
         .groupBy("key", "length")
         .agg(F.sort_array(F.collect_set("position")).alias("positions"))
     )
-    promising = lookup_join(known, quotas, "length").where(F.size("positions") >= F.col("quota"))
+    promising = sized_join(known, quotas, items.size, "length").where("size(positions) >= quota")
     dense = F.flatten(F.collect_list(_dense_windows(matching)))
     places = promising.groupBy("key").agg(dense.alias("places"))
     return (
@@ -203,11 +214,9 @@ def _window_shingles(windows: DataFrame, identity: Sequence[str], matching: Matc
     return windows.select(*identity, F.explode(distinct).alias("shingle"))
 
 
-def _fingerprinted(
-    shingles: DataFrame, identity: Sequence[str], vocabulary: DataFrame
-) -> DataFrame:
+def _fingerprinted(shingles: DataFrame, identity: Sequence[str], vocabulary: _Lookup) -> DataFrame:
     """Per window or item: its weighted `shingles` and their SimHash `fingerprint`."""
-    weighted = lookup_join(shingles, vocabulary.select("shingle", "weight"), "shingle", "left")
+    weighted = vocabulary.attach(shingles, "shingle", "weight", "left")
     member = F.struct("shingle", F.coalesce("weight", F.lit(_FULL_WEIGHT)).alias("weight"))
     grouped = weighted.groupBy(*identity).agg(F.collect_list(member).alias("shingles"))
     return grouped.withColumn("fingerprint", _simhash(F.col("shingles")))
