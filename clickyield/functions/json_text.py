@@ -1,11 +1,37 @@
-"""Strict reading of JSON text into Spark variants, which keep each value's JSON type."""
+"""Strict reading of JSON text, whatever its size or depth.
+
+Spark's variant parser keeps each value's JSON type, but it also refuses valid text with very long
+strings, names or numbers or with very deep nesting. Such text is recognized by the plain JSON
+reader, whose limits can be lifted, and is then brought within the variant parser's limits.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickyield.functions.arrays import let, running
+
+# Options for `from_json`: standard JSON only, and no limit on depth or length.
+STRICT_AND_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
+}
+
+LONGEST_NAME = 1_000
+OUTLINE_DEPTH = 16
+
+_LONGEST_OUTLINE_STRING = 10_000
+_LONGEST_OUTLINE_NUMBER = 500
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"?'
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_TOKEN = rf'{_STRING}|[\[\]{{}}:,]|[^ \t\r\n"\[\]{{}}:,]++'
+
 
 def strict_json(text: Column) -> Column:
-    """The text as a variant, or null unless it is exactly one valid JSON value.
+    """The text as a variant, or null unless it is one valid JSON value within the parser's limits.
 
     Spark's parser is strict but stops after the first value, so it would accept trailing junk.
     The text is therefore parsed as `[text, hash of text]`: the hash comes out as the second
@@ -18,7 +44,70 @@ def strict_json(text: Column) -> Column:
         intact = F.try_variant_get(pair, "$[1]", "string") == seal
         return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return F.transform(F.array(sealed), unseal)[0]
+    return let(sealed, unseal)
+
+
+def valid_json(text: Column) -> Column:
+    """The text if it is exactly one valid JSON value, else null.
+
+    Member names are cut to `LONGEST_NAME` characters, as no option lifts the reader's limit on them.
+    """
+    long_name = rf'("{_CHARACTER}{{{LONGEST_NAME}}}+){_CHARACTER}++(")(?=[ \t\r\n]*+:)'
+    shortened = F.regexp_replace(text, f"{long_name}|({_STRING})", "$1$2$3")
+
+    def checked(value: Column) -> Column:
+        seal = F.xxhash64(value)
+
+        def fits(before: str, after: str) -> Column:
+            sealed = F.concat(F.lit(before), value, F.lit(f'{after},"seal":'), seal, F.lit("}"))
+            return F.from_json(sealed, "seal bigint", STRICT_AND_UNLIMITED)["seal"] == seal
+
+        # Only a single value can stand both in an object and in an array.
+        return F.when(fits('{"value":', "") & fits('{"value":[', "]"), value)
+
+    return let(F.when(F.octet_length(text) > LONGEST_NAME, shortened).otherwise(text), checked)
+
+
+def rewrite_tokens(valid: Column, rewrite: Callable[[Column, Column, Column], Column]) -> Column:
+    """Valid JSON without white space, with `rewrite(token, depth, name)` in place of each token.
+
+    `depth` counts the containers around the token; a container's own brackets are outside it. For
+    the first token of a member's value, `name` is the token that names the member. Null drops.
+    """
+
+    def step(token: Column) -> Column:
+        return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+
+    def rewritten(tokens: Column, depths: Column) -> Column:
+        def one(token: Column, at: Column) -> Column:
+            return rewrite(token, F.least(depths[at], depths[at + 1]), F.get(tokens, at - 2))
+
+        return F.array_join(F.transform(tokens, one), "")
+
+    def with_depths(tokens: Column) -> Column:
+        depths = running(F.transform(tokens, step), lambda depth, change: depth + change)
+        return let(depths, lambda known: rewritten(tokens, known))
+
+    tokens = F.regexp_extract_all(valid, F.lit(_TOKEN), 0)
+    return F.when(valid.isNotNull(), let(tokens, with_depths))
+
+
+def outline(valid: Column) -> Column:
+    """`valid_json` with the same shape and types near the top, but within the variant's limits.
+
+    Deep containers and very long strings become empty, and a very long number becomes a fraction.
+    """
+
+    def reduced(token: Column, depth: Column, _: Column) -> Column:
+        is_string, size = token.startswith('"'), F.length(token)
+        short = (
+            F.when(is_string & (size > _LONGEST_OUTLINE_STRING), '""')
+            .when(~is_string & (size > _LONGEST_OUTLINE_NUMBER), "0.5")
+            .otherwise(token)
+        )
+        return F.when(depth <= OUTLINE_DEPTH, short)
+
+    return rewrite_tokens(valid, reduced)
 
 
 def object_members(value: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, VariantType
 
-from clickyield.functions.json_text import strict_json
+from clickyield.functions.json_text import STRICT_AND_UNLIMITED, rewrite_tokens, valid_json
 from clickyield.functions.typed_text import parse_whole
 from clickyield.operators.frames import evaluated_once
 from clickyield.schemas import CATEGORY_FIELDS, schema_of
@@ -15,19 +15,51 @@ BAD_BODY = "bad_body"
 NUMBER_DEFAULTS = {"visit_number": 1, "visit_hour": 12, "visit_dayofweek": 0}
 REQUEST_FIELDS = (*NUMBER_DEFAULTS, *CATEGORY_FIELDS)
 
-# Variants keep the JSON type of the numeric members. A category that is not a string is read as
-# its compact JSON text.
+# Variants keep the JSON type of the numeric members.
 _MEMBERS = schema_of(
     **dict.fromkeys(NUMBER_DEFAULTS, VariantType()), **dict.fromkeys(CATEGORY_FIELDS, StringType())
 )
 
+# The start of a value that the reader would not give back as written: anything but a plain integer.
+_CONTAINER_OR_FRACTION = r":[ \t\r\n]*+(?:[\[{]|-0|-?[0-9]++[.eE])"
+
+
+def _flattened(request: Column) -> Column:
+    """The request with its containers and its numeric categories as strings of compact JSON."""
+
+    def quoted(text: Column) -> Column:
+        return F.concat(F.lit('"'), text, F.lit('"'))
+
+    def in_array(token: Column) -> Column:
+        listed = F.concat(F.lit("["), token, F.lit("]"))
+        return F.from_json(listed, "array<string>", STRICT_AND_UNLIMITED)
+
+    def as_text(token: Column, depth: Column, name: Column) -> Column:
+        respelled = F.btrim(F.to_json(in_array(token)), F.lit("[]"))
+        plain = F.when(token.contains("\\"), respelled).otherwise(token)
+        is_category = in_array(name)[0].isin(*CATEGORY_FIELDS)
+        return (
+            F.when(depth == 0, token)
+            .when(depth > 1, F.regexp_replace(plain, r'["\\]', r"\\$0"))
+            .when(token.isin("[", "{"), F.concat(F.lit('"'), token))
+            .when(token.isin("]", "}"), F.concat(token, F.lit('"')))
+            .when(token.rlike(r"\A[-0-9]") & is_category, quoted(token))
+            .otherwise(token)
+        )
+
+    return rewrite_tokens(request, as_text)
+
 
 def _with_members(requests: DataFrame) -> DataFrame:
     """Replace `body` by its `members`, which are null unless it is a strictly valid JSON object."""
     body = F.col("body")
-    is_object = body.rlike(r"\A\s*\{") & strict_json(body).isNotNull()
-    members = evaluated_once(F.from_json(F.when(is_object, body), _MEMBERS))
-    return requests.withColumn("members", members).drop("body")
+    valid_object = F.when(body.rlike(r"\A\s*\{"), valid_json(body))
+    flat = F.when(body.rlike(_CONTAINER_OR_FRACTION), _flattened(body)).otherwise(body)
+    return (
+        requests.withColumn("body", evaluated_once(valid_object))
+        .withColumn("members", evaluated_once(F.from_json(flat, _MEMBERS, STRICT_AND_UNLIMITED)))
+        .drop("body")
+    )
 
 
 def _number(name: str) -> Column:

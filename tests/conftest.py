@@ -2,12 +2,13 @@ import os
 
 import pytest
 from hypothesis import HealthCheck, Phase, settings
+from pyspark.sql import DataFrameWriter
 
 from clickyield.scratch import scratch_scope
 from clickyield.session import build_session
 from clickyield.sources.tables import SCHEMAS
 from tests.awkward_tables import write_awkward_tables
-from tests.support import write_tables
+from tests.support import physical_plan, write_tables
 
 # Every example is a Spark job, so each one is a large batch of cases and there are few of them.
 settings.register_profile(
@@ -24,9 +25,15 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # No code runs long enough here to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -87,3 +94,16 @@ def as_on_a_cluster(configure, monkeypatch):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr("clickyield.operators.joins.BROADCAST_LIMIT_BYTES", -1)
+
+
+@pytest.fixture
+def written(monkeypatch) -> dict[str, str]:
+    """The plan of every Parquet table that is written during the test, by its location."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recording_write(writer, location, **options):
+        plans[location] = physical_plan(writer._df)
+        write(writer, location, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return plans

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -113,3 +114,18 @@ def pairwise_auc(scored: list[tuple[float, bool]]) -> float:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def broadcast_keys(plan: str) -> set[str]:
+    """The keys of all broadcast joins, but for the list of hot keys, whose length is bounded."""
+    joins = re.findall(r"Broadcast\w*Join (.*)", plan)
+    return {keys for keys in joins if "_hot#" not in keys}
+
+
+def json_parsers(plan: str) -> tuple[int, int]:
+    """How often a plan parses variants, and how often it reads typed envelopes or requests.
+
+    Envelopes have a second variant parser, for the outline of a body that the first one refuses.
+    """
+    readers = re.findall(r"from_json\(StructField\((?!seal)", plan)
+    return plan.count("parseJson"), len(readers)

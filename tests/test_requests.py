@@ -51,7 +51,10 @@ def test_categories_are_text_whatever_was_sent(spark):
         '"null"': "null",
         "null": None,
         "77": "77",
-        "1.0": "1.0",
+        **{number: number for number in ("1.0", "12345678.9", "1e400", "-0", "0." + "1" * 1_100)},
+        '[1.50, {"q": "\\"\\u00e9\\\\]"}]': '[1.50,{"q":"\\"é\\\\]"}]',
+        "[ " * 3_000 + "]" * 3_000: "[" * 3_000 + "]" * 3_000,
+        '"a: [1.5"': "a: [1.5",
         "true": "true",
         '{"b": [1, null], "a": "x y"}': '{"b":[1,null],"a":"x y"}',
     }
@@ -62,3 +65,9 @@ def test_categories_are_text_whatever_was_sent(spark):
 def test_categories_are_available_despite_a_bad_number(spark):
     found = read_request_categories(requests(spark, ['{"visit_hour": [], "geo_city": "A"}', "[]"]))
     assert rows(found, "request_id", "geo_city") == [(0, "A")]
+
+
+def test_no_valid_object_is_too_deep_or_too_long(spark):
+    extras = ['"x": ' + "[" * 5_000 + "]" * 5_000, f'"{"n" * 60_000}": 1', '"x": ' + "9" * 1_100]
+    found = parsed(spark, [f'{{{extra}, "visit_hour": 3}}' for extra in extras])
+    assert [(row.error, row.visit_hour) for row in found] == [(None, 3)] * 3
