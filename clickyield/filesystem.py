@@ -1,6 +1,7 @@
 """Small control files (commit records, model metadata) on any file system Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,24 @@ def exists(spark: SparkSession, location: str) -> bool:
     return fs.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether the location is a folder rather than a file. Raises if it is neither."""
+    if not exists(spark, location):
+        raise FileNotFoundError(location)
+    fs, path = _resolve(spark, location)
+    return fs.getFileStatus(path).isDirectory()
+
+
+def iterate_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """Each top-level file's name and modification time in milliseconds, fetched page by page."""
+    fs, path = _resolve(spark, folder)
+    entries = fs.listStatusIterator(path)
+    while entries.hasNext():
+        entry = entries.next()
+        if entry.isFile():
+            yield entry.getPath().getName(), entry.getModificationTime()
+
+
 def stored_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files under a folder."""
     fs, path = _resolve(spark, location)

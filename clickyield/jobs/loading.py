@@ -9,6 +9,7 @@ from clickyield.jobs.reporting import publish_reports
 from clickyield.scratch import materialize, scratch_scope
 from clickyield.session import side_by_side
 from clickyield.sources.csv_exports import open_exports
+from clickyield.sources.csv_files import CsvExports
 from clickyield.sources.envelopes import REJECTED, SUFFIX
 from clickyield.sources.folders import list_files, move_files, read_files
 from clickyield.sources.tables import read_table_with_positions
@@ -22,7 +23,7 @@ from clickyield.store.inbox_load import (
     load_envelopes,
 )
 from clickyield.store.table_set import Table
-from clickyield.store.traffic_store import HITS, SESSIONS, Load, Store
+from clickyield.store.traffic_store import HITS, SESSIONS, Layout, Load, Store
 from clickyield.traffic import TableTraffic
 
 
@@ -31,11 +32,13 @@ def set_up_store(
     location: str,
     source: str | None = None,
     tables: Collection[str] = ("sessions", "hits"),
+    layout: Layout = Layout(),
 ) -> Store:
     """Create the store if it is absent, and fill its `tables` from a Parquet `source`, if given.
 
     It gets the first row of each session id, and every hit with an id from 1. A table that has
-    been written before is left as it is, so the set-up can be repeated.
+    been written before is left as it is, so the set-up can be repeated. The `layout` applies to a
+    new store only.
     """
 
     def fill(load: Load, table: Table) -> None:
@@ -44,7 +47,7 @@ def set_up_store(
         else:
             load.append_hits(read_table_with_positions(spark, source, "web_hits"), ["file_path"])
 
-    store = Store(spark, location).create()
+    store = Store(spark, location).create(layout)
     before = store.tables.snapshot()
     unfilled = [t for t in (SESSIONS, HITS) if t.name in tables and not before.was_written(t)]
     if source and unfilled:
@@ -53,11 +56,11 @@ def set_up_store(
     return store
 
 
-def bulk_load(spark: SparkSession, exports: str, location: str) -> DataFrame:
+def bulk_load(spark: SparkSession, exports: str | CsvExports, location: str) -> DataFrame:
     """Load the CSV exports at `exports` into the store at `location`; return the log per file.
 
-    `exports` is a folder of CSV files, or a folder that has them as an `export_files` table. The
-    size of each table and a few of its rows are published under `<location>/reports`.
+    `exports` names the files of each kind, or is a folder that has them loose or as a table called
+    `export_files`. Each table's size and a few rows are published under `<location>/reports`.
     """
     store = Store(spark, location)
     log = load_exports(store, open_exports(spark, exports))
@@ -86,9 +89,9 @@ def drain_inbox(
 ) -> DataFrame:
     """Load the `.json` files in the folder `inbox` into the store at `location`; report on each.
 
-    Loaded files move to `archive`, failed ones to `quarantine` (by default a subfolder of the
-    inbox), and files with other names stay. Files move only after the load is committed. If the
-    job stops in between, the next run finds them in the store's log and just moves them.
+    Loaded files move to `archive`, failed ones to `quarantine` (by default `<archive>-quarantine`),
+    and files with other names stay. Files move only after the load is committed. If the job stops
+    in between, the next run finds them in the store's log and just moves them.
 
     The inbox is listed and its files count in order of modification time. For an inbox too large
     to list, pass the delivery log as `arrivals`: a table of (file_name, arrived_at), of which
@@ -97,7 +100,7 @@ def drain_inbox(
     listing = list_files(spark, inbox) if arrivals is None else arrivals
     files = read_files(listing, inbox, SUFFIX)
     report = materialize(load_envelopes(Store(spark, location), files, strict))
-    move_files(report.where(has_status(LOADED)), inbox, archive)
-    failed = report.where(has_status(REJECTED, CONFLICT))
-    move_files(failed, inbox, quarantine or f"{inbox}/quarantine")
+    quarantine = quarantine or f"{archive.rstrip('/')}-quarantine"
+    targets = {archive: has_status(LOADED), quarantine: has_status(REJECTED, CONFLICT)}
+    move_files(report, inbox, targets)
     return report

@@ -39,9 +39,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 
 
 def sized_join(
-    rows: DataFrame, lookup: DataFrame, size: int, key: str, how: str, keys: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    size: int,
+    key: str,
+    how: str = "inner",
+    keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Broadcast a lookup of `size` bytes if that is small; otherwise shuffle, with salt.
+    """Broadcast a lookup of at most `size` bytes if that is small; otherwise shuffle, with salt.
 
     The frequent keys are counted in `keys`, if it has the keys of `rows` and is cheaper to read.
     """

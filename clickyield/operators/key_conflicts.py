@@ -4,7 +4,6 @@
 turn. The last of those columns identifies the file. `stored` has one row per stored session.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -13,11 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickyield.operators.components import connected_components
 from clickyield.operators.frames import union_all
-from clickyield.operators.joins import lookup_join, with_already_stored
-from clickyield.scratch import materialize
+from clickyield.operators.joins import lookup_join, measured_bytes, sized_join, with_already_stored
+from clickyield.operators.ranking import running_totals
+from clickyield.scratch import materialize, scratch_location
 
-CLAIMS_PER_TASK = 500_000
+CLAIMS_PER_TASK = 100_000
 
 
 def conflicting_keys(offered: DataFrame, stored: DataFrame, file_order: Sequence[str]) -> DataFrame:
@@ -42,64 +43,103 @@ def files_in_conflict(
     """The files that fail when each must load whole, in turn, without repeating a session id.
 
     A file that fails stores nothing and so blocks nobody: whether a file loads can depend on a
-    chain of earlier files of any length. Files that repeat an id of their own or of the store
-    fail at once. Of the rest, only the ids that several files claim need to be settled.
+    chain of earlier files of any length. Joins settle most files. Those that repeat an id of their
+    own or of the store fail, those that are first on all their ids load, and their rivals fail.
+    Only the files further along a chain have to be walked in turn.
     """
     file = file_order[-1]
     claims = materialize(offered.groupBy(*file_order, "session_id").count())
+    # Every lookup below has at most one row per claim, so this one measurement bounds them all.
+    size = measured_bytes(claims)
     ids = claims.select("session_id").distinct()
-    known = with_already_stored(ids, stored, "session_id", keys=claims).where("already_stored")
-    on_stored = lookup_join(claims, known, "session_id", "left_semi")
+    known = sized_join(stored.select("session_id"), ids, size, "session_id", "left_semi")
+    on_stored = sized_join(claims, known, size, "session_id", "left_semi")
     hopeless = materialize(claims.where("count > 1").unionByName(on_stored).select(file).distinct())
-    failed = [hopeless]
-    contested = _contested(claims.join(hopeless, file, "left_anti"), file_order)
-    while remaining := contested.count():
-        winners = materialize(
-            contested.repartitionByRange(math.ceil(remaining / CLAIMS_PER_TASK), *file_order)
-            .sortWithinPartitions(*file_order)
-            .select(file, "session_id", "is_earliest")
-            .mapInArrow(_certain_winners, "winner string")
-            .toDF(file)
-        )
-        taken = contested.join(winners, file, "left_semi").select("session_id")
-        touching = lookup_join(contested, taken, "session_id", "left_semi")
-        settled = materialize(touching.select(file).distinct())
-        failed.append(settled.join(winners, file, "left_anti"))
-        contested = _contested(contested.join(settled, file, "left_anti"), file_order)
-    return union_all(failed)
+
+    hopeful = claims.join(hopeless, file, "left_anti")
+    contested = materialize(_contested(hopeful, file_order, size))
+    is_first = F.col(file) == F.col("earliest")
+    winners = contested.groupBy(file).agg(F.every(is_first).alias("wins")).where("wins")
+    leading = winners.select(F.col(file).alias("earliest"))
+    touching = sized_join(contested, leading, size, "earliest", "left_semi")
+    settled = materialize(touching.groupBy(file).agg(F.every(is_first).alias("wins")))
+
+    chained = contested.join(settled, file, "left_anti")
+    beaten = settled.where("NOT wins").select(file)
+    return union_all([hopeless, beaten, *_failing_in_chains(chained, file_order)])
 
 
-def _contested(claims: DataFrame, file_order: Sequence[str]) -> DataFrame:
-    """The claims on ids that several files want; `is_earliest` marks the first on each id."""
+def _contested(claims: DataFrame, file_order: Sequence[str], size: int) -> DataFrame:
+    """The claims on ids that several files want, each with the `earliest` of those files."""
     file = file_order[-1]
     earliest = (
         claims.groupBy("session_id")
         .agg(F.min(F.struct(*file_order))[file].alias("earliest"), F.count("*").alias("rivals"))
         .where("rivals > 1")
     )
-    is_earliest = (F.col(file) == F.col("earliest")).alias("is_earliest")
-    rivals = lookup_join(claims, earliest, "session_id")
-    return materialize(rivals.select(*file_order, "session_id", is_earliest))
+    rivals = sized_join(claims, earliest, size, "session_id")
+    return rivals.select(*file_order, "session_id", "earliest")
 
 
-def _certain_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk one stretch of files in turn and name those that load whatever happens elsewhere.
+def _failing_in_chains(claims: DataFrame, file_order: Sequence[str]) -> Iterator[DataFrame]:
+    """Walk independent groups of files side by side, and a long group stretch after stretch.
 
-    An id is `free` while all its earlier claimants are known to have failed. A file that depends
-    on another stretch waits for a later pass. The first stretch depends on none, so a chain costs
-    at most one pass per stretch it crosses, rather than one per file.
+    Each stretch is written once and read when its turn comes. All that passes from one to the next
+    is the taken ids that a later stretch still claims, so the work stays linear in the claims.
     """
-    claims = (claim for batch in batches for claim in zip(*batch.to_pydict().values()))
-    free, taken, winners = set(), set(), []
-    for file, own_claims in groupby(claims, key=itemgetter(0)):
-        wanted = set()
-        for _, session_id, is_earliest in own_claims:
-            wanted.add(session_id)
-            if is_earliest:
-                free.add(session_id)
-        if wanted.isdisjoint(taken):
-            if wanted <= free:
-                winners.append(file)
-                taken |= wanted
-            free -= wanted
-    yield pa.record_batch({"winner": pa.array(winners, pa.string())})
+    file, total = file_order[-1], claims.count()
+    if total <= CLAIMS_PER_TASK:
+        together = claims.withColumn("is_taken", F.lit(False)).repartition(1)
+        yield _failing_in_turn(together, file_order)
+        return
+    location = scratch_location(claims.sparkSession, "stretches")
+    _in_stretches(claims, file_order).write.partitionBy("stretch").parquet(location)
+    stretches = claims.sparkSession.read.parquet(location)
+    carried = stretches.select("session_id", "last_stretch").limit(0)
+    for number, size in sorted(stretches.groupBy("stretch").count().collect()):
+        own = stretches.where(F.col("stretch") == number)
+        taken = carried.select("session_id", F.lit(True).alias("is_taken"))
+        tasks = size // CLAIMS_PER_TASK + 1
+        dealt = own.join(taken, "session_id", "left").repartition(tasks, "group")
+        failing = materialize(_failing_in_turn(dealt, file_order))
+        won = own.join(failing, file, "left_anti").select(*carried.columns)
+        carried = materialize(carried.union(won).where(F.col("last_stretch") > number))
+        yield failing
+
+
+def _in_stretches(claims: DataFrame, file_order: Sequence[str]) -> DataFrame:
+    """Add each claim's `group` of connected files, its `stretch` there, and its id's last one."""
+    file = file_order[-1]
+    node = F.xxhash64(file).alias("node")
+    edges = claims.select(node, F.xxhash64("earliest").alias("other"), F.lit(0).alias("label"))
+    groups = connected_components(edges).select("node", "root")
+    files = (
+        claims.groupBy(*file_order, node)
+        .agg(F.count("*").alias("claims"))
+        .join(groups, "node", "left")
+        .withColumn("group", F.coalesce("root", "node"))
+    )
+    stretch = F.floor(F.col("claims_before") / CLAIMS_PER_TASK).alias("stretch")
+    placed = running_totals(files, file_order, ["claims"], ["group"]).select(file, "group", stretch)
+    marked = lookup_join(claims.drop("earliest"), placed, file)
+    last = marked.groupBy("session_id").agg(F.max("stretch").alias("last_stretch"))
+    return lookup_join(marked, last, "session_id").hint("rebalance", "stretch")
+
+
+def _failing_in_turn(dealt: DataFrame, file_order: Sequence[str]) -> DataFrame:
+    """The files that want an id which `is_taken` already, or which an earlier file here takes."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        claims = (claim for batch in batches for claim in zip(*batch.to_pydict().values()))
+        taken, failing = set(), []
+        for file, own_claims in groupby(claims, key=itemgetter(0)):
+            _, wanted, were_taken = zip(*own_claims)
+            if any(were_taken) or not taken.isdisjoint(wanted):
+                failing.append(file)
+            else:
+                taken.update(wanted)
+        yield pa.record_batch({"file": pa.array(failing, pa.string())})
+
+    file = file_order[-1]
+    in_turn = dealt.sortWithinPartitions(*file_order).select(file, "session_id", "is_taken")
+    return in_turn.mapInArrow(walk, "file string").toDF(file)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickyield.operators.joins import lookup_join
+from clickyield.operators.joins import row_bytes, sized_join
 from clickyield.scratch import materialize
 
 SLICE = "_slice"
@@ -25,9 +25,12 @@ def running_totals(
     These are its sums over the earlier rows and over all rows of the `by` group. `order` must be
     unique within a group.
     """
-    ranged = frame.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
-    # Range bounds come from a sample, so the slices are frozen before they are read twice.
-    return running_totals_in_slices(materialize(ranged), order, amounts, by)
+    return running_totals_in_slices(in_frozen_slices(frame, [*by, *order]), order, amounts, by)
+
+
+def in_frozen_slices(frame: DataFrame, order: Order) -> DataFrame:
+    """Add a `SLICE` number that rises along `order`. Its bounds are sampled, so it is stored."""
+    return materialize(frame.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def running_totals_in_slices(
@@ -72,15 +75,19 @@ def top_by_visits(counts: DataFrame, dimension: str, places: int) -> DataFrame:
     return counts.orderBy(*order).limit(places).select(dimension, place.alias("place"), *others)
 
 
-def number_records(records: DataFrame, file_order: Sequence[str], after: int) -> DataFrame:
-    """Add an `id` above `after` that rises with `file_order`, then with `record_no`.
+def number_records(
+    records: DataFrame, file_order: Sequence[str], after: int
+) -> tuple[DataFrame, int]:
+    """Add an `id` above `after` that rises with `file_order` and `record_no`. Also gives the last.
 
     The last column of `file_order` identifies the file. Only one row per file is sorted; a record's
     id is its file's offset plus its `record_no`, so ids have gaps only where record numbers do.
     """
     file_key = file_order[-1]
     sizes = records.groupBy(*file_order).agg(F.max("record_no").alias("records"))
-    offsets = running_totals(sizes, file_order, ["records"]).select(file_key, "records_before")
+    sliced = in_frozen_slices(sizes, file_order)
+    total, size = sliced.agg(F.sum("records"), F.sum(row_bytes(sliced))).first()
+    offsets = running_totals_in_slices(sliced, file_order, ["records"])
+    placed = sized_join(records, offsets.select(file_key, "records_before"), size or 0, file_key)
     identifier = F.col("records_before") + F.col("record_no") + after
-    placed = lookup_join(records, offsets, file_key)
-    return placed.withColumn("id", identifier).drop("records_before")
+    return placed.withColumn("id", identifier).drop("records_before"), after + (total or 0)

@@ -3,7 +3,8 @@
 Spark's CSV source binds all files to one column order, does not number records and knows a single
 spelling of null. These exports need all three, so they are read as a table of text instead:
 `file_name`, `kind` (sessions or hits) and `body`. A large file may come as several rows, each a
-block of whole records under a copy of the header, with the number of `records_before` it.
+block of whole records under a copy of the header, with the number of `records_before` it; that
+is null for the block that starts the file.
 
 The format: an optional byte order mark, a header, then records ending in LF or CRLF. Empty lines
 are skipped and nothing is trimmed. Quoted fields may hold commas, line breaks and doubled quotes.
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from clickyield.functions.csv_text import split_fields, split_records
 from clickyield.functions.typed_text import (
     parse_as,
     parse_decimal,
@@ -23,7 +25,7 @@ from clickyield.functions.typed_text import (
 )
 from clickyield.operators.frames import evaluated_once, union_all
 from clickyield.schemas import RECORD_SCHEMAS
-from clickyield.sources.csv_blocks import read_csv_folder
+from clickyield.sources.csv_files import CsvExports, read_csv_files
 from clickyield.sources.tables import has_table, read_table
 
 FILE_ORDER = ("file_name",)
@@ -31,39 +33,38 @@ RECORD_ORDER = ("file_name", "record_no")
 MISSING_SESSION_ID = "missing_session_id"
 BAD_VALUE_PROBLEMS = {"date": "bad_date", "bigint": "bad_integer", "double": "bad_number"}
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED_FIELD}|"|\r(?!\n))++'
-_FIELD = rf"((?:{_QUOTED_FIELD})?[^,]*+),"
 
+def open_exports(spark: SparkSession, source: str | CsvExports) -> DataFrame:
+    """The folder's `export_files` table if it has one, otherwise the loose CSV files."""
+    if isinstance(source, str) and has_table(spark, source, "export_files"):
+        return read_table(spark, source, "export_files")
+    return read_csv_files(spark, source)
 
-def open_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's `export_files` table if it has one, otherwise its loose CSV files."""
-    if has_table(spark, folder, "export_files"):
-        return read_table(spark, folder, "export_files")
-    return read_csv_folder(spark, folder)
 
+def _split_records(files: DataFrame) -> DataFrame:
+    """Replace `body` by the `header` names and the `lines`, of which the header is the first."""
+    before = F.col("records_before") if "records_before" in files.columns else F.lit(None)
+    split = files.select(
+        "file_name",
+        "kind",
+        before.isNull().alias("starts_file"),
+        F.coalesce(before, F.lit(0)).cast("bigint").alias("records_before"),
+        evaluated_once(split_records(F.col("body"))).alias("lines"),
+    )
+    return split.withColumn("header", split_fields(F.get("lines", 0)))
 
-def _split_fields(record: Column) -> Column:
-    def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.like('"%"'), inner).otherwise(field)
 
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), F.transform(quoted_fields, unquote)).otherwise(
-        F.split(record, ",")
-    )
+def identify_files(files: DataFrame) -> DataFrame:
+    """Per file: `file_name`, `kind`, and a `file_id` that changes with its name or any record."""
 
+    def record_hash(line: Column, index: Column) -> Column:
+        place = F.col("records_before") + index
+        return F.when((index > 0) | F.col("starts_file"), F.xxhash64(place, line)).otherwise(0)
 
-def _split_records(files: DataFrame) -> DataFrame:
-    """Replace `body` by the `header` names and the `lines`, of which the header is the first."""
-    if "records_before" not in files.columns:
-        files = files.withColumn("records_before", F.lit(0).cast("bigint"))
-    body = F.col("body")
-    text = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
-    lines = evaluated_once(F.regexp_extract_all(text, F.lit(_RECORD), 0))
-    split = files.select("file_name", "kind", "records_before", lines.alias("lines"))
-    return split.withColumn("header", _split_fields(F.get("lines", 0)))
+    hashes = F.transform("lines", record_hash)
+    content = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
+    digest = F.sha2(F.concat_ws("/", "kind", "file_name", F.bit_xor(content)), 256)
+    return _split_records(files).groupBy("file_name", "kind").agg(digest.alias("file_id"))
 
 
 def read_records(files: DataFrame, kind: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -91,7 +92,7 @@ def read_records(files: DataFrame, kind: str, columns: Sequence[str] | None = No
             (F.col("records_before") + F.col("pos")).alias("record_no"),
             F.col("col").alias("raw_record"),
             "places",
-            evaluated_once(_split_fields(F.col("col"))).alias("cells"),
+            evaluated_once(split_fields(F.col("col"))).alias("cells"),
         )
         .withColumn("texts", evaluated_once(F.transform("places", cell_at)))
     )
@@ -141,9 +142,9 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     """Per kind and header name: how many values fall in each class, and the type that holds all."""
     cells = (
         _split_records(files)
-        .select("kind", "records_before", "header", F.posexplode("lines").alias("line_no", "line"))
-        .where("line_no > 0 OR records_before = 0")
-        .withColumn("cells", _split_fields(F.col("line")))
+        .select("kind", "starts_file", "header", F.posexplode("lines").alias("line_no", "line"))
+        .where("line_no > 0 OR starts_file")
+        .withColumn("cells", split_fields(F.col("line")))
         .select("kind", "line_no", "cells", F.posexplode("header").alias("place", "column_name"))
     )
     text = without_null_tokens(F.get("cells", F.col("place")))

@@ -4,26 +4,38 @@ Spark's file sources silently pass over empty files and names that start with `_
 cannot move a file. A load has to account for every file, so it goes through these functions.
 """
 
+import hashlib
 import math
+import os
 import re
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, count
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from functools import partial
+from itertools import batched, chain, count
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from clickyield import filesystem
-from clickyield.schemas import INBOX_FILE
-from clickyield.scratch import materialize
+from clickyield.schemas import INBOX_FILE, schema_of
+from clickyield.scratch import materialize, scratch_location
 
 LISTING = StructType([INBOX_FILE["file_name"], INBOX_FILE["arrived_at"]])
 FILES_PER_TASK = 2_000
+LISTING_PAGE = 50_000
 
+_ENTRY = schema_of(file_name=StringType(), milliseconds=LongType())
+_LISTING_TASKS = 8
+_CALLS_AT_ONCE = 8
 _BATCH_ROWS = 10_000
 _BATCH_CHARACTERS = 16_000_000
+_LONGEST_NAME_BYTES = 255
 
 
 def connect(uri: str) -> tuple[FileSystem, str]:
@@ -31,44 +43,56 @@ def connect(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def for_each_file(
+def stored_name(name: str) -> str:
+    """The name itself if a file in the folder can have it, and otherwise a digest of it.
+
+    Names may come from data, so this also keeps them from leading out of the folder.
+    """
+    is_possible = name not in ("", ".", "..") and not re.search("[/\0]", name)
+    if is_possible and len(name.encode()) <= _LONGEST_NAME_BYTES:
+        return name
+    return f"renamed-{hashlib.sha256(name.encode()).hexdigest()}"
+
+
+def _in_batches(rows: Iterable[dict], schema: StructType) -> Iterator[pa.RecordBatch]:
+    waiting, characters = [], 0
+    for row in rows:
+        waiting.append(row)
+        characters += len(row.get("body") or "")
+        if len(waiting) >= _BATCH_ROWS or characters >= _BATCH_CHARACTERS:
+            yield pa.RecordBatch.from_pylist(waiting, to_arrow_schema(schema))
+            waiting, characters = [], 0
+    if waiting:
+        yield pa.RecordBatch.from_pylist(waiting, to_arrow_schema(schema))
+
+
+def _for_each_file(
     files: DataFrame,
     folder: str,
-    action: Callable[[FileSystem, str, dict], Iterable[dict]],
-    schema: StructType,
+    action: Callable[[FileSystem, str, dict], dict | None],
+    schema: StructType = LISTING,
 ) -> DataFrame:
-    """The rows that `action(file system, folder path, row)` yields for each row of `files`."""
+    """The rows that `action(file system, path, row)` returns. A task overlaps a few such calls."""
     uri = filesystem.qualified_uri(files.sparkSession, folder)
-    arrow_schema = to_arrow_schema(schema)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, root = connect(uri)
-        rows, characters = [], 0
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            for row in action(fs, root, file):
-                rows.append(row)
-                characters += len(row.get("body") or "")
-                if len(rows) >= _BATCH_ROWS or characters >= _BATCH_CHARACTERS:
-                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                    rows, characters = [], 0
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+        def act(file: dict) -> dict | None:
+            return action(fs, f"{root}/{stored_name(file['file_name'])}", file)
+
+        groups = batched((file for batch in batches for file in batch.to_pylist()), _CALLS_AT_ONCE)
+        with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+            results = chain.from_iterable(map(partial(pool.map, act), groups))
+            yield from _in_batches(filter(None, results), schema)
 
     return files.mapInArrow(task, schema)
 
 
-def dealt_out(listing: DataFrame, files_per_task: int = FILES_PER_TASK) -> DataFrame:
+def _dealt_out(listing: DataFrame) -> DataFrame:
     """Share a listing among tasks by count. Its rows are tiny, but each stands for a whole file."""
     cores = listing.sparkSession.sparkContext.defaultParallelism
-    return listing.repartition(max(cores, math.ceil(listing.count() / files_per_task)), "file_name")
-
-
-def _path_of(root: str, file: dict) -> str:
-    """Names come from data, so one that would lead out of the folder is refused."""
-    name = file["file_name"]
-    if "/" in name or name in ("", ".", ".."):
-        raise ValueError(f"not a file name: {name!r}")
-    return f"{root}/{name}"
+    return listing.repartition(max(cores, math.ceil(listing.count() / FILES_PER_TASK)), "file_name")
 
 
 def _run(effects: DataFrame) -> None:
@@ -76,16 +100,45 @@ def _run(effects: DataFrame) -> None:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` of every top-level file, with its modification time as `arrived_at`."""
+    """The `file_name` of every top-level file, with its modification time as `arrived_at`.
+
+    The listing streams into a scratch table, so no process ever holds all of it.
+    """
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(folder)
+    uri = filesystem.qualified_uri(spark, folder)
+    is_mounted = uri.startswith("file:")
+    entries = _mounted_entries(spark, uri) if is_mounted else _paged_entries(spark, folder)
+    return entries.select("file_name", F.timestamp_millis("milliseconds").alias("arrived_at"))
 
-    def entries(fs: FileSystem, root: str, _: dict) -> Iterator[dict]:
-        for entry in fs.get_file_info(FileSelector(root)):
-            if entry.is_file:
-                yield {"file_name": entry.base_name, "arrived_at": entry.mtime}
 
-    return materialize(for_each_file(spark.range(1, numPartitions=1), folder, entries, LISTING))
+def _mounted_entries(spark: SparkSession, uri: str) -> DataFrame:
+    """Each task runs through the names, which is cheap, and looks up the files of its own share."""
+
+    def entries(share: int) -> Iterator[dict]:
+        with os.scandir(connect(uri)[1]) as found:
+            for entry in found:
+                is_own = zlib.crc32(os.fsencode(entry.name)) % _LISTING_TASKS == share
+                if is_own and entry.is_file():
+                    with suppress(FileNotFoundError):
+                        changed = entry.stat().st_mtime_ns // 1_000_000
+                        yield {"file_name": entry.name, "milliseconds": changed}
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares = (share for batch in batches for share in batch["id"].to_pylist())
+        return _in_batches(chain.from_iterable(map(entries, shares)), _ENTRY)
+
+    shares = spark.range(_LISTING_TASKS, numPartitions=_LISTING_TASKS)
+    return materialize(shares.mapInArrow(task, _ENTRY))
+
+
+def _paged_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Remote stores hand out a listing only page after page, so each is saved as it comes."""
+    location = scratch_location(spark, "listing")
+    filesystem.make_folder(spark, location)
+    for page in batched(filesystem.iterate_files(spark, folder), LISTING_PAGE):
+        spark.createDataFrame(list(page), _ENTRY).write.mode("append").parquet(location)
+    return spark.read.schema(_ENTRY).parquet(location)
 
 
 def read_files(listing: DataFrame, folder: str, suffix: str) -> DataFrame:
@@ -95,19 +148,18 @@ def read_files(listing: DataFrame, folder: str, suffix: str) -> DataFrame:
     that a passing outage is retried instead of being taken for a bad file.
     """
 
-    def body(fs: FileSystem, path: str) -> str | None:
+    def read(fs: FileSystem, path: str, file: dict) -> dict | None:
+        if not file["file_name"].endswith(suffix):
+            return file if fs.get_file_info(path).is_file else None
         try:
             with fs.open_input_stream(path, compression=None) as stream:
-                return stream.read().decode()
-        except (PermissionError, UnicodeDecodeError):
+                return file | {"body": stream.read().decode()}
+        except FileNotFoundError:
             return None
+        except (PermissionError, UnicodeDecodeError):
+            return file
 
-    def read(fs: FileSystem, root: str, file: dict) -> Iterator[dict]:
-        path = _path_of(root, file)
-        if fs.get_file_info(path).is_file:
-            yield {**file, "body": body(fs, path) if path.endswith(suffix) else None}
-
-    return for_each_file(dealt_out(listing.select(*LISTING.names)), folder, read, INBOX_FILE)
+    return _for_each_file(_dealt_out(listing.select(*LISTING.names)), folder, read, INBOX_FILE)
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -116,32 +168,38 @@ def write_files(files: DataFrame, folder: str) -> None:
         raise FileExistsError(folder)
     filesystem.make_folder(files.sparkSession, folder)
 
-    def write(fs: FileSystem, root: str, file: dict) -> Iterable[dict]:
-        with fs.open_output_stream(_path_of(root, file), compression=None) as stream:
+    def write(fs: FileSystem, path: str, file: dict) -> None:
+        with fs.open_output_stream(path, compression=None) as stream:
             stream.write((file["body"] or "").encode())
-        return ()
 
-    _run(for_each_file(files.select("file_name", "body"), folder, write, LISTING))
+    _run(_for_each_file(files.select("file_name", "body"), folder, write))
 
 
-def move_files(files: DataFrame, source: str, target: str) -> None:
-    """Move the named files to another folder on the same file system.
+def move_files(files: DataFrame, source: str, targets: Mapping[str, Column]) -> None:
+    """Move each named file to the first target folder whose condition its row meets, if any.
 
-    Nothing is overwritten: a name that is taken gets a number after it. A file that is gone has
-    been moved by an earlier attempt, so the move can be repeated safely.
+    The folders must be on one file system. Nothing is overwritten: a name that is taken gets a
+    number after it. A file that is gone was moved by an earlier attempt, so a move can be repeated.
     """
     spark = files.sparkSession
     source_fs, _ = connect(filesystem.qualified_uri(spark, source))
-    target_fs, target_root = connect(filesystem.qualified_uri(spark, target))
-    if not source_fs.equals(target_fs):
-        raise ValueError(f"{source} and {target} are on different file systems")
-    filesystem.make_folder(spark, target)
-
-    def move(fs: FileSystem, root: str, file: dict) -> Iterable[dict]:
-        path, wanted = _path_of(root, file), _path_of(target_root, file)
-        if fs.get_file_info(path).is_file:
-            places = chain([wanted], (f"{wanted}.{copy}" for copy in count(1)))
-            fs.move(path, next(p for p in places if fs.get_file_info(p).type == FileType.NotFound))
-        return ()
-
-    _run(for_each_file(dealt_out(files.select("file_name")), source, move, LISTING))
+    destinations = []
+    for target, condition in targets.items():
+        target_fs, target_root = connect(filesystem.qualified_uri(spark, target))
+        if not source_fs.equals(target_fs):
+            raise ValueError(f"{source} and {target} are on different file systems")
+        filesystem.make_folder(spark, target)
+        destinations.append(F.when(condition, target_root))
+
+    def move(fs: FileSystem, path: str, file: dict) -> None:
+        names = chain([file["file_name"]], (f"{file['file_name']}.{copy}" for copy in count(1)))
+        places = (f"{file['target']}/{stored_name(name)}" for name in names)
+        free = next(place for place in places if fs.get_file_info(place).type == FileType.NotFound)
+        try:
+            fs.move(path, free)
+        except OSError:
+            if fs.get_file_info(path).is_file:
+                raise
+
+    moving = files.select("file_name", F.coalesce(*destinations).alias("target")).dropna()
+    _run(_for_each_file(_dealt_out(moving), source, move))

@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from clickyield.operators.frames import union_all
-from clickyield.operators.joins import lookup_join
+from clickyield.operators.joins import absent_from, lookup_join
 from clickyield.schemas import RECORD_SCHEMAS, schema_of
 from clickyield.scratch import materialize, scratch_scope
 from clickyield.session import side_by_side
-from clickyield.sources.csv_exports import FILE_ORDER, RECORD_ORDER, read_records
+from clickyield.sources.csv_exports import FILE_ORDER, RECORD_ORDER, identify_files, read_records
+from clickyield.sources.csv_files import PASSED_OVER
 from clickyield.store.table_set import Table
 from clickyield.store.traffic_store import Load, Store
 
 EXPORT_LOG = Table(
     "export_log",
     schema_of(
+        file_id=StringType(),
         file_name=StringType(),
         kind=StringType(),
         record_count=LongType(),
@@ -43,23 +45,26 @@ def load_exports(store: Store, files: DataFrame) -> DataFrame:
 
     A record is rejected if a value does not fit its type or if it is a session without an id. Of
     the other sessions the first per id is stored, by file name and position; all other hits are
-    stored. A file whose name is in the log is not loaded again, so a rerun changes nothing.
+    stored. A file whose name and content are in the log is not loaded again, so a rerun changes
+    nothing, while a new export under an old name loads. Files that were passed over are listed too.
     """
-    files = files.where(F.col("kind").isin(*RECORD_SCHEMAS))
+    listed = materialize(identify_files(files))
+    fresh = listed.where(F.col("kind").isin(*RECORD_SCHEMAS))
     before = store.create().tables.snapshot()
-    fresh = files
     if before.was_written(EXPORT_LOG):
-        logged = before.read(EXPORT_LOG).select("file_name")
-        fresh = lookup_join(files, logged, "file_name", "left_anti")
+        fresh = materialize(absent_from(fresh, before.read(EXPORT_LOG), "file_id"))
+        file = F.concat_ws("/", "kind", "file_name").alias("file")
+        files = lookup_join(files.select("*", file), fresh.select(file), "file", "left_semi")
     if not fresh.isEmpty():
         with scratch_scope(), store.load() as load:
-            jobs = [partial(_load_kind, load, fresh, kind) for kind in RECORD_SCHEMAS]
+            jobs = [partial(_load_kind, load, files, kind) for kind in RECORD_SCHEMAS]
             tallies, rejects = zip(*side_by_side(store.spark, jobs))
-            load.draft.append(REJECTED_RECORDS, union_all(rejects))
-            listed = fresh.select("file_name", "kind").distinct()
-            entries = listed.join(union_all(tallies), "file_name", "left").fillna(0)
-            load.draft.append(EXPORT_LOG, entries)
-    return store.tables.read(EXPORT_LOG).join(files.select("file_name"), "file_name", "left_semi")
+            entries = fresh.join(union_all(tallies), ["kind", "file_name"], "left").fillna(0)
+            logs = {REJECTED_RECORDS: union_all(rejects), EXPORT_LOG: entries}
+            side_by_side(store.spark, [partial(load.draft.append, *log) for log in logs.items()])
+    logged = store.tables.read(EXPORT_LOG).join(listed.select("file_id"), "file_id", "left_semi")
+    passed_over = listed.where(F.col("kind") == PASSED_OVER)
+    return logged.unionByName(passed_over, allowMissingColumns=True).drop("file_id").fillna(0)
 
 
 def _load_kind(load: Load, files: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
@@ -71,17 +76,16 @@ def _load_kind(load: Load, files: DataFrame, kind: str) -> tuple[DataFrame, Data
         "raw_record": F.when(first_fault.isNotNull(), F.col("raw_record")),
     }
     records = materialize(read_records(files, kind).withColumns(verdict).drop("faults"))
-    stored = sound = records.where("reason IS NULL")
+    sound = records.where("reason IS NULL")
+    tally = records.groupBy(F.lit(kind).alias("kind"), "file_name").agg(
+        F.count("*").alias("record_count"), F.count("reason").alias("rejected_rows")
+    )
+    sound_rows = F.col("record_count") - F.col("rejected_rows")
     if kind == "sessions":
-        stored = load.insert_sessions(sound, RECORD_ORDER)
+        stored = load.insert_sessions(sound, RECORD_ORDER).groupBy("source_file").count()
+        tally = tally.join(stored.toDF("file_name", "stored_rows"), "file_name", "left").fillna(0)
     else:
         load.append_hits(sound, FILE_ORDER)
-    tally = (
-        records.groupBy("file_name")
-        .agg(F.count("*").alias("record_count"), F.count("reason").alias("rejected_rows"))
-        .join(stored.groupBy("file_name").count(), "file_name", "left")
-        .withColumnRenamed("count", "stored_rows")
-        .fillna(0)
-        .withColumn("duplicate_rows", F.expr("record_count - rejected_rows - stored_rows"))
-    )
-    return tally, records.where("reason IS NOT NULL").select(*REJECTED_RECORDS.schema.fieldNames())
+        tally = tally.withColumn("stored_rows", sound_rows)
+    rejected = records.where("reason IS NOT NULL").select(*REJECTED_RECORDS.schema.fieldNames())
+    return tally.withColumn("duplicate_rows", sound_rows - F.col("stored_rows")), rejected

@@ -1,5 +1,7 @@
 """The incremental load: JSON envelopes into the store, each file exactly once."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
@@ -73,12 +75,15 @@ def load_envelopes(store: Store, files: DataFrame, strict: bool = False) -> Data
     log (same name, same content) is not loaded again and is reported with its earlier outcome.
     Only a file that was in conflict can be offered again, to a load that is not strict.
     """
-    checked = materialize(check_files(files))
-    is_final = F.lit(True) if strict else ~has_status(CONFLICT)
-    fresh = not_yet_logged(checked, store.create().tables.snapshot(), INBOX_LOG, is_final)
+    checked = materialize(check_files(files), store.spark)
+    fresh, before = checked.where(~has_status(IGNORED)), store.create().tables.snapshot()
+    if before.was_written(INBOX_LOG):
+        is_final = F.lit(True) if strict else ~has_status(CONFLICT)
+        unlogged = not_yet_logged(checked, before, INBOX_LOG, is_final).select("file_id")
+        fresh = lookup_join(fresh, unlogged, "file_id", "left_semi")
     if not fresh.isEmpty():
         with scratch_scope(), store.load() as load:
-            _store_files(load, _mark_conflicts(load, fresh) if strict else fresh)
+            _store_files(load, _mark_conflicts(load, fresh) if strict else fresh, strict)
     logged = store.tables.read(INBOX_LOG).join(checked.select("file_id"), "file_id", "left_semi")
     ignored = checked.where(has_status(IGNORED)).select("file_name", "arrived_at", "status")
     return logged.unionByName(ignored, allowMissingColumns=True).drop("file_id").fillna(0)
@@ -95,12 +100,14 @@ def _mark_conflicts(load: Load, files: DataFrame) -> DataFrame:
     )
 
 
-def _store_files(load: Load, files: DataFrame) -> None:
+def _store_files(load: Load, files: DataFrame, ids_are_new: bool) -> None:
     sound = files.where(has_status(SOUND))
+    insert = partial(load.insert_sessions, order=RECORD_ORDER)
+    add_sessions = load.append_sessions if ids_are_new else insert
     inserted, *_ = side_by_side(
         files.sparkSession,
         [
-            lambda: load.insert_sessions(unpack(sound, "sessions"), RECORD_ORDER),
+            lambda: add_sessions(unpack(sound, "sessions")),
             lambda: load.append_hits(unpack(sound, "hits"), FILE_ORDER),
             lambda: quarantine(load.draft, files),
         ],

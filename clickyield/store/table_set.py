@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,18 +21,25 @@ from clickyield.store.commits import CommitLog
 
 # Upserts are folded together when a table has this many waiting beside its main rows.
 MAX_UPSERT_PARTS = 16
+# This many appended parts of one generation are merged into one part of the next.
+MERGED_PARTS = 16
 
 _PART = "part"
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's definition. `key` is needed for upserts; `partition_by` become subfolders."""
+    """A table's definition. `key` is needed for upserts; `partition_by` become subfolders.
+
+    With `sort_by`, rows are sorted across files, so that Parquet statistics let a lookup skip most
+    of them. It should end in a unique column, which splits a frequent value between tasks.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
 
 class Snapshot:
@@ -43,6 +51,7 @@ class Snapshot:
         self.version = version
         self.parts: dict[str, list[str]] = record.get("parts", {})
         self.upserts: dict[str, list[str]] = record.get("upserts", {})
+        self.appends: dict[str, int] = record.get("appends", {})
         self.marks: dict[str, Any] = record.get("marks", {})
 
     def was_written(self, table: Table) -> bool:
@@ -81,9 +90,19 @@ class Draft(Snapshot):
         self.folders: list[filesystem.OwnFolder] = []
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as read back."""
+        """Add rows, and return them as read back.
+
+        Parts are merged as the digits of a counter carry over. After n appends, a read lists about
+        log n folders, and each row has been rewritten as many times.
+        """
         part = self._write(table, rows)
         self.parts.setdefault(table.name, []).append(part)
+        counter = self.appends[table.name] = self.appends.get(table.name, 0) + 1
+        generations = next(n for n in count() if counter % MERGED_PARTS ** (n + 1))
+        if generations:
+            newest = slice(-generations * (MERGED_PARTS - 1) - 1, None)
+            merged = self._scan(table, self.parts[table.name][newest])
+            self.parts[table.name][newest] = [self._write(table, _evened(table, merged))]
         return self._scan(table, [part]).drop(_PART)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
@@ -93,12 +112,13 @@ class Draft(Snapshot):
 
     def compact(self, table: Table) -> None:
         """Rewrite the table in files of an even, efficient size."""
-        self.replace(table, self.read(table).hint("rebalance"))
+        self.replace(table, _evened(table, self.read(table)))
 
     def clear(self, table: Table) -> None:
         """Make the table empty."""
         self.parts[table.name] = []
         self.upserts.pop(table.name, None)
+        self.appends.pop(table.name, None)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert or replace rows, one per key, without rewriting the others."""
@@ -121,10 +141,19 @@ class Draft(Snapshot):
         label = f"{_PART}={self.version:010d}-{len(self.folders):04d}"
         folder = filesystem.OwnFolder(self.spark, f"{self.location}/{table.name}", label)
         self.folders.append(folder)
-        conform(rows, table.schema).write.partitionBy(*table.partition_by).parquet(folder.location)
+        rows = conform(rows, table.schema)
+        if table.sort_by:
+            order = (*table.partition_by, *table.sort_by)
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows.write.partitionBy(*table.partition_by).parquet(folder.location)
         return folder.name
 
 
+def _evened(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows that will fill files of an efficient size. Sorting does that by itself."""
+    return rows if table.sort_by else rows.hint("rebalance")
+
+
 class TableSet:
     """The tables at one location."""
 
@@ -150,7 +179,7 @@ class TableSet:
             for folder in draft.folders:
                 folder.remove()
             raise
-        record = {"parts": draft.parts, "upserts": draft.upserts, "marks": draft.marks}
+        record = {name: getattr(draft, name) for name in ("parts", "upserts", "appends", "marks")}
         self._log.add(draft.version, record)
 
     def superseded_folders(self) -> list[str]:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +22,8 @@ from clickyield.schemas import CREATED_AT, HIT, SESSION, schema_of
 from clickyield.scratch import materialize
 from clickyield.store.table_set import Draft, Table, TableSet
 
-SESSION_BUCKETS = 16
-SOURCE_BUCKETS = 4
 SCHEMA_FILE = "schema.sql"
+LAYOUT_FILE = "layout.json"
 
 STORED_SCHEMAS = {
     "sessions": schema_of(*SESSION, CREATED_AT),
@@ -36,20 +37,31 @@ SESSIONS = Table(
     schema_of(
         *STORED_SCHEMAS["sessions"],
         *LINEAGE,
+        file_id=StringType(),
         visit_period=StringType(),
         source_bucket=IntegerType(),
     ),
     partition_by=("visit_period", "source_bucket"),
+    sort_by=("utm_source", "visit_date", "session_id"),
 )
 HITS = Table(
     "hits",
     schema_of(*STORED_SCHEMAS["hits"], *LINEAGE, session_bucket=IntegerType()),
     partition_by=("session_bucket",),
+    sort_by=("session_id", "id"),
 )
 
 _LAST_HIT_ID = "last_hit_id"
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How many subfolders share the hits, and each month's sessions. A lookup lists only one."""
+
+    session_buckets: int = 16
+    source_buckets: int = 4
+
+
 class KeyConflictError(ValueError):
     """A strict append met session ids that are taken. `conflicts` lists them."""
 
@@ -62,27 +74,13 @@ def _bucket(value: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(buckets)).cast("int")
 
 
-def _clustered(rows: DataFrame, *order: str) -> DataFrame:
-    """Sort rows across files, so that Parquet statistics let a lookup skip nearly all of them.
-
-    The order ends in a unique column, which splits even the most frequent value between tasks.
-    """
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-
-
-def _lay_out_sessions(rows: DataFrame) -> DataFrame:
-    subfolders = {
-        "visit_period": month_period(F.col("visit_date")),
-        "source_bucket": _bucket(F.col("utm_source"), SOURCE_BUCKETS),
-    }
-    order = (*subfolders, "utm_source", "visit_date", "session_id")
-    return _clustered(rows.withColumns(subfolders), *order)
-
-
-def _lay_out_hits(rows: DataFrame) -> DataFrame:
-    bucket = _bucket(F.col("session_id"), SESSION_BUCKETS)
-    order = ("session_bucket", "session_id", "id")
-    return _clustered(rows.withColumn("session_bucket", bucket), *order)
+def _with_subfolders(rows: DataFrame, table: Table, layout: Layout) -> DataFrame:
+    if table is HITS:
+        bucket = _bucket(F.col("session_id"), layout.session_buckets)
+        return rows.withColumn("session_bucket", bucket)
+    period = month_period(F.col("visit_date"))
+    bucket = _bucket(F.col("utm_source"), layout.source_buckets)
+    return rows.withColumns({"visit_period": period, "source_bucket": bucket})
 
 
 def _shown(rows: DataFrame, table: Table, with_lineage: bool) -> DataFrame:
@@ -97,15 +95,14 @@ class Load:
     `created_at` is the time of the load unless a row brings its own.
     """
 
-    def __init__(self, draft: Draft):
+    def __init__(self, draft: Draft, layout: Layout):
         self.draft = draft
+        self.layout = layout
         self.started_at = datetime.now(UTC)
 
     def insert_sessions(self, offered: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Add and return the sessions whose id is new. The stored row wins, then the first."""
-        new = materialize(new_visits(offered, order, self.draft.read(SESSIONS)))
-        self.append_sessions(new)
-        return new
+        """Add the sessions whose id is new, and return them as stored. The first of an id wins."""
+        return self.append_sessions(new_visits(offered, order, self.draft.read(SESSIONS)))
 
     def append_sessions_strictly(self, offered: DataFrame, file_order: Sequence[str]) -> None:
         """Add all the sessions, or raise `KeyConflictError` if any id would occur twice."""
@@ -114,25 +111,25 @@ class Load:
             raise KeyConflictError(conflicts)
         self.append_sessions(offered)
 
-    def append_sessions(self, sessions: DataFrame) -> None:
+    def append_sessions(self, sessions: DataFrame) -> DataFrame:
         """Add sessions whose ids the caller knows to be distinct, present and new."""
-        self.draft.append(SESSIONS, _lay_out_sessions(self._stamped(sessions, SESSIONS)))
+        return self._append(SESSIONS, sessions)
 
     def append_hits(self, hits: DataFrame, file_order: Sequence[str]) -> None:
         """Add all the hits. Their ids go on from the highest, by `file_order`, then `record_no`."""
         last_id = self.draft.marks.get(_LAST_HIT_ID, 0)
-        numbered = number_records(hits, file_order, after=last_id)
-        written = self.draft.append(HITS, _lay_out_hits(self._stamped(numbered, HITS)))
-        self.draft.marks[_LAST_HIT_ID] = written.agg(F.max("id")).first()[0] or last_id
+        numbered, self.draft.marks[_LAST_HIT_ID] = number_records(hits, file_order, after=last_id)
+        self._append(HITS, numbered)
 
-    def _stamped(self, rows: DataFrame, table: Table) -> DataFrame:
+    def _append(self, table: Table, rows: DataFrame) -> DataFrame:
         typed = conform(rows.withColumnRenamed("file_name", "source_file"), table.schema)
-        return typed.withColumns(
+        stamped = typed.withColumns(
             {
                 "stamp_supplied": F.col("created_at").isNotNull(),
                 "created_at": F.coalesce("created_at", F.lit(self.started_at)),
             }
         )
+        return self.draft.append(table, _with_subfolders(stamped, table, self.layout))
 
 
 class Store:
@@ -146,11 +143,21 @@ class Store:
     def exists(self) -> bool:
         return filesystem.exists(self.spark, f"{self.location}/{SCHEMA_FILE}")
 
-    def create(self) -> Store:
+    def layout(self) -> Layout:
+        """The layout that the store was created with."""
+        location = f"{self.location}/{LAYOUT_FILE}"
+        if not filesystem.exists(self.spark, location):
+            return Layout()
+        return Layout(**json.loads(filesystem.read_text(self.spark, location)))
+
+    def create(self, layout: Layout = Layout()) -> Store:
         """Create the two empty tables and their schema file, unless the store exists."""
         if not self.exists():
             for table in (SESSIONS, HITS):
                 filesystem.make_folder(self.spark, f"{self.location}/{table.name}")
+            if layout != self.layout():
+                settings = json.dumps(asdict(layout))
+                filesystem.create_text(self.spark, f"{self.location}/{LAYOUT_FILE}", settings)
             filesystem.create_text(self.spark, f"{self.location}/{SCHEMA_FILE}", self.ddl())
         return self
 
@@ -167,15 +174,13 @@ class Store:
     def load(self) -> Iterator[Load]:
         """Start a load. Readers see all of it once the block succeeds, and otherwise none of it."""
         with self.create().tables.change() as draft:
-            yield Load(draft)
+            yield Load(draft, self.layout())
 
     def compact(self, logs: Sequence[Table] = ()) -> None:
         """Rewrite what many loads have added as one set of files per table, the `logs` included."""
         with self.tables.change() as draft:
-            for log in filter(draft.was_written, logs):
-                draft.compact(log)
-            draft.replace(SESSIONS, _lay_out_sessions(draft.read(SESSIONS)))
-            draft.replace(HITS, _lay_out_hits(draft.read(HITS)))
+            for table in filter(draft.was_written, [*logs, SESSIONS, HITS]):
+                draft.compact(table)
 
     def last_hit_id(self) -> int:
         return self.tables.snapshot().marks.get(_LAST_HIT_ID, 0)
@@ -196,7 +201,8 @@ class Store:
 
     def hits_of_session(self, session_id: str) -> DataFrame:
         """Reads one subfolder, and in it only the files whose id range covers the session."""
-        subfolder = F.col("session_bucket") == _bucket(F.lit(session_id), SESSION_BUCKETS)
+        bucket = _bucket(F.lit(session_id), self.layout().session_buckets)
+        subfolder = F.col("session_bucket") == bucket
         return self._look_up(HITS, subfolder & (F.col("session_id") == session_id))
 
     def sessions_on(self, day: date) -> DataFrame:
@@ -206,7 +212,7 @@ class Store:
 
     def sessions_from(self, source: str) -> DataFrame:
         """Reads one subfolder per month, and in it only the files whose range covers the source."""
-        subfolder = F.col("source_bucket") == _bucket(F.lit(source), SOURCE_BUCKETS)
+        subfolder = F.col("source_bucket") == _bucket(F.lit(source), self.layout().source_buckets)
         return self._look_up(SESSIONS, subfolder & (F.col("utm_source") == source))
 
     def _look_up(self, table: Table, condition: Column) -> DataFrame:

@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from clickyield.operators.cleaning import first_visits
 from clickyield.operators.labelling import with_activity, with_outcome
 from clickyield.schemas import ANALYSIS_HIT_FIELDS, HIT_FIELDS, SESSION_FIELDS
+from clickyield.scratch import materialize
 from clickyield.sources import csv_exports
+from clickyield.sources.csv_files import PASSED_OVER, CsvExports, read_csv_files
 from clickyield.sources.tables import has_table, read_table, read_terms
 from clickyield.store.traffic_store import Store
 from clickyield.terms import BusinessTerms
 
+type Source = str | CsvExports
+
 
 class Traffic(ABC):
     """The traffic at one location. Nothing is opened until it is used."""
@@ -20,7 +24,7 @@ class Traffic(ABC):
     # The columns of `sessions` that say which of two rows with the same id came first.
     row_order: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, location: str, terms: BusinessTerms | None = None):
+    def __init__(self, spark: SparkSession, location: Source, terms: BusinessTerms | None = None):
         self.spark = spark
         self.location = location
         self._given_terms = terms
@@ -41,6 +45,8 @@ class Traffic(ABC):
 
     @cached_property
     def terms(self) -> BusinessTerms:
+        if isinstance(self.location, CsvExports):
+            return self._given_terms or BusinessTerms()
         return self._given_terms or read_terms(self.spark, self.location)
 
     @property
@@ -89,21 +95,21 @@ class TableTraffic(Traffic):
 
 
 class CsvTraffic(Traffic):
-    """A folder of CSV exports. A value that does not fit its type counts as missing."""
+    """Loose CSV exports. A value that does not fit its type counts as missing."""
 
     row_order = csv_exports.RECORD_ORDER
 
     @cached_property
     def _files(self) -> DataFrame:
-        files = csv_exports.read_csv_folder(self.spark, self.location)
-        if files.isEmpty():
+        files = read_csv_files(self.spark, self.location)
+        if files.where(files.kind != PASSED_OVER).isEmpty():
             raise FileNotFoundError(f"no store, tables or CSV exports at {self.location}")
         return files
 
     @cached_property
     def sessions(self) -> DataFrame:
         records = csv_exports.read_records(self._files, "sessions")
-        return records.select(*self.row_order, *SESSION_FIELDS)
+        return materialize(records.select(*self.row_order, *SESSION_FIELDS))
 
     @cached_property
     def hits(self) -> DataFrame:
@@ -136,11 +142,15 @@ class StoredTraffic(Traffic):
         return self.sessions
 
 
-def open_traffic(spark: SparkSession, location: str, terms: BusinessTerms | None = None) -> Traffic:
-    """Open a folder of Parquet tables, a store or a folder of CSV exports, whichever it is.
+def open_traffic(
+    spark: SparkSession, location: Source, terms: BusinessTerms | None = None
+) -> Traffic:
+    """Open a folder of Parquet tables, a store, a folder of CSV exports, or named exports.
 
     Without `terms`, those of the folder's `business_terms` table apply, or else the built-in ones.
     """
+    if isinstance(location, CsvExports):
+        return CsvTraffic(spark, location, terms)
     if has_table(spark, location, "web_sessions") or has_table(spark, location, "web_hits"):
         return TableTraffic(spark, location, terms)
     if Store(spark, location).exists():

@@ -8,10 +8,11 @@ import pytest
 from clickyield.jobs import loading
 from clickyield.jobs.exports import export_envelopes
 from clickyield.operators import key_conflicts
+from clickyield.plans.loads import inbox_ingest_job
 from clickyield.plans.scans import envelope_sessions_scan, inbox_quarantine
 from clickyield.plans.visits import label_visits, visit_hit_counts
 from clickyield.schemas import INBOX_FILE
-from clickyield.sources.folders import write_files
+from clickyield.sources.folders import list_files, write_files
 from clickyield.store.inbox_load import REJECTED_FILES, load_envelopes
 from clickyield.store.traffic_store import Load, Store
 from tests.support import envelope, frame, inbox, inbox_rows, rows
@@ -25,6 +26,7 @@ class Folders:
     def __init__(self, spark, root):
         self.spark = spark
         self.inbox, self.archive = root / "in box", root / "archive"
+        self.quarantine = root / "archive-quarantine"
         self.store = Store(spark, str(root / "store"))
         self.inbox.mkdir()
         self.clock = 1_700_000_000
@@ -74,7 +76,7 @@ def test_every_file_is_loaded_quarantined_or_left_alone(folders):
     ]
     assert names(folders.inbox) == ["upload.json.tmp"]
     assert names(folders.archive) == ["_again.json", "z.json"]
-    assert names(folders.inbox / "quarantine") == ["cut.json", "empty.json", "latin.json"]
+    assert names(folders.quarantine) == ["cut.json", "empty.json", "latin.json"]
     rejected = folders.store.tables.read(REJECTED_FILES)
     assert rows(rejected, "body") == [(None,), ("",), ('{"sessions": [',)]
     hits = rows(folders.store.hits(with_lineage=True), "id", "source_file")
@@ -168,7 +170,7 @@ def random_claims(seed):
 @pytest.mark.parametrize(
     ("files", "claims_per_task"),
     [
-        (random_claims(1), 25),
+        (random_claims(1), 8),
         (random_claims(2), 1_000),
         ([[f"k{n}", f"k{n + 1}"] for n in range(3_000)], 2_000),
         ([["hot", "hot"], *(["hot", f"own{n // 2}"] for n in range(300))], 100),
@@ -216,6 +218,27 @@ def test_an_envelope_export_moves_visits_to_another_store(spark, data_root, tmp_
 
 
 def test_unpacking_stays_inside_its_folder(spark, tmp_path):
-    with pytest.raises(Exception, match="not a file name"):
-        write_files(inbox(spark, {"../escape.json": "{}"}), str(tmp_path / "inbox"))
-    assert not (tmp_path / "escape.json").exists()
+    write_files(inbox(spark, {"../escape.json": "{}"}), str(tmp_path / "inbox"))
+    assert (names(tmp_path), len(names(tmp_path / "inbox"))) == ([], 1)
+
+
+def test_no_file_name_stops_the_load(spark, tmp_path):
+    statuses = {"2025/01/a.json": "loaded", "n" * 300 + ".json": "loaded", "bad/.json": "rejected"}
+    statuses |= dict.fromkeys(["quarantine", "", ".."], "ignored")
+    files = inbox_rows({name: "[" if "bad" in name else envelope([name]) for name in statuses})
+    report = inbox_ingest_job(spark, write_tables(tmp_path, inbox_files=files, web_sessions=[]))
+    assert dict(rows(report, "file_name", "status")) == statuses
+
+
+def test_a_listing_is_never_held_in_one_piece(spark, folders, monkeypatch):
+    folders.deliver({f"_{number}.json": "" for number in range(30)})
+    (folders.inbox / "subfolder.json").mkdir()
+    mounted = list_files(spark, str(folders.inbox))
+    assert [name for name, _ in rows(mounted)] == names(folders.inbox)
+
+    monkeypatch.setattr("clickyield.sources.folders.LISTING_PAGE", 10)
+    mount = "fs.viewfs.mounttable.remote.link./drop"
+    spark._jsc.hadoopConfiguration().set(mount, folders.inbox.parent.as_uri())
+    paged = list_files(spark, "viewfs://remote/drop/in box")
+    assert rows(paged) == rows(mounted)
+    assert min(len(mounted.inputFiles()), len(paged.inputFiles())) >= 3

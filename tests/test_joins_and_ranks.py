@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from clickyield.operators import joins
 from clickyield.operators.cleaning import keep_first
 from clickyield.operators.ranking import number_records, running_totals, top_by_visits
-from tests.support import frame, physical_plan, rows
+from tests.support import broadcast_keys, frame, physical_plan, rows
 
 KINDS = ["inner", "left", "left_semi", "left_anti"]
 
@@ -27,7 +27,7 @@ def lookup(spark):
 @pytest.mark.parametrize("how", KINDS)
 def test_a_salted_join_equals_a_plain_one(skewed, lookup, as_on_a_cluster, how):
     joined = joins.lookup_join(skewed, lookup, "key", how)
-    assert "Broadcast" not in physical_plan(joined)
+    assert not broadcast_keys(physical_plan(joined))
     assert rows(joined) == rows(skewed.join(lookup, "key", how))
 
 
@@ -37,13 +37,17 @@ def test_salting_spreads_even_identical_rows(skewed, lookup, as_on_a_cluster):
     assert max(loads.values()) < 9_000 / 3
 
 
+def test_keys_are_salted_by_their_share_of_the_rows(skewed):
+    assert rows(joins._hot_keys(skewed, "key")) == [(None, 2), ("robot", 8)]
+
+
 def test_a_lookup_is_broadcast_only_up_to_the_limit(skewed, lookup, configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     size = joins.measured_bytes(lookup)
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", size)
-    assert "BroadcastHashJoin" in physical_plan(joins.lookup_join(skewed, lookup, "key"))
+    assert broadcast_keys(physical_plan(joins.lookup_join(skewed, lookup, "key")))
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", size - 1)
-    assert "Broadcast" not in physical_plan(joins.lookup_join(skewed, lookup, "key"))
+    assert not broadcast_keys(physical_plan(joins.lookup_join(skewed, lookup, "key")))
 
 
 def test_keep_first_never_mixes_rows(spark):
@@ -82,5 +86,7 @@ def test_records_are_numbered_by_file_then_position(spark, as_on_a_cluster):
     files = [(turn % 5, f"f{turn:02d}", 1 + turn % 7) for turn in range(40)]
     data = sorted((day, name, n + 1) for day, name, size in files for n in range(size))
     records = frame(spark, "day int, name string, record_no bigint", data[::-1])
-    found = rows(number_records(records, ["day", "name"], 100), "id", "day", "name", "record_no")
+    numbered, last_id = number_records(records, ["day", "name"], 100)
+    found = rows(numbered, "id", "day", "name", "record_no")
+    assert last_id == 100 + len(data)
     assert found == [(number, *record) for number, record in enumerate(data, start=101)]
