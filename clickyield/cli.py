@@ -17,11 +17,13 @@ from clickyield.plans.catalog import named_queries
 from clickyield.schemas import BUSINESS_TERM
 from clickyield.scratch import scratch_scope
 from clickyield.session import build_session
+from clickyield.sources.csv_files import CsvExports
 from clickyield.sources.csv_output import write_csv
 from clickyield.store.commits import current_edition
-from clickyield.store.traffic_store import Store
-from clickyield.streaming.inbox import envelope_stream, ingest_envelope_stream
+from clickyield.store.traffic_store import Layout, Store
+from clickyield.streaming.inbox import watch_inbox
 from clickyield.terms import BusinessTerms
+from clickyield.traffic import Source
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | str]
 
@@ -43,14 +45,19 @@ def _terms(spark: SparkSession, args: argparse.Namespace) -> BusinessTerms | Non
     return BusinessTerms.from_table(spark.read.schema(BUSINESS_TERM).parquet(args.terms))
 
 
+def _source(location: str, args: argparse.Namespace) -> Source:
+    return CsvExports(sessions=location, hits=args.hits) if args.hits else location
+
+
 def _setup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """create the store if it is absent, and audit it"""
-    return loading.set_up_store(spark, args.store, args.tables).audit()
+    layout = Layout(session_buckets=args.session_buckets)
+    return loading.set_up_store(spark, args.store, args.tables, layout=layout).audit()
 
 
 def _bulk_load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """load CSV exports into the store"""
-    return loading.bulk_load(spark, args.exports, args.store)
+    return loading.bulk_load(spark, _source(args.exports, args), args.store)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -61,8 +68,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """load JSON files into the store as a stream"""
     store = Store(spark, args.store)
-    files = envelope_stream(spark, args.inbox, args.archive)
-    ingest_envelope_stream(files, store, args.every).awaitTermination()
+    watch_inbox(store, args.inbox, args.archive, args.every)
     return store.overview()
 
 
@@ -73,13 +79,13 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """publish all reports and hypothesis tests"""
-    return analysis.analyze(spark, args.source, args.output, _terms(spark, args))
+    return analysis.analyze(spark, _source(args.source, args), args.output, _terms(spark, args))
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """train and save a conversion model"""
     train = training.train_full if args.full else training.train_compact
-    return train(spark, args.source, args.model, _terms(spark, args)).leaderboard()
+    return train(spark, _source(args.source, args), args.model, _terms(spark, args)).leaderboard()
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -136,7 +142,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     setup = add("setup", _setup, "store")
     setup.add_argument("--tables", help="a folder of Parquet tables to fill a new store from")
-    add("bulk-load", _bulk_load, "exports", "store")
+    setup.add_argument(
+        "--session-buckets",
+        type=int,
+        default=Layout.session_buckets,
+        help="how many subfolders a new store spreads its hits over",
+    )
+    bulk_load = add("bulk-load", _bulk_load, "exports", "store")
     ingest = add("ingest", _ingest, "inbox", "archive", "store")
     ingest.add_argument("--strict", action="store_true", help="fail a file that repeats a session")
     watch = add("watch", _watch, "inbox", "store")
@@ -153,6 +165,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("export-envelopes", _export_envelopes, "source", "output")
     for command in (analyze, train, export_csv):
         command.add_argument("--terms", help="a Parquet table of business terms")
+    for command in (analyze, train, bulk_load):
+        hint = "the CSV file or folder of the hits; the first location then names the sessions"
+        command.add_argument("--hits", help=hint)
 
     queries = named_queries()
     query = add("query", _query)

@@ -1,14 +1,21 @@
 """Continuous loading of JSON envelopes into the store."""
 
+from contextlib import AbstractContextManager, nullcontext
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickyield.operators.cleaning import keep_first
+from clickyield.scratch import materialize, scratch_scope
 from clickyield.sources.envelopes import SUFFIX, file_id
-from clickyield.store.inbox_load import load_envelopes
+from clickyield.sources.folders import LISTING, list_files, read_files
+from clickyield.store.inbox_load import INBOX_LOG, load_envelopes
 from clickyield.store.traffic_store import Store
-from clickyield.streaming.runner import batch_bytes, start_batches
+from clickyield.streaming.runner import batch_bytes, file_stream, start_batches
+
+SWEEP_SECONDS = 300
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -17,13 +24,14 @@ def envelope_stream(spark: SparkSession, inbox: str, archive: str | None = None)
     """The `.json` files that land in a folder, as a stream of (file_name, arrived_at, body).
 
     With an `archive`, Spark moves each file there some time after its batch. Spark's file source
-    passes over empty files, names that start with `_` or `.`, and names it has seen before; use
-    `jobs.loading.drain_inbox` where senders do not keep to that.
+    passes over empty files, names that start with `_` or `.`, and names it has seen before;
+    `watch_inbox` loads those too.
     """
-    options = {"pathGlobFilter": f"*{SUFFIX}", "maxBytesPerTrigger": batch_bytes(spark)}
+    options = {"pathGlobFilter": f"*{SUFFIX}"}
     if archive:
         options |= {"cleanSource": "archive", "sourceArchiveDir": archive}
-    files = spark.readStream.load(inbox, "binaryFile", _BINARY_FILE, **options)
+    reader = file_stream(spark, _BINARY_FILE, batch_bytes(spark))
+    files = reader.load(inbox, "binaryFile", **options)
     return files.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("arrived_at"),
@@ -32,9 +40,12 @@ def envelope_stream(spark: SparkSession, inbox: str, archive: str | None = None)
 
 
 def ingest_envelope_stream(
-    files: DataFrame, store: Store, every: str | None = None
+    files: DataFrame,
+    store: Store,
+    every: str | None = None,
+    turn: AbstractContextManager = nullcontext(),
 ) -> StreamingQuery:
-    """Load each batch of files with `load_envelopes`.
+    """Load each batch of files with `load_envelopes`, while holding the lock `turn`.
 
     The store's log marks files as consumed in the same commit as their rows, so a batch that is
     repeated after a stop finds its files logged and changes nothing.
@@ -42,6 +53,37 @@ def ingest_envelope_stream(
 
     def load(batch: DataFrame, _: int) -> None:
         distinct = keep_first(batch.withColumn("copy_of", file_id()), ["copy_of"], ["arrived_at"])
-        load_envelopes(store, distinct.drop("copy_of"))
+        with turn:
+            load_envelopes(store, distinct.drop("copy_of"))
+
+    checkpoint = f"{store.create().location}/_checkpoint"
+    return start_batches(files, checkpoint, load, every, stateful=False)
+
+
+def watch_inbox(
+    store: Store, inbox: str, archive: str | None = None, every: str | None = None
+) -> None:
+    """Stream an inbox into the store until it has caught up or, with `every`, for good.
+
+    The files that the stream passes over are loaded by a sweep, every few minutes and at the end.
+    They stay in the inbox, and the store's log keeps them from being loaded twice.
+    """
+    turn = Lock()
+    query = ingest_envelope_stream(envelope_stream(store.spark, inbox, archive), store, every, turn)
+    try:
+        has_ended = False
+        while not has_ended:
+            has_ended = query.awaitTermination(SWEEP_SECONDS)
+            # While the stream has a backlog, a sweep would take all of it in a single load.
+            if has_ended or not query.status["isDataAvailable"]:
+                with turn, scratch_scope():
+                    _sweep(store, inbox)
+    finally:
+        query.stop()
+
 
-    return start_batches(files, f"{store.create().location}/_checkpoint", load, every)
+def _sweep(store: Store, inbox: str) -> None:
+    waiting = list_files(store.spark, inbox).where(F.col("file_name").endswith(SUFFIX))
+    unlogged = materialize(waiting.join(store.tables.read(INBOX_LOG), LISTING.names, "left_anti"))
+    if not unlogged.isEmpty():
+        load_envelopes(store, read_files(unlogged, inbox, SUFFIX))

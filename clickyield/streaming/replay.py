@@ -7,34 +7,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickyield import filesystem
+from clickyield.operators.joins import measured_bytes
 from clickyield.scratch import scratch_location
+from clickyield.streaming.runner import batch_bytes, file_stream
 
 
 def replay_in_order(
     table: DataFrame,
     position: Column,
     start: Callable[[DataFrame], StreamingQuery],
-    deliveries: int = 2,
+    deliveries: int | None = None,
 ) -> None:
     """Deliver the rows in rising stretches of the numeric `position`, one micro-batch each.
 
     The files of a table say nothing about the order of its rows, so the rows are regrouped in one
     pass without a shuffle. `start` is called for each delivery and resumes from its checkpoint.
-    Rows with equal positions arrive together.
+    Rows with equal positions arrive together. By default there are as many deliveries as it takes
+    to keep each within `batch_bytes`.
     """
     spark = table.sparkSession
+    deliveries = deliveries or measured_bytes(table) // batch_bytes(spark) + 1
     folder = scratch_location(spark, "replay")
     placed = table.withColumn("_position", position.cast("double"))
     shares = [step / deliveries for step in range(1, deliveries + 1)]
     cuts = placed.approxQuantile("_position", shares, 0.1 / deliveries)[:-1]
-    delivery = sum(((F.col("_position") > cut).cast("int") for cut in cuts), F.lit(0))
-    numbered = placed.withColumn("delivery", F.coalesce(delivery, F.lit(0))).drop("_position")
+    passed = F.filter(F.lit(cuts).cast("array<double>"), lambda cut: F.col("_position") > cut)
+    numbered = placed.withColumn("delivery", F.size(passed)).drop("_position")
     numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting")
 
     filesystem.make_folder(spark, f"{folder}/delivered")
-    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-    # All files were written at once, so their age must not count against the later deliveries.
-    stream = reader.option("maxFileAge", "3650d").parquet(f"{folder}/delivered")
+    reader = file_stream(spark, table.schema, None).option("recursiveFileLookup", True)
+    stream = reader.parquet(f"{folder}/delivered")
     for number in range(deliveries):
         waiting = f"{folder}/waiting/delivery={number}"
         if filesystem.exists(spark, waiting):

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickyield.scratch import materialize, scratch_scope
@@ -13,6 +13,8 @@ from clickyield.store.table_set import Draft, TableSet
 
 BATCH_BYTES_PER_PARTITION = 256 * 1024 * 1024
 
+_ANY_AGE = "100000d"
+
 # State never expires, so it belongs on disk rather than on the heap. A cluster's own choice wins.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,13 +29,24 @@ def batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
 
 
+def file_stream(
+    spark: SparkSession, schema: StructType | str, bytes_per_batch: int | None
+) -> DataStreamReader:
+    """The reader behind every stream of files. Without a byte limit, a batch takes all new files.
+
+    By default Spark silently ignores a file that is a week older than the newest it has seen, which
+    a restored or moved backfill easily is. Here no file is ever too old.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader
+
+
 def parquet_stream(
     spark: SparkSession, location: str, schema: StructType, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """A Parquet file or a growing folder of them as a stream, read in place, oldest file first."""
     parent, _, name = location.rstrip("/").rpartition("/")
-    limit = bytes_per_batch or batch_bytes(spark)
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", limit)
+    reader = file_stream(spark, schema, bytes_per_batch or batch_bytes(spark))
     # The file source accepts a single file only when it is named by a pattern.
     return reader.parquet(f"{parent or '.'}/{{{name}}}")
 
@@ -56,18 +69,20 @@ def start_batches(
     checkpoint: str,
     handle: Callable[[DataFrame, int], None],
     every: str | None = None,
+    stateful: bool = True,
 ) -> StreamingQuery:
     """Call `handle` with the new or updated rows of each micro-batch, and the batch's number.
 
     The query stops once it has caught up, unless `every` gives an interval such as "1 minute".
-    Each batch is materialized first: it is computed once however often `handle` reads it, and the
-    state of an aggregation is saved even if `handle` has nothing left to do.
+    The batch of a `stateful` stream is materialized first: it is computed once however often
+    `handle` reads it, and its state is saved even if `handle` has nothing left to do. Any other
+    batch is read where it lies.
     """
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         with scratch_scope():
-            handle(materialize(batch, spark), batch_no)
+            handle(materialize(batch, spark) if stateful else batch, batch_no)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -80,6 +95,7 @@ def start_committing(
     location: str,
     apply: Callable[[Draft, DataFrame], object],
     every: str | None = None,
+    stateful: bool = True,
 ) -> StreamingQuery:
     """Let `apply` write each micro-batch to the tables at `location`, exactly once.
 
@@ -97,4 +113,4 @@ def start_committing(
                 apply(draft, batch)
                 draft.marks["batch_no"] = batch_no
 
-    return start_batches(stream, f"{location}/_checkpoint", commit, every)
+    return start_batches(stream, f"{location}/_checkpoint", commit, every, stateful)

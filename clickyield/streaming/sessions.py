@@ -25,4 +25,4 @@ def keep_first_sessions(
         draft.append(SESSIONS_WITHOUT_ID, batch.where("session_id IS NULL"))
         draft.append(FIRST_SESSIONS, new_visits(batch, ["line_no"], draft.read(FIRST_SESSIONS)))
 
-    return start_committing(sessions, location, apply, every)
+    return start_committing(sessions, location, apply, every, stateful=False)

@@ -196,3 +196,37 @@ def test_a_replay_delivers_rising_stretches_and_keeps_ties_together(spark, tmp_p
     assert len(seen) == 3
     assert [row for batch in seen for row in batch] == rows(table, "position")
     assert all(earlier[-1] < later[0] for earlier, later in zip(seen, seen[1:]))
+
+
+@pytest.mark.parametrize(("size", "batches"), [(90, 1), (390, 4)])
+def test_the_number_of_deliveries_follows_the_size(spark, tmp_path, monkeypatch, size, batches):
+    monkeypatch.setattr("clickyield.streaming.runner.BATCH_BYTES_PER_PARTITION", 400)
+    seen = []
+
+    def start(stream):
+        return start_batches(stream, str(tmp_path), lambda batch, _: seen.append(batch.count()))
+
+    replay_in_order(spark.range(size), F.col("id"), start)
+    assert (len(seen), sum(seen)) == (batches, size)
+
+
+def test_a_resumed_stream_takes_a_file_that_is_years_old(spark, terms, tables, tmp_path):
+    folder = tmp_path / "landing"
+    for session_id, moment in [("fresh", None), ("restored", (86_400, 86_400))]:
+        write_tables(folder, web_hits=[{"session_id": session_id}])
+        os.utime((folder / "web_hits.parquet").rename(folder / f"{session_id}.parquet"), moment)
+        stream = parquet_stream(spark, str(folder), SCHEMAS["web_hits"])
+        hits.track_session_outcomes(stream, terms, tables.location).awaitTermination()
+    assert rows(tables.read(hits.SESSION_OUTCOMES), "session_id") == [("fresh",), ("restored",)]
+
+
+def test_watching_also_loads_what_the_file_source_passes_over(spark, tmp_path):
+    folder, store = tmp_path / "inbox", Store(spark, str(tmp_path / "store"))
+    folder.mkdir()
+    first, reused, hidden = (envelope(hits=[name]) for name in ("first", "reused", "hidden"))
+    for delivery in ({"a.json": first}, {"a.json": reused, "_b.json": hidden, "c.json": ""}, {}):
+        for name, body in delivery.items():
+            (folder / name).write_text(body)
+        inbox.watch_inbox(store, str(folder))
+    assert rows(store.hits(), "session_id") == [("first",), ("hidden",), ("reused",)]
+    assert rows(store.tables.read(REJECTED_FILES), "file_name") == [("c.json",)]
