@@ -25,6 +25,10 @@ from clickyield.terms import BusinessTerms
 # A class needs this many visits to appear on both sides of a split.
 MIN_CLASS_VISITS = 3
 
+ROWS_PER_TASK = 100_000
+_FEWEST_ROWS_PER_TASK = 2_000
+_FEW_TASKS = 8
+
 _MODEL_INPUTS = (
     "visit_date",
     "visit_time",
@@ -105,17 +109,19 @@ class Split:
         return sum(self.test_sizes.values())
 
 
-def _laid_out(featured: DataFrame, rows: int, classifier: Classifier, *key: str) -> DataFrame:
+def training_tasks(rows: int) -> int:
+    """One task per `ROWS_PER_TASK`, but a few even for a small table. The cluster plays no part."""
+    return max(math.ceil(rows / ROWS_PER_TASK), min(rows // _FEWEST_ROWS_PER_TASK + 1, _FEW_TASKS))
+
+
+def _laid_out(featured: DataFrame, rows: int, *key: str) -> DataFrame:
     """What a solver reads, partitioned and sorted by a unique key so that seeded fits repeat.
 
-    Every pass costs each task its share of the rows plus one set of statistics to merge. The sum
-    is least when the number of tasks grows with the square root of the rows; a power of two fills
-    the usual core counts evenly. The checkpoint keeps hundreds of passes from carrying, or after a
-    lost executor repeating, the work before them.
+    The checkpoint keeps hundreds of passes from carrying, or after a lost executor repeating, the
+    work before them.
     """
     enable_checkpoints(featured.sparkSession)
-    tasks = 2 ** max(0, math.floor(math.log2(2 * rows * classifier.row_cost) / 2))
-    ordered = featured.repartition(tasks, *key).sortWithinPartitions(*key)
+    ordered = featured.repartition(training_tasks(rows), *key).sortWithinPartitions(*key)
     return ordered.select(VECTOR, TARGET, WEIGHT).checkpoint()
 
 
@@ -133,9 +139,9 @@ def fit_models(
     weighted = codes.encode(with_clock(train)).withColumns(
         {VECTOR: feature_vector(feature_columns(features, terms)), WEIGHT: balanced_weight(sizes)}
     )
+    matrix = _laid_out(weighted, rows, "session_id")
 
     def fit(classifier: Classifier) -> ConversionModel:
-        matrix = _laid_out(weighted, rows, classifier, "session_id")
         fitted = classifier.estimator(rows).fit(matrix)
         return ConversionModel(classifier.name, fitted, features, codes, terms)
 
@@ -156,10 +162,11 @@ def fit_and_test(
     features: tuple[str, ...],
     terms: BusinessTerms,
 ) -> list[ConversionModel]:
-    """`fit_models`, with each model's exact ROC area on the `test` examples."""
+    """`fit_models`, with each model's scores and exact ROC area on the `test` examples."""
 
     def tested(model: ConversionModel) -> ConversionModel:
-        return replace(model, test_auc=roc_area(scores_of(model, test)).first()["auc"])
+        scores = materialize(scores_of(model, test))
+        return replace(model, test_auc=roc_area(scores).first()["auc"], test_scores=scores)
 
     models = fit_models(train, classifiers, features, terms)
     return side_by_side(train.sparkSession, [partial(tested, model) for model in models])
@@ -179,7 +186,7 @@ def fit_coefficients(
     require_both_classes(sizes, at_least=1)
     logistic = Logistic()
     vectors = cells.withColumn(VECTOR, feature_vector([F.col(name) for name in features]))
-    matrix = _laid_out(vectors, cells.count(), logistic, TARGET, *features)
+    matrix = _laid_out(vectors, cells.count(), TARGET, *features)
     estimator = logistic.estimator(sum(sizes.values())).setWeightCol(WEIGHT).setTol(0.0)
     fitted = estimator.fit(matrix)
     start = np.append(fitted.coefficients.toArray(), fitted.intercept)

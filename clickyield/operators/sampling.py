@@ -8,7 +8,7 @@ These operators read their input more than once; give them a materialized frame.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -29,12 +29,15 @@ def _lot(seed: int, purpose: str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), "session_id")
 
 
-def _shuffled(visits: DataFrame, strata: Sequence[str], seed: int, purpose: str) -> DataFrame:
+def _shuffled(
+    visits: DataFrame, strata: Sequence[str], seed: int, purpose: str, share: float = 1.0
+) -> DataFrame:
     """Put each stratum in random order: `_AHEAD` visits come earlier, out of `_SIZE`.
 
-    The leading bits of the hash cut even a stratum that holds most rows into equal slices.
+    The leading bits of the hash cut even a stratum that holds most rows into equal slices. If only
+    the lowest `share` of the hashes occurs, more bits are taken.
     """
-    slice_bits = (4 * shuffle_partitions(visits.sparkSession)).bit_length()
+    slice_bits = math.ceil(4 * shuffle_partitions(visits.sparkSession) / share).bit_length()
     sliced = visits.withColumn("_lot", _lot(seed, purpose)).withColumns(
         {SLICE: F.shiftright("_lot", 64 - slice_bits), "_one": F.lit(1)}
     )
@@ -42,18 +45,25 @@ def _shuffled(visits: DataFrame, strata: Sequence[str], seed: int, purpose: str)
     return ordered.drop("_lot", "_one")
 
 
-def exact_sample(visits: DataFrame, size: int, seed: int = SEED) -> DataFrame:
-    """Exactly `size` different visits, each equally likely; all of them if there are fewer."""
-    available = visits.count()
+def exact_sample(
+    visits: DataFrame, size: int, seed: int = SEED, available: int | None = None
+) -> DataFrame:
+    """The `size` visits with the lowest hashes, so each is equally likely; all if there are fewer.
+
+    A large table is first thinned to little more than needed. That filter reaches the scans under
+    `visits`, so they need not be materialized if their number is given as `available`.
+    """
+    available = visits.count() if available is None else available
     if available <= size:
         return visits
-    # Thin a large table to a little more than needed, so that only that much is shuffled.
     share = (size + 10 * math.sqrt(size) + 100) / available
-    if share < 1:
-        thinned = materialize(visits.where(_lot(seed, "thin") < int((share - 0.5) * 2**64)))
-        if thinned.count() >= size:
-            visits = thinned
-    return _shuffled(visits, (), seed, "sample").where(F.col(_AHEAD) < size).drop(_AHEAD, _SIZE)
+    while True:
+        highest = min(int((share - 0.5) * 2**64), 2**63 - 1)
+        thinned = materialize(visits.where(_lot(seed, "sample") <= highest))
+        if share >= 1 or thinned.count() >= size:
+            shuffled = _shuffled(thinned, (), seed, "sample", min(share, 1))
+            return shuffled.where(F.col(_AHEAD) < size).drop(_AHEAD, _SIZE)
+        share *= 2
 
 
 def with_holdout(
@@ -73,14 +83,21 @@ def with_folds(visits: DataFrame, label: str, folds: int, seed: int = SEED) -> D
 
 
 def sampled_conversion(
-    labelled: DataFrame, dimension: str, share: Fraction = Fraction(1, 10), seed: int = SEED
+    visits: DataFrame,
+    dimension: str,
+    share: Fraction = Fraction(1, 10),
+    seed: int = SEED,
+    label: Callable[[DataFrame], DataFrame] = lambda labelled: labelled,
 ) -> DataFrame:
-    """Estimate each value's conversion rate from at least `share` of its visits."""
-    visits = labelled.select("session_id", dimension, "converted").dropna(subset=[dimension])
+    """Estimate each value's conversion rate from at least `share` of its visits.
+
+    `label` adds `converted` to the drawn visits, unless all of them have it already.
+    """
     drawn = F.col(_AHEAD) * share.denominator < F.col(_SIZE) * share.numerator
     return (
-        _shuffled(visits, [dimension], seed, "estimate")
+        _shuffled(visits.dropna(subset=[dimension]), [dimension], seed, "estimate")
         .where(drawn)
+        .transform(label)
         .groupBy(dimension)
         .agg(
             F.max(_SIZE).alias("visits"),

@@ -1,10 +1,13 @@
 """Approximate answers for a quick look at very large tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickyield.functions.pages import page_type
 from clickyield.operators import sketches
+from clickyield.operators.labelling import with_outcome
 from clickyield.operators.sampling import sampled_conversion
 from clickyield.scratch import materialize
 from clickyield.traffic import open_traffic
@@ -48,5 +51,6 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each medium's conversion rate, estimated from a random tenth of its visits."""
     traffic = open_traffic(spark, data_dir)
-    labelled = traffic.labelled.select("session_id", "utm_medium", "converted")
-    return sampled_conversion(materialize(labelled), "utm_medium")
+    visits = materialize(traffic.visits.select("session_id", "utm_medium"))
+    label = partial(with_outcome, hits=traffic.hits, terms=traffic.terms)
+    return sampled_conversion(visits, "utm_medium", label=label)

@@ -26,6 +26,12 @@ def test_a_sample_has_exactly_the_size_asked_for(population, size):
     assert set(drawn) <= set(rows(population))
 
 
+def test_a_thinned_draw_is_the_start_of_an_unthinned_one(population):
+    in_order = population.orderBy(sampling._lot(sampling.SEED, "sample"))
+    for size in (100, 4_900):
+        assert rows(sampling.exact_sample(population, size)) == rows(in_order.limit(size))
+
+
 def test_a_sample_is_spread_evenly(population):
     months = Counter(month for (month,) in rows(sampling.exact_sample(population, 1_000), "month"))
     assert all(abs(months[month] - 200) < 4 * math.sqrt(200) for month in range(5))
