@@ -1,52 +1,94 @@
 """The conversion analysis: data quality, traffic overview, hypothesis tests, business questions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickyield.functions.segments import segment_flags
-from clickyield.jobs.reporting import publish_reports
+from clickyield.functions.dates import month_period
+from clickyield.functions.segments import segment_flags, segment_names
+from clickyield.jobs.reporting import Reports, publish_reports
 from clickyield.operators import cleaning, conversion, frequencies, significance
 from clickyield.operators.correlation import conversion_variables, pairwise_correlations
 from clickyield.schemas import SESSION_FIELDS
 from clickyield.scratch import materialize, scratch_scope
+from clickyield.session import side_by_side
 from clickyield.sources.csv_output import read_written_csv
 from clickyield.terms import BusinessTerms
-from clickyield.traffic import open_traffic
+from clickyield.traffic import Source, open_traffic
 
 SUMMARY = "summary"
 
+_CATEGORIES = ("device_category", "utm_medium", "utm_source", "geo_city")
+_MEASURES = ("visits", "conversions", "cr_pct")
+
 
 def analyze(
-    spark: SparkSession, source: str, output: str, terms: BusinessTerms | None = None
+    spark: SparkSession, source: Source, output: str, terms: BusinessTerms | None = None
 ) -> DataFrame:
     """Publish every report on the traffic at `source` under `output`; return the saved summary.
 
-    The hits are read once. All reports then work from the labelled visits.
+    The hits are read once. All reports then work from the labelled visits, and list every value.
     """
     with scratch_scope():
         traffic = open_traffic(spark, source, terms)
         terms = traffic.terms
         labelled = traffic.activity.select(*SESSION_FIELDS, "converted", "viewed_product")
         visits = materialize(labelled)
-        tests = materialize(significance.hypothesis_results(visits, terms))
+        breakdowns, tests = side_by_side(
+            spark,
+            [
+                lambda: _breakdowns(visits, terms),
+                lambda: materialize(significance.hypothesis_results(visits, terms)),
+            ],
+        )
         summary = significance.summarize_hypotheses(tests)
         is_social = segment_flags(terms)["is_social"]
-        viewers = visits.where("viewed_product")
         reports = {
-            "visits_by_category": lambda: frequencies.ranked_values(visits),
             "correlations": lambda: pairwise_correlations(visits, conversion_variables(terms)),
             "duplicate_sessions": lambda: cleaning.duplicate_counts(traffic.sessions, "session_id"),
             "null_profile": lambda: cleaning.null_profile(visits.select(*SESSION_FIELDS)),
-            "visits_by_month": lambda: frequencies.monthly_visits(visits),
-            "medium_shares": lambda: frequencies.top_shares(visits, "utm_medium"),
-            "hypothesis_tests": lambda: tests,
-            "conversion_by_source": lambda: conversion.top_conversion(visits, "utm_source"),
-            "conversion_by_device": lambda: conversion.conversion_by(visits, "device_category"),
-            "conversion_by_city": lambda: conversion.top_conversion(visits, "geo_city"),
-            "conversion_by_campaign": lambda: conversion.top_conversion(visits, "utm_campaign"),
-            "conversion_by_segment": lambda: conversion.segment_comparisons(visits, terms),
-            "product_viewer_campaigns": lambda: conversion.top_conversion(viewers, "utm_campaign"),
             "social_advice": lambda: significance.recommend_segment(visits, "social", is_social),
+            "hypothesis_tests": lambda: tests,
             SUMMARY: lambda: summary,
+            **breakdowns,
         }
         edition = publish_reports(spark, output, reports)
     return read_written_csv(spark, f"{edition}/{SUMMARY}", summary.schema)
+
+
+def _breakdowns(visits: DataFrame, terms: BusinessTerms) -> Reports:
+    """The nine reports of visits and conversions per value, all from one grouped pass."""
+    segments = segment_names(terms)
+    dimensions = {
+        **{name: F.col(name) for name in (*_CATEGORIES, "utm_campaign")},
+        "viewer_campaign": F.when(F.col("viewed_product"), F.col("utm_campaign")),
+        "visit_period": month_period(F.col("visit_date")),
+        **segments,
+    }
+    ranked = materialize(conversion.ranked_conversion(visits, dimensions))
+
+    def rows_of(*names: str, value_as: str = "dimension_value") -> DataFrame:
+        chosen = ranked.where(F.col("dimension").isin(*names))
+        in_order = chosen.sortWithinPartitions("dimension", "place")
+        return in_order.withColumnRenamed("dimension_value", value_as)
+
+    def ranking(name: str, value_as: str) -> DataFrame:
+        return rows_of(name, value_as=value_as).select(value_as, "place", *_MEASURES)
+
+    def counts(name: str) -> DataFrame:
+        return rows_of(name, value_as=name).select(name, "visits")
+
+    def by_segment() -> DataFrame:
+        sides = rows_of(*segments, value_as="segment").withColumnRenamed("dimension", "comparison")
+        return sides.select("comparison", "segment", *_MEASURES)
+
+    return {
+        "visits_by_category": lambda: rows_of(*_CATEGORIES).drop("conversions", "cr_pct"),
+        "visits_by_month": lambda: counts("visit_period").orderBy("visit_period"),
+        "medium_shares": lambda: frequencies.leading_shares(counts("utm_medium"), "utm_medium"),
+        "conversion_by_source": lambda: ranking("utm_source", "utm_source"),
+        "conversion_by_device": lambda: ranking("device_category", "device_category"),
+        "conversion_by_city": lambda: ranking("geo_city", "geo_city"),
+        "conversion_by_campaign": lambda: ranking("utm_campaign", "utm_campaign"),
+        "conversion_by_segment": by_segment,
+        "product_viewer_campaigns": lambda: ranking("viewer_campaign", "utm_campaign"),
+    }

@@ -1,5 +1,7 @@
 """Conversion reports. `labelled` is one row per visit with its session fields and `converted`."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from clickyield.functions.numbers import percent
 from clickyield.functions.pages import is_product_page, make_and_model
 from clickyield.functions.segments import segment_names
 from clickyield.operators.frames import named
-from clickyield.operators.ranking import top_by_visits
+from clickyield.operators.ranking import top_by_visits, with_position
 from clickyield.terms import BusinessTerms
 
 
@@ -42,6 +44,18 @@ def top_conversion(labelled: DataFrame, dimension: str, places: int = 10) -> Dat
     return top_by_visits(conversion_by(labelled, dimension), dimension, places)
 
 
+def ranked_conversion(labelled: DataFrame, dimensions: Mapping[str, Column]) -> DataFrame:
+    """Conversion for every `dimension_value` of several text dimensions, from one pass.
+
+    Within a `dimension`, `place` counts from 1 by falling visits. Ties go to the smaller value.
+    """
+    keys = ("dimension", "dimension_value")
+    wide = labelled.select("converted", *named(dimensions))
+    rates = conversion_by(wide.unpivot(["converted"], list(dimensions), *keys), *keys)
+    ranked = with_position(rates, "place", [F.desc("visits"), "dimension_value"], ["dimension"])
+    return ranked.withColumn("place", F.col("place") + 1)
+
+
 def segment_comparisons(labelled: DataFrame, terms: BusinessTerms) -> DataFrame:
     """Conversion on both sides of each division: traffic type, region and source type."""
     divisions = segment_names(terms)

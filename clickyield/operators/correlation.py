@@ -27,34 +27,27 @@ def pairwise_correlations(frame: DataFrame, variables: Mapping[str, Column]) ->
 
     `r` is null where either variable is constant over the rows that have both.
     """
-    values = frame.select(F.array(*(v.cast("double") for v in variables.values())).alias("values"))
-    # One row without values keeps every cell of the matrix present when there is no input.
-    values = values.union(frame.sparkSession.range(1, numPartitions=1).select(F.lit(None)))
-    upper_half = F.array(
-        *(
-            F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"))
-            for i, j in combinations_with_replacement(range(len(variables)), 2)
+
+    def cell(first: str, second: str) -> Column:
+        both_known = F.col(first).isNotNull() & F.col(second).isNotNull()
+        x, y = F.when(both_known, F.col(first)), F.when(both_known, F.col(second))
+        # Merging partial variances leaves floating-point dust, so constants are found by range.
+        both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        ratio = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+        r = F.lit(1.0) if first == second else F.greatest(F.least(ratio, F.lit(1.0)), F.lit(-1.0))
+        return F.struct(
+            F.lit([first, second]).alias("pair"),
+            F.count(x).alias("pair_count"),
+            F.when(both_vary, r).alias("r"),
         )
-    )
-    first, second = F.get("values", "i"), F.get("values", "j")
-    pairs = values.select("values", F.inline(upper_half)).select(
-        "i",
-        "j",
-        F.when(second.isNotNull(), first).alias("x"),
-        F.when(first.isNotNull(), second).alias("y"),
-    )
-    # Merging partial variances leaves floating-point dust, so constants are found by their range.
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    r = F.try_divide(F.covar_pop("x", "y"), F.sqrt(F.var_pop("x") * F.var_pop("y")))
-    cells = pairs.groupBy("i", "j").agg(
-        F.count("x").alias("pair_count"),
-        F.when(both_vary, F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))).alias("r"),
-    )
-    names = F.lit(list(variables))
-    both_ways = F.explode(F.array_distinct(F.array(F.array("i", "j"), F.array("j", "i"))))
-    return cells.withColumn("cell", both_ways).select(
-        F.get(names, F.get("cell", 0)).alias("variable_x"),
-        F.get(names, F.get("cell", 1)).alias("variable_y"),
+
+    values = frame.select(*(value.cast("double").alias(name) for name, value in variables.items()))
+    upper_half = F.array(*(cell(*pair) for pair in combinations_with_replacement(variables, 2)))
+    cells = values.agg(upper_half.alias("cells")).select(F.inline("cells"))
+    both_ways = F.explode(F.array_distinct(F.array("pair", F.reverse("pair"))))
+    return cells.withColumn("pair", both_ways).select(
+        F.get("pair", 0).alias("variable_x"),
+        F.get("pair", 1).alias("variable_y"),
         "pair_count",
         "r",
     )

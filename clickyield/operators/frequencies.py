@@ -9,7 +9,9 @@ from clickyield.functions.dates import month_period
 from clickyield.functions.numbers import percent
 from clickyield.functions.pages import page_type
 from clickyield.functions.segments import is_target_hit
+from clickyield.operators.frames import union_all
 from clickyield.operators.ranking import top_by_visits, with_position
+from clickyield.scratch import materialize
 from clickyield.terms import BusinessTerms
 
 # How many places of each dimension the traffic overview lists; None lists them all.
@@ -39,18 +41,25 @@ def ranked_values(
     visits: DataFrame, places: Mapping[str, int | None] = OVERVIEW_PLACES
 ) -> DataFrame:
     """The leading values of each dimension by visits, with their `place`. Ties go by value."""
-    counts = counts_per_dimension(visits, list(places), "dimension", "dimension_value")
-    ranked = with_position(counts, "place", [F.desc("visits"), "dimension_value"], ["dimension"])
-    for dimension, limit in places.items():
-        if limit is not None:
-            ranked = ranked.where((F.col("dimension") != dimension) | (F.col("place") < limit))
-    from_one = ranked.withColumn("place", (F.col("place") + 1).cast("int"))
-    return from_one.sortWithinPartitions("dimension", "place")
+    counts = materialize(counts_per_dimension(visits, list(places), "dimension", "dimension_value"))
+    leaders = [
+        top_by_visits(counts.where(F.col("dimension") == dimension), "dimension_value", limit)
+        for dimension, limit in places.items()
+        if limit is not None
+    ]
+    whole = counts.where(F.col("dimension").isin([name for name in places if places[name] is None]))
+    ranked = with_position(whole, "place", [F.desc("visits"), "dimension_value"], ["dimension"])
+    return union_all([ranked.withColumn("place", (F.col("place") + 1).cast("int")), *leaders])
 
 
 def top_shares(visits: DataFrame, dimension: str, places: int = 6) -> DataFrame:
     """The most frequent values, each as a percentage of those values' visits together."""
-    leaders = top_by_visits(value_counts(visits, dimension), dimension, places)
+    return leading_shares(value_counts(visits, dimension), dimension, places)
+
+
+def leading_shares(counts: DataFrame, dimension: str, places: int = 6) -> DataFrame:
+    """`top_shares` from `value_counts`."""
+    leaders = top_by_visits(counts, dimension, places)
     together = F.sum("visits").over(Window.partitionBy())
     return leaders.withColumn("share_pct", percent(F.col("visits"), together))
 

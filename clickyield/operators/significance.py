@@ -57,9 +57,16 @@ def with_chi_square(
 def hypothesis_results(
     labelled: DataFrame, terms: BusinessTerms, by: Sequence[str] = (), alpha: float = ALPHA
 ) -> DataFrame:
-    """Counts, rates, verdict and effect size of each standing hypothesis, per `by` group."""
+    """`compare_groups` for the three standing hypotheses."""
     flags = segment_flags(terms)
     groups = {name: flags[flag] for name, flag in HYPOTHESES.items()}
+    return compare_groups(labelled, groups, by, alpha)
+
+
+def compare_groups(
+    labelled: DataFrame, groups: Mapping[str, Column], by: Sequence[str] = (), alpha: float = ALPHA
+) -> DataFrame:
+    """Test any named flags against the rest: counts, rates, verdict and effect size, per `by`."""
     return with_chi_square(contingency_tables(labelled, groups, by), alpha=alpha).select(
         *by,
         "hypothesis",

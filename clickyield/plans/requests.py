@@ -27,7 +27,7 @@ def request_vocabulary_features(spark: SparkSession, data_dir: str) -> DataFrame
         "request_id",
         *(flags[name].cast("int").alias(name) for name in REQUEST_FLAGS),
         *(
-            vocabulary_code(F.col(name), terms.vocabularies[name]).alias(f"{name}_enc")
+            vocabulary_code(F.col(name), terms.vocabulary(name)).alias(f"{name}_enc")
             for name in CATEGORY_FIELDS
         ),
     )

@@ -43,6 +43,7 @@ VOCABULARIES = {
     "geo_country": ("Russia", "unknown"),
     "geo_city": ("Moscow", "Saint Petersburg", "unknown"),
 }
+FALLBACK_VOCABULARY = ("unknown",)
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,10 @@ class BusinessTerms:
     presence_cities: tuple[str, ...] = PRESENCE_CITIES
     vocabularies: Mapping[str, tuple[str, ...]] = field(default_factory=VOCABULARIES.copy)
 
+    def vocabulary(self, category_type: str) -> tuple[str, ...]:
+        """The ordered terms of a request field; a field that has none knows only `unknown`."""
+        return self.vocabularies.get(category_type, FALLBACK_VOCABULARY)
+
     @classmethod
     def from_table(cls, table: DataFrame) -> BusinessTerms:
         """Read a settings table of (term_id, list_name, term). A list without rows is empty."""

@@ -3,11 +3,10 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
-from clickyield.plans import quality, reports, visits
+from clickyield.plans import hypotheses, quality, reports, visits
 from clickyield.plans.catalog import named_queries
-from tests.support import physical_plan
+from tests.support import broadcast_keys, json_parsers, physical_plan
 
 READ_ONLY_MODULES = ("quality", "visits", "reports", "hypotheses", "evaluation", "features")
 READ_ONLY_MODULES += ("estimates", "scans", "requests")
@@ -25,16 +24,9 @@ def data_dir(data_root, configure):
 
 
 @pytest.fixture
-def all_plans(spark, data_dir, monkeypatch):
+def all_plans(spark, data_dir, written):
     """A function that gives the plan of a query and of every table written on the way to it."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording_write(writer, *arguments):
-        plans.append(physical_plan(writer._df))
-        write(writer, *arguments)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
-    return lambda query: "\n".join([physical_plan(query(spark, data_dir)), *plans])
+    return lambda query: "\n".join([physical_plan(query(spark, data_dir)), *written.values()])
 
 
 def scans(plan: str, table: str) -> list[str]:
@@ -43,7 +35,9 @@ def scans(plan: str, table: str) -> list[str]:
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_python_no_cross_join_and_no_unmeasured_broadcast(all_plans, as_on_a_cluster, name):
-    assert not re.findall("Python|InArrow|InPandas|Cartesian|Broadcast", all_plans(QUERIES[name]))
+    plans = all_plans(QUERIES[name])
+    assert not re.findall("Python|InArrow|InPandas|Cartesian", plans)
+    assert not broadcast_keys(plans)
 
 
 def test_a_report_reads_few_columns_and_only_target_hits(all_plans):
@@ -74,7 +68,12 @@ def test_wide_hit_rows_are_not_shuffled_to_find_orphans(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["parse_requests", "request_vocabulary_features", "inbox_quarantine"]
+    ("name", "variants"),
+    [("parse_requests", 0), ("request_vocabulary_features", 0), ("inbox_quarantine", 2)],
 )
-def test_json_is_parsed_once(all_plans, name):
-    assert all_plans(QUERIES[name]).count("parseJson") == 1
+def test_json_parsers_are_not_copied_into_filters(all_plans, name, variants):
+    assert json_parsers(all_plans(QUERIES[name])) == (variants, 1)
+
+
+def test_correlations_multiply_no_rows_before_they_aggregate(all_plans):
+    assert "Generate" not in all_plans(hypotheses.correlation_matrix).partition("Aggregate")[2]

@@ -87,3 +87,10 @@ def test_correlations_drop_nulls_per_pair_and_skip_constants(spark):
             both = [(row[i], row[j]) for row in data if None not in (row[i], row[j])]
             assert cells[x, y] == (len(both), pytest.approx(statistics.correlation(*zip(*both))))
     assert cells["d", "d"] == (49, None)
+
+
+def test_any_flag_gets_the_full_test(spark):
+    visits = spark.range(100).selectExpr("id < 50 AS early", "id < 20 OR id >= 95 AS converted")
+    [result] = significance.compare_groups(visits, {"early": F.col("early")}, alpha=0.001).collect()
+    assert (result.group_cr, result.rest_cr, result.significant) == (0.4, 0.1, False)
+    assert (result.chi2, result.cramers_v) == pytest.approx((784 / 75, (784 / 7_500) ** 0.5))

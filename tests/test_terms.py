@@ -22,3 +22,8 @@ def test_an_oversized_settings_table_is_refused_rather_than_cut(spark, monkeypat
     monkeypatch.setattr("clickyield.terms.MAX_TERMS", 2)
     with pytest.raises(ValueError, match="at most 2 terms"):
         BusinessTerms.from_table(frame(spark, BUSINESS_TERM, SETTINGS))
+
+
+def test_an_unknown_category_type_knows_only_unknown():
+    assert BusinessTerms().vocabulary("geo_country") == ("Russia", "unknown")
+    assert BusinessTerms().vocabulary("device_brand") == ("unknown",)
