@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickyield.llm.components import local_roots
+from clickyield.operators.components import local_roots
 from clickyield.operators.frames import union_all
 from clickyield.operators.joins import salted_join
 from clickyield.scratch import materialize

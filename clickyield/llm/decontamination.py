@@ -19,8 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickyield.functions.arrays import let
 from clickyield.llm.corpus import document_key, keyed_rows
-from clickyield.llm.expressions import let
 from clickyield.llm.hamming_index import within_radius
 from clickyield.operators.frames import evaluated_once
 from clickyield.operators.joins import lookup_join, measured_bytes, sized_join

@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from clickyield.llm.batches import byte_lengths, map_texts, raw_bytes, slices
-from clickyield.llm.words import SPACES, Words, covered, scramble, window_hashes
+from clickyield.llm.words import SPACES, Words, covered, window_hashes
+from clickyield.operators.components import scramble
 
 REPEAT_WINDOW = 8
 VARIETY_SEGMENT = 100

@@ -8,11 +8,11 @@ import pyarrow.compute as pc
 import xxhash
 
 from clickyield.llm.batches import bounds_of, byte_lengths, ranges
+from clickyield.operators.components import scramble
 
 SPACES = " \t\n\v\f\r"
 
-# The multipliers of the SplitMix64 finalizer.
-_FIRST_FACTOR, _SECOND_FACTOR = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_ODD_FACTOR = np.uint64(0x94D049BB133111EB)
 
 
 class Words:
@@ -49,20 +49,12 @@ class Words:
         return np.diff(bounds_of(marked)[self.bounds])
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Mix the bits of 64-bit values. Different values stay different."""
-    mixed = values.astype(np.uint64) * _FIRST_FACTOR
-    mixed ^= mixed >> np.uint64(31)
-    mixed *= _SECOND_FACTOR
-    return mixed
-
-
 def window_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of the `length` words from each position on, built from those of its two halves."""
     hashes, reach = word_hashes, 1
     while reach < length:
         step = min(reach, length - reach)
-        hashes = scramble(hashes[:-step] * _SECOND_FACTOR + hashes[step:])
+        hashes = scramble(hashes[:-step] * _ODD_FACTOR + hashes[step:])
         reach += step
     return hashes
 
