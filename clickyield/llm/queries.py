@@ -43,7 +43,7 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum as read back."""
     documents = read_documents(spark, data_dir)
     location = scratch_location(spark, "tokens")
-    write_token_files(tokenize(documents, tokenizer_path("byte_bpe_50k.json"), end_id=2), location)
+    write_token_files(documents, tokenizer_path("byte_bpe_50k.json"), end_id=2, location=location)
     return read_token_files(spark, location).select(
         "doc_id",
         "start",

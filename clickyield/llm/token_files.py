@@ -16,10 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from clickyield.llm.batches import binary_array, bounds_of, raw_bytes, slices
+from clickyield.llm.batches import binary_array, bounds_of, raw_bytes, slices, whole_text
 from clickyield.llm.huffman import HuffmanCode, block_counts, limited_code_lengths
-from clickyield.llm.tokens import TOKEN_ID
+from clickyield.llm.tokens import TOKEN_ID, shared_encoder
 from clickyield.operators.joins import lookup_join
 from clickyield.scratch import materialize, scratch_location, scratch_scope
 from clickyield.session import shuffle_partitions
@@ -28,22 +30,28 @@ MAX_CODE_BITS = 18
 SHARD_TOKENS = 100_000_000
 
 _CODED = "payload binary, checkpoints array<bigint>"
+_ENCODED_SLICE_BYTES = 256 * 1024
 _UNCOMPRESSED = {"compression": "none", "parquet.block.size": 32 * 1024 * 1024}
 
 
 def write_token_files(
-    tokenized: DataFrame,
+    documents: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
     location: str,
     max_code_bits: int = MAX_CODE_BITS,
     shard_tokens: int = SHARD_TOKENS,
 ) -> None:
-    """Write the result of `tokens.tokenize` to the new folder `location`.
+    """Write the ids of every whole text, each followed by `end_id`, to the new folder `location`.
+
+    Every row is written, repeated ones too; a null or empty text has only the end id. Rows without
+    an id come last, and rows that share one are ordered by a hash of their ids. Further columns are
+    ignored. An empty table gives a valid folder without documents.
 
-    Every row is written, repeated ones too. Rows without an id come last, and rows that share one
-    are ordered by a hash of their ids. An empty table gives a valid folder without documents.
     Texts are tokenized once, and only their coded form is shuffled.
     """
-    spark = tokenized.sparkSession
+    spark = documents.sparkSession
+    tokenized = _tokenized_and_counted(documents, tokenizer_file, end_id)
     with scratch_scope():
         staged = scratch_location(spark, "coded")
         total = _stage_coded(tokenized, staged, f"{location}/codebook", max_code_bits)
@@ -78,17 +86,39 @@ def read_token_files(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def _tokenized_and_counted(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+    """A row per document, with `ids` no wider than they need, and one of id `counts` per task."""
+    encoder = shared_encoder(documents.sparkSession, tokenizer_file)
+    schema = StructType.fromDDL("doc_id bigint, n_tokens bigint, ids binary, counts array<bigint>")
+    arrow_schema = to_arrow_schema(schema)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, np.int64)
+        for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
+            ids, bounds = encoder().encode(batch["text"], end_id)
+            earlier, counts = counts, np.bincount(ids, minlength=len(counts))
+            counts[: len(earlier)] += earlier
+            narrow = ids.astype(np.min_scalar_type(max(encoder().largest_id, end_id)))
+            stored = binary_array(narrow, bounds * narrow.itemsize)
+            columns = [batch["doc_id"], np.diff(bounds), stored, [None] * len(batch)]
+            yield pa.record_batch(columns, schema=arrow_schema)
+        yield pa.RecordBatch.from_pylist([{"counts": counts}], arrow_schema)
+
+    texts = documents.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
+    return texts.mapInArrow(task, schema)
+
+
 def _stage_coded(tokenized: DataFrame, staged: str, codebook: str, max_code_bits: int) -> int:
-    """Count all ids, write the codebook and the coded documents, and return the number of ids."""
+    """Add up the counts, write the codebook and the coded documents, and return the total."""
     with scratch_scope():
-        plain = materialize(tokenized.select("doc_id", "n_tokens", "ids"), compression="zstd")
-        per_task = plain.select("ids").mapInArrow(_count_ids, "token_id bigint, count bigint")
-        totals = per_task.groupBy("token_id").agg(F.sum("count").alias("count"))
+        plain = materialize(tokenized, compression="zstd")
+        per_task = plain.select(F.posexplode("counts").alias("token_id", "count"))
+        totals = per_task.where("count > 0").groupBy("token_id").agg(F.sum("count").alias("count"))
         counts = _by_token_id(totals, "count")
         lengths, used = limited_code_lengths(counts, max_code_bits), np.flatnonzero(counts)
         entries = pa.table({"token_id": used, "count": counts[used], "bits": lengths[used]})
         tokenized.sparkSession.createDataFrame(entries).coalesce(1).write.parquet(codebook)
-        plain.select(
+        plain.where("n_tokens IS NOT NULL").select(
             "doc_id",
             "n_tokens",
             F.xxhash64("ids").alias("content"),
@@ -107,30 +137,20 @@ def _by_token_id(table: DataFrame, column: str) -> np.ndarray:
     return values
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for part in slices(batch["ids"]):
-            data, _ = raw_bytes(batch["ids"][part])
-            earlier, counts = counts, np.bincount(data.view(TOKEN_ID), minlength=len(counts))
-            counts[: len(earlier)] += earlier
-    used = np.flatnonzero(counts)
-    yield pa.record_batch({"token_id": used, "count": counts[used]})
-
-
 def _coded(code: HuffmanCode) -> Column:
-    def encode_slice(ids: pa.Array) -> pa.Array:
-        data, bounds = raw_bytes(ids)
-        sizes = np.diff(bounds) // TOKEN_ID.itemsize
-        payload, byte_bounds, checkpoints = code.encode(data.view(TOKEN_ID), sizes)
+    def encode_slice(ids: pa.Array, n_tokens: pa.Array) -> pa.Array:
+        (data, _), sizes = raw_bytes(ids), n_tokens.to_numpy()
+        width = len(data) // sizes.sum()
+        payload, byte_bounds, checkpoints = code.encode(data.view(f"u{width}"), sizes)
         per_document = pa.ListArray.from_arrays(bounds_of(block_counts(sizes)), checkpoints)
         fields = [binary_array(payload, byte_bounds), per_document]
         return pa.StructArray.from_arrays(fields, ["payload", "checkpoints"])
 
-    def encode(ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays([encode_slice(ids[part]) for part in slices(ids)])
+    def encode(ids: pa.Array, n_tokens: pa.Array) -> pa.Array:
+        parts = slices(ids, _ENCODED_SLICE_BYTES)
+        return pa.concat_arrays([encode_slice(ids[part], n_tokens[part]) for part in parts])
 
-    return F.arrow_udf(encode, _CODED)("ids")
+    return F.arrow_udf(encode, _CODED)("ids", "n_tokens")
 
 
 def _decoded(code: HuffmanCode) -> Column:

@@ -6,27 +6,30 @@ worker remembers the library's ids for the fragments. Other tokenizers get whole
 the ids are exactly those of `Tokenizer.encode(text, add_special_tokens=False)`.
 """
 
+from __future__ import annotations
+
 import json
 import os
+import re
 import string
-from array import array
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickyield.llm.batches import binary_array, map_texts, raw_bytes
+from clickyield.llm.batches import binary_array, bounds_of, map_texts, raw_bytes
+from clickyield.llm.fragment_cache import LOOKUP_FRAGMENTS, FragmentCache
 from clickyield.llm.words import SPACES
 
 TOKEN_ID = np.dtype("<u4")
-CACHED_FRAGMENTS = 1_000_000
+CACHED_FRAGMENTS = 2_000_000
 
-_LONGEST_CACHED = 40
-_FRAGMENTS_PER_CALL = 256
-_SLICE_BYTES = 2 * 1024 * 1024
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_BEFORE_SPACE, _BEFORE_PUNCTUATION = 1, 2
 
 # Steps of a tokenizer definition that act on each fragment as they would within the whole text.
 _LOCAL_NORMALIZERS = (
@@ -51,24 +54,36 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """Per row: `doc_id`, the `ids` of its whole text followed by `end_id`, and `n_tokens`.
+def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], CachingEncoder]:
+    """A function that gives a task its worker's encoder, which lives on between tasks.
 
-    A null or empty text has only the end id. The file is read here and travels with the job, so
-    executors do not need it. Any truncation or padding that it asks for is switched off.
+    The file is read here and travels with the job, so executors do not need it.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
+    shared = spark.sparkContext.broadcast({"definition": definition})
 
-    def encode(texts: pa.Array) -> pa.Array:
-        # A worker keeps a broadcast value between tasks, and with it the encoder's memory.
+    def encoder() -> CachingEncoder:
         state = shared.value
         if "encoder" not in state:
             state["encoder"] = CachingEncoder(state["definition"])
-        return state["encoder"].encode(texts, end_id)
+        return state["encoder"]
+
+    return encoder
+
+
+def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+    """Per row: `doc_id`, the `ids` of its whole text followed by `end_id`, and `n_tokens`.
+
+    A null or empty text has only the end id. Truncation and padding are switched off.
+    """
+    encoder = shared_encoder(documents.sparkSession, tokenizer_file)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids, bounds = encoder().encode(texts, end_id)
+        return binary_array(ids.astype(TOKEN_ID, copy=False), bounds * TOKEN_ID.itemsize)
 
-    ids = map_texts("text", encode, "binary", _SLICE_BYTES)
-    return documents.select("doc_id", ids.alias("ids")).withColumn("n_tokens", token_count("ids"))
+    encoded = documents.select("doc_id", map_texts("text", encode, "binary").alias("ids"))
+    return encoded.withColumn("n_tokens", token_count("ids"))
 
 
 def token_count(ids: Column | str) -> Column:
@@ -79,25 +94,30 @@ class CachingEncoder:
     """A tokenizer that remembers the ids of up to `capacity` short fragments."""
 
     def __init__(self, definition: str, capacity: int = CACHED_FRAGMENTS):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_end, self._may_start = _cut_tables(json.loads(definition))
-        self._capacity = capacity
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
+        self.largest_id = max(self._tokenizer.get_vocab().values())
+        self._merge = self._tokenizer.model.tokenize
+        settings = json.loads(definition)
+        self._may_end, self._may_start = _cut_tables(settings)
+        self._spelling = _spelling(self._tokenizer) if _works_by_fragment(settings) else None
+        self._cache = FragmentCache(self._fragment_ids, capacity)
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by `end_id`, and the bounds of each text's ids."""
         data, text_bounds = raw_bytes(texts)
         cuts = self._cuts(data, text_bounds)
-        fragments = binary_array(data, cuts).view(pa.string()).dictionary_encode()
-        distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(self._ids_of(distinct), pa.large_binary()).take(fragments.indices)
-        id_bytes, fragment_bounds = raw_bytes(encoded)
-        bounds = fragment_bounds[np.searchsorted(cuts, text_bounds)] // TOKEN_ID.itemsize
-        ids = np.insert(id_bytes.view(np.uint32), bounds[1:], end_id).astype(TOKEN_ID, copy=False)
-        return binary_array(ids, (bounds + np.arange(len(bounds))) * TOKEN_ID.itemsize)
+        parts = [cuts[n : n + LOOKUP_FRAGMENTS + 1] for n in range(0, len(cuts), LOOKUP_FRAGMENTS)]
+        ids, counts = map(np.concatenate, zip(*(self._cache.ids_of(data, part) for part in parts)))
+        bounds = bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
+        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+    def _fragment_ids(self, fragment: str) -> list[int]:
+        """A plain word goes straight to the library's model, which is three times as fast."""
+        if self._spelling and _PLAIN_WORD.fullmatch(fragment):
+            return [token.id for token in self._merge(fragment.translate(self._spelling))]
+        return self._tokenizer.encode(fragment, add_special_tokens=False).ids
 
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         raw = data.tobytes()
@@ -108,37 +128,28 @@ class CachingEncoder:
         # White space outside ASCII begins with these bytes, and a run of it must stay whole.
         is_cut[2:] &= data[:-1] != 0xC2
         is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+        # A single line break between a word and a letter stands alone.
+        is_cut[1:-1] |= is_cut[:-2] & (data[:-1] == ord("\n")) & (before[1:] >= _BEFORE_PUNCTUATION)
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _ids_of(self, fragments: list[str]) -> list[bytes]:
-        known = self._known
-        found = list(map(known.get, fragments))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        # The latest arrivals make room: frequent fragments were met early.
-        for _ in range(min(len(known), len(known) + len(missing) - self._capacity)):
-            known.popitem()
-        for start in range(0, len(missing), _FRAGMENTS_PER_CALL):
-            places = missing[start : start + _FRAGMENTS_PER_CALL]
-            new = [fragments[place] for place in places]
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for place, fragment, encoding in zip(places, new, encodings):
-                found[place] = ids = array("I", encoding.ids).tobytes()
-                if len(fragment) <= _LONGEST_CACHED:
-                    known[fragment] = ids
-        return found
+
+def _spelling(tokenizer: Tokenizer) -> list[str]:
+    """What the model receives for each Latin-1 character, once normalized and pre-tokenized."""
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    return ["".join(piece for piece, _ in split(normalize(chr(code)))) for code in range(256)]
 
 
 def _cut_tables(definition: dict) -> tuple[bytes, bytes]:
     """Flags per byte value. A cut is safe between two bytes whose flags share a bit."""
     may_end, may_start = np.zeros((2, 256), np.uint8)
     if _works_by_fragment(definition):
-        before_space, before_punctuation = 1, 2
         reserved = "".join(token["content"] for token in definition["added_tokens"])
-        may_end[ord("!") :] = before_space
-        may_end[list(string.ascii_letters.encode())] |= before_punctuation
-        may_start[list(SPACES.encode())] = before_space
-        may_start[list(map(ord, set(string.punctuation) - set(reserved)))] = before_punctuation
+        may_end[ord("!") :] = _BEFORE_SPACE
+        may_end[list(string.ascii_letters.encode())] |= _BEFORE_PUNCTUATION
+        may_start[list(SPACES.encode())] = _BEFORE_SPACE
+        may_start[list(map(ord, set(string.punctuation) - set(reserved)))] = _BEFORE_PUNCTUATION
     return may_end.tobytes(), may_start.tobytes()
 
 
@@ -148,13 +159,14 @@ def _works_by_fragment(definition: dict) -> bool:
         listed = step.get(f"{name}s", [step]) if step else []
         return [{key: each[key] for key in each if key != "trim_offsets"} for each in listed]
 
-    def is_plain(token: dict) -> bool:
+    def is_marker(token: dict) -> bool:
         looks_around = token["single_word"] or token["lstrip"] or token["rstrip"]
-        return not looks_around and not any(map(str.isspace, token["content"]))
+        content = token["content"]
+        return not (looks_around or content.isalpha() or any(map(str.isspace, content)))
 
     return (
         all(step in _LOCAL_NORMALIZERS for step in steps("normalizer"))
         and steps("pre_tokenizer") in (_BYTES_BY_WORD, _WORDS_THEN_BYTES)
-        and all(map(is_plain, definition["added_tokens"]))
+        and all(map(is_marker, definition["added_tokens"]))
         and not definition["model"].get("dropout")
     )

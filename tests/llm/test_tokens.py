@@ -18,14 +18,14 @@ from tokenizers import Tokenizer
 from clickyield.llm import queries
 from clickyield.llm.huffman import BLOCK_TOKENS, HuffmanCode, limited_code_lengths
 from clickyield.llm.token_files import read_token_files, write_token_files
-from clickyield.llm.tokens import CachingEncoder, tokenize, tokenizer_path
+from clickyield.llm.tokens import CachingEncoder, tokenizer_path
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
 from tests.support import rows
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 PIECES = [
     *"aZ1 \n\t\r\x0b\x1c\x00.,'!<|>_éßΣİ東\x85\xa0\u1680\u2003\u2028\u3000\u0301\u0338\U0001f697",
-    *["  ", "'s", "'LL", "word", "<|endoftext|>", "<|startoftext|>"],
+    *["  ", "'s", "'LL", "Twelveletter", "<|endoftext|>", "<|startoftext|>"],
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=14).map("".join), min_size=150)
 
@@ -39,29 +39,34 @@ def plain_ids(tokenizer: Tokenizer, text: str | None, end_id: int) -> bytes:
     return np.array([*ids, end_id], "<u4").tobytes()
 
 
+def cached_ids(encoder: CachingEncoder, texts: list[str], end_id: int) -> list[bytes]:
+    ids, bounds = encoder.encode(pa.array(texts), end_id)
+    return [part.astype("<u4").tobytes() for part in np.split(ids, bounds[1:-1])]
+
+
 @pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
 @given(texts=TEXTS)
 def test_remembered_fragments_give_the_ids_of_whole_texts(name, texts):
     encoder, tokenizer = CachingEncoder(definition(name), 50), Tokenizer.from_str(definition(name))
     expected = [plain_ids(tokenizer, text, 7) for text in texts]
     for _ in range(2):
-        assert encoder.encode(pa.array(texts), 7).to_pylist() == expected
+        assert cached_ids(encoder, texts, 7) == expected
 
 
 @pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
 def test_every_three_awkward_pieces_in_a_row(name):
     texts = list(map("".join, product(PIECES, repeat=3)))
     tokenizer = Tokenizer.from_str(definition(name))
-    found = CachingEncoder(definition(name)).encode(pa.array(texts), 0).to_pylist()
+    found = cached_ids(CachingEncoder(definition(name), 20_000), texts, 0)
     assert [text for text, ids in zip(texts, found) if ids != plain_ids(tokenizer, text, 0)] == []
 
 
 def test_an_unfamiliar_tokenizer_gets_whole_texts():
     changed = json.loads(definition(BYTE_BPE))
     changed["pre_tokenizer"]["add_prefix_space"] = True
-    encoded = CachingEncoder(json.dumps(changed)).encode(pa.array(["one, two\nthree."]), 0)
+    encoded = cached_ids(CachingEncoder(json.dumps(changed)), ["one, two\nthree."], 0)
     tokenizer = Tokenizer.from_str(json.dumps(changed))
-    assert encoded.to_pylist() == [plain_ids(tokenizer, "one, two\nthree.", 0)]
+    assert encoded == [plain_ids(tokenizer, "one, two\nthree.", 0)]
 
 
 @pytest.mark.parametrize("limit", [3, 4, 6])
@@ -105,7 +110,7 @@ def test_documents_and_single_blocks_decode_exactly(vocabulary, limit):
 
 def test_odd_rows_come_back_from_ordered_files(spark, tmp_path):
     table, location = with_clashing_columns(documents(spark, odd_rows())), tmp_path / "tokens"
-    write_token_files(tokenize(table, tokenizer_path(BYTE_BPE), 2), str(location))
+    write_token_files(table, tokenizer_path(BYTE_BPE), 2, str(location))
     found = read_token_files(spark, str(location)).orderBy("start").collect()
 
     tokenizer = Tokenizer.from_str(definition(BYTE_BPE))
