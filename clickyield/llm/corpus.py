@@ -25,8 +25,9 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_key() -> Column:
     """A `key` that is never null and tells apart different texts under one `doc_id`."""
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("key")
+    # Stored keys have nullable fields. With any other type, a join would cast and shuffle again.
+    key = F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>")
+    return key.alias("key")
 
 
 def keyed_rows(documents: DataFrame) -> DataFrame:

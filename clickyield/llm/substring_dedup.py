@@ -60,9 +60,8 @@ def remove_repeated_passages(
     once, and all levels read that one shuffle.
     """
     texts = documents.select(document_key(), whole_text("text").alias("text"))
-    by_key = texts.repartition("key")
-    repeats = _repeated_passages(texts, by_key, passage_words, seed_words)
-    marked = by_key.join(_runs_per_document(repeats.where("has_earlier")), "key", "left")
+    repeats = _repeated_passages(texts, passage_words, seed_words)
+    marked = texts.join(_runs_per_document(repeats.where("has_earlier")), "key", "left")
     return marked.mapInArrow(
         partial(_cut_out, passage_words=passage_words),
         "doc_id bigint, n_words bigint, n_removed bigint, kept_text string",
@@ -78,28 +77,25 @@ def longest_repeats(
     one has at least that many words and fewer than twice as many.
     """
     texts = documents.select(document_key(), whole_text("text").alias("text"))
-    by_key = texts.repartition("key")
-    repeats = _repeated_passages(texts, by_key, passage_words, seed_words)
+    repeats = _repeated_passages(texts, passage_words, seed_words)
     length, levels = passage_words, []
     while True:
-        survivors = materialize(by_key.join(_runs_per_document(repeats), "key"))
+        survivors = materialize(texts.join(_runs_per_document(repeats), "key"))
         levels.append(survivors.select("key.doc_id", F.lit(length).alias("words")))
         if survivors.isEmpty():
             return union_all(levels).groupBy("doc_id").agg(F.max("words").alias("repeat_words"))
-        by_key = survivors.drop("runs")
+        texts = survivors.drop("runs")
         repeats = _level(survivors, 2 * length, 2 * length, run_words=length)
         length *= 2
 
 
-def _repeated_passages(
-    texts: DataFrame, by_key: DataFrame, passage_words: int, seed_words: int
-) -> DataFrame:
+def _repeated_passages(texts: DataFrame, passage_words: int, seed_words: int) -> DataFrame:
     if min(passage_words, seed_words) < 1:
         raise ValueError("windows need at least one word")
     candidates, length = texts.where("key.doc_id IS NOT NULL"), seed_words
     while length < passage_words:
         survivors = _level(candidates, length, passage_words, passage_words)
-        candidates = by_key.join(_runs_per_document(survivors), "key")
+        candidates = texts.join(_runs_per_document(survivors), "key")
         length *= 2
     return _level(candidates, passage_words, passage_words, passage_words)
 

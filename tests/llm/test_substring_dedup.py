@@ -1,5 +1,4 @@
 import random
-import re
 from collections import Counter
 
 import pytest
@@ -57,13 +56,14 @@ def test_the_digests_match_sql(spark, request, corpus):
     assert Counter(found) == Counter(sql_rows(data_dir, queries_sql.REPEATED_PASSAGE_REMOVAL))
 
 
-def test_kept_text_keeps_its_layout_and_is_shuffled_once(spark, tmp_path):
+def test_kept_text_keeps_its_layout_and_is_shuffled_once(spark, tmp_path, as_on_a_cluster):
     table = [(1, " a b\tc d\n"), (2, "First line\nb  c d\nLast\tline\n")]
     documents(spark, table).write.parquet(str(tmp_path / "documents"))
     cut = remove_repeated_passages(spark.read.parquet(str(tmp_path / "documents")), 3, 1)
     assert rows(cut) == [(1, 4, 0, " a b\tc d\n"), (2, 7, 3, "First line\nLast\tline\n")]
     final_plan = physical_plan(cut).partition("== Initial Plan ==")[0]
-    assert len(re.findall(r"- Exchange .*REPARTITION_BY_COL", final_plan)) == 1
+    # Each of the three levels shuffles its probes and its verdicts.
+    assert (final_plan.count("- Exchange"), final_plan.count("ReusedExchange")) == (3 * 2 + 1, 2)
 
 
 def test_doubling_goes_on_until_no_window_survives(spark):
