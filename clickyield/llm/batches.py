@@ -63,7 +63,7 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def binary_array(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
     """The binary values that lie between the byte `bounds` of `data`."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

@@ -4,11 +4,11 @@ A Python dictionary of a million fragments costs more per lookup than all other
 """
 
 from collections.abc import Callable
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 
-from clickyield.llm.batches import ranges
+from clickyield.llm.batches import binary_array, ranges
 
 LOOKUP_FRAGMENTS = 32_768
 
@@ -20,9 +20,12 @@ _IDS_PER_FRAGMENT = 8
 
 
 class FragmentCache:
-    """An open-addressing table of exact fragments. It starts afresh when `capacity` is reached."""
+    """An open-addressing table of exact fragments. It starts afresh when `capacity` is reached.
 
-    def __init__(self, encode: Callable[[str], list[int]], capacity: int):
+    `encode` gets the fragments that are not known, and returns their ids and how many each has.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], capacity: int):
         self._encode, self._capacity = encode, capacity
         entries = capacity + LOOKUP_FRAGMENTS
         self._slot_bits = (2 * entries).bit_length()
@@ -39,10 +42,9 @@ class FragmentCache:
             self._slots.fill(-1)
             self._size = 0
         text = data[cuts[0] : cuts[-1]].tobytes() + bytes(_KEY_BYTES)
-        starts, ends = cuts[:-1] - cuts[0], cuts[1:] - cuts[0]
-        entries, new = self._find_or_add(text, starts, ends - starts)
-        spans = zip(starts[new].tolist(), ends[new].tolist())
-        self._store([self._encode(text[start:end].decode()) for start, end in spans])
+        cuts = cuts - cuts[0]
+        entries, new = self._find_or_add(text, cuts[:-1], np.diff(cuts))
+        self._store(*self._encode(binary_array(text, cuts).view(pa.string()).take(new)))
         first = self._bounds.take(entries)
         counts = self._bounds[1:].take(entries) - first
         return self._ids.take(ranges(first, counts)), counts
@@ -79,11 +81,10 @@ class FragmentCache:
             slots = (slots[retry] + 1) % len(self._slots)
         return entries, np.concatenate(new)
 
-    def _store(self, encoded: list[list[int]]) -> None:
-        start, size = self._bounds[self._size], self._size + len(encoded)
-        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+    def _store(self, ids: np.ndarray, counts: np.ndarray) -> None:
+        start, size = self._bounds[self._size], self._size + len(counts)
         if start + len(ids) > len(self._ids):
             self._ids = np.pad(self._ids, (0, start + len(ids)))
         self._ids[start : start + len(ids)] = ids
-        self._bounds[self._size + 1 : size + 1] = start + np.cumsum(list(map(len, encoded)))
+        self._bounds[self._size + 1 : size + 1] = start + np.cumsum(counts)
         self._size = size

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,8 +29,9 @@ from clickyield.llm.words import SPACES
 TOKEN_ID = np.dtype("<u4")
 CACHED_FRAGMENTS = 2_000_000
 
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
 _BEFORE_SPACE, _BEFORE_PUNCTUATION = 1, 2
+_ID = attrgetter("id")
 
 # Steps of a tokenizer definition that act on each fragment as they would within the whole text.
 _LOCAL_NORMALIZERS = (
@@ -113,11 +115,20 @@ class CachingEncoder:
         bounds = bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _fragment_ids(self, fragment: str) -> list[int]:
-        """A plain word goes straight to the library's model, which is three times as fast."""
-        if self._spelling and _PLAIN_WORD.fullmatch(fragment):
-            return [token.id for token in self._merge(fragment.translate(self._spelling))]
-        return self._tokenizer.encode(fragment, add_special_tokens=False).ids
+    def _fragment_ids(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Plain words go straight to the library's model, which is three times as fast."""
+        is_word = pc.match_substring_regex(fragments, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_word = is_word & bool(self._spelling)
+        texts = fragments.to_numpy(zero_copy_only=False)
+        spelled = (word.translate(self._spelling) for word in texts[is_word])
+        rest = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts[~is_word])
+
+        counts = np.empty(len(texts), np.int64)
+        word_ids, counts[is_word] = _chained(map(_ID, self._merge(word)) for word in spelled)
+        other_ids, counts[~is_word] = _chained(encoding.ids for encoding in rest)
+        ids, from_word = np.empty(counts.sum(), np.uint32), np.repeat(is_word, counts)
+        ids[from_word], ids[~from_word] = word_ids, other_ids
+        return ids, counts
 
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         raw = data.tobytes()
@@ -134,6 +145,15 @@ class CachingEncoder:
         return np.flatnonzero(is_cut)
 
 
+def _chained(runs: Iterable[Iterable[int]]) -> tuple[list[int], np.ndarray]:
+    """All ids in one list, and how many each run had."""
+    ids, bounds = [], [0]
+    for run in runs:
+        ids += run
+        bounds.append(len(ids))
+    return ids, np.diff(bounds)
+
+
 def _spelling(tokenizer: Tokenizer) -> list[str]:
     """What the model receives for each Latin-1 character, once normalized and pre-tokenized."""
     normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
