@@ -9,6 +9,7 @@ Near copies crowd into the same buckets. The members of a crowded bucket can dif
 hidden bits, so the same construction on those bits splits it further and still loses no pair.
 """
 
+import json
 from collections.abc import Iterator
 from itertools import cycle, pairwise
 
@@ -69,13 +70,12 @@ def hamming_links(
 
 def _shared_buckets(crowd: DataFrame, masks: list[int], radius: int) -> DataFrame:
     """Hash fingerprints into the tables that refine their `mask`, and keep those with company."""
-    table = pa.table({"mask": masks, "finer": [covering_masks(radius, mask) for mask in masks]})
     # The number of masks depends on the radius and the depth of splitting, not on the data.
-    refinements = F.broadcast(crowd.sparkSession.createDataFrame(table))
+    families = json.dumps({mask: covering_masks(radius, mask) for mask in masks})
+    finer = F.from_json(F.lit(families), "map<string, array<bigint>>")[F.col("mask").cast("string")]
     visible = F.col("fingerprint").bitwiseAND(F.col("mask"))
     entries = (
-        crowd.join(refinements, "mask")
-        .select("fingerprint", "label", "bucket", F.posexplode("finer").alias("table", "mask"))
+        crowd.select("fingerprint", "label", "bucket", F.posexplode(finer).alias("table", "mask"))
         .withColumn("bucket", F.xxhash64("bucket", "table", visible))
         .drop("table")
     )

@@ -62,7 +62,8 @@ def test_fingerprints_and_groups_equal_brute_force(spark, tmp_path):
         return min(ids, default=None)
 
     expected = Counter((doc_id, f"{bits:016x}", first_id(bits)) for doc_id, bits in prints)
-    assert Counter(rows(queries.simhash_components(spark, write_corpus(tmp_path, table)))) == expected
+    found = queries.simhash_components(spark, write_corpus(tmp_path, table))
+    assert Counter(rows(found)) == expected
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3])
@@ -99,7 +100,7 @@ def test_a_long_chain_and_a_huge_star_become_one_component_each(spark, as_on_a_c
     assert len({root for _, root, _ in found}) == 2
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(spark, written):
     first, second, third = (prose(seed, 60) for seed in range(3))
     table = [(7, first), (3, first.upper().replace("É", "é")), (None, first)]
     table += [(5, second), (5, second), (None, third), (None, third), (9, None), (8, " ")]
@@ -107,6 +108,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
     assert [row[:2] for row in rows(kept)] == [(None, third), table[1], (5, second), (8, " ")]
+    assert not [plan for plan in written.values() if "NestedLoop" in plan or "Cartesian" in plan]
 
 
 def test_an_empty_corpus_has_no_groups(spark, empty_corpus):
