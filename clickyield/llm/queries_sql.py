@@ -34,7 +34,8 @@ WITH {_WORDS}, windows AS (
            (SELECT count(*) FROM coverage c WHERE c.place = w.place AND covered) AS n_repeat_words
     FROM worded w
 )
-SELECT doc_id, n_words, word_chars, n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+SELECT doc_id, n_words, word_chars, n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines,
        n_repeat_words, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
 FROM counted
 """

@@ -52,9 +52,9 @@ def remove_repeated_passages(
     """Per row: `doc_id`, `n_words`, `n_removed` and the `kept_text`.
 
     A word is removed, with the white space after it, if it lies in `passage_words` consecutive
-    words that a document with a smaller id has too. Passages are judged on the input. Repeats within
-    one id stay, so repeated rows get equal results. A row without an id neither loses words nor
-    takes any from others. A null text counts as empty, and further columns are ignored.
+    words that a document with a smaller id has too. Passages are judged on the input. Repeats
+    within one id stay, so repeated rows get equal results. A row without an id neither loses words
+    nor takes any from others. A null text counts as empty, and further columns are ignored.
 
     `seed_words` is the first level's window, and affects only the work. The texts are shuffled
     once, and all levels read that one shuffle.

@@ -98,7 +98,8 @@ def test_quality_is_judged_on_the_whole_text(spark):
     texts = [(n, (prose if n % 3 else junk)(n, 80 + n)) for n in range(150)]
     marks = labels(spark, ((n, int(n % 3 > 0)) for n in range(150)))
     model = train_quality_model(with_clashing_columns(documents(spark, texts)), marks)
-    unseen = [prose(500, 100), prose(501, 20_000), junk(502, 100), prose(503, 200) + junk(504, 9_000)]
+    unseen = [prose(500, 100), prose(501, 20_000), junk(502, 100)]
+    unseen.append(prose(503, 200) + junk(504, 9_000))
     scored = documents(spark, list(enumerate(unseen))).select("doc_id", model.score("text"))
     assert [score > 0.7 for _, score in rows(scored)] == [True, True, False, False]
 
@@ -128,7 +129,10 @@ def test_held_out_labels_teach_nothing(spark, tmp_path, query, folds, fold):
 
 @pytest.mark.parametrize(
     ("query", "label", "least_found"),
-    [(queries.quality_scores, "quality", (0.95, 0.98)), (queries.toxicity_scores, "toxic", (0.99, 0.9))],
+    [
+        (queries.quality_scores, "quality", (0.95, 0.98)),
+        (queries.toxicity_scores, "toxic", (0.99, 0.9)),
+    ],
 )
 def test_held_out_accuracy_per_class(spark, data_root, query, label, least_found):
     data_dir = f"{data_root}/sf0.1"

@@ -100,7 +100,8 @@ def test_the_index_finds_each_pair_within_the_radius_once(spark, radius):
     def table(name, values):
         return frame(spark, f"{name} bigint", [(value - 2**63,) for value in values])
 
-    found = within_radius(table("fingerprint", probes), table("indexed_fingerprint", indexed), radius)
+    index = table("indexed_fingerprint", indexed)
+    found = within_radius(table("fingerprint", probes), index, radius)
     pairs = [(a - 2**63, b - 2**63, (a ^ b).bit_count()) for a in probes for b in indexed]
     expected = sorted(pair for pair in pairs if pair[2] <= radius)
     assert rows(found, "fingerprint", "indexed_fingerprint", "distance") == expected

@@ -74,8 +74,9 @@ def test_assembled_sequences_hold_the_documents(spark):
     texts = [(1, prose(1, 5)), (2, "x " * 31), (3, "y " * 32), (None, None)]
     table = with_clashing_columns(documents(spark, texts))
     pieces = packing.cut_into_pieces(tokenize(table, tokenizer_path(WORD_BPE), 0), 32)
+    sequences = packing.assemble_sequences(packing.pack_pieces(pieces, 32))
     parts = defaultdict(list)
-    for _, ids, doc_ids, lengths in rows(packing.assemble_sequences(packing.pack_pieces(pieces, 32))):
+    for _, ids, doc_ids, lengths in rows(sequences):
         for doc_id, length in zip(doc_ids, lengths):
             parts[doc_id].append(ids[: 4 * length])
             ids = ids[4 * length :]

@@ -14,7 +14,7 @@ def plain_removal(table: list[tuple], length: int) -> Counter:
         return enumerate(tuple(words[n : n + length]) for n in range(len(words) - length + 1))
 
     first = {}
-    for doc_id, text in sorted((row for row in table if row[0] is not None), key=lambda row: row[0]):
+    for doc_id, text in sorted((key, text or "") for key, text in table if key is not None):
         for _, window in windows(words_of(text)):
             first.setdefault(window, doc_id)
     result = Counter()
