@@ -50,7 +50,7 @@ def strict_json(text: Column) -> Column:
 def valid_json(text: Column) -> Column:
     """The text if it is exactly one valid JSON value, else null.
 
-    Member names are cut to `LONGEST_NAME` characters, as no option lifts the reader's limit on them.
+    Member names are cut to `LONGEST_NAME` characters, as no option lifts the limit on them.
     """
     long_name = rf'("{_CHARACTER}{{{LONGEST_NAME}}}+){_CHARACTER}++(")(?=[ \t\r\n]*+:)'
     shortened = F.regexp_replace(text, f"{long_name}|({_STRING})", "$1$2$3")

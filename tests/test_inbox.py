@@ -15,7 +15,7 @@ from clickyield.schemas import INBOX_FILE
 from clickyield.sources.folders import list_files, write_files
 from clickyield.store.inbox_load import REJECTED_FILES, load_envelopes
 from clickyield.store.traffic_store import Load, Store
-from tests.support import envelope, frame, inbox, inbox_rows, rows
+from tests.support import envelope, frame, inbox, inbox_rows, rows, write_tables
 
 OUTCOME = ("file_name", "status", "reason", "sessions_offered", "hits_offered", "sessions_inserted")
 

@@ -1,5 +1,7 @@
 """Training does work in proportion to the rows that it uses."""
 
+from itertools import pairwise
+
 from clickyield.jobs.training import train_compact
 from clickyield.models.model import ConversionModel
 from clickyield.models.training import training_tasks
@@ -23,4 +25,6 @@ def test_the_compact_job_writes_only_sampled_visits_and_scores_them_once(
     assert (run.split.train_rows, run.split.test_rows, len(scored)) == (400, 100, 1)
     [labelled] = [location for location, plan in written.items() if "event_action" in plan]
     assert 500 <= spark.read.parquet(labelled).count() < 1_000
-    assert written[labelled].count("xxhash64") == 2, "both scans should be thinned"
+    lines = written[labelled].splitlines()
+    above_scans = [above for above, line in pairwise(lines) if "FileScan" in line]
+    assert ["xxhash64" in step for step in above_scans] == [True, True]
