@@ -321,6 +321,7 @@ def test_a_stream_gets_the_answers_of_a_batch(
         requests,
         F.col("request_id"),
         lambda stream: answer_request_stream(stream, model_location, str(tmp_path)),
+        deliveries=2,
     )
     tables = TableSet(spark, str(tmp_path))
     assert tables.snapshot().version == 2
