@@ -174,9 +174,9 @@ def _cut_tables(definition: dict) -> tuple[bytes, bytes]:
 
 
 def _works_by_fragment(definition: dict) -> bool:
-    def steps(name: str) -> list[dict]:
+    def steps(name: str, in_sequence: str) -> list[dict]:
         step = definition.get(name)
-        listed = step.get(f"{name}s", [step]) if step else []
+        listed = step.get(in_sequence, [step]) if step else []
         return [{key: each[key] for key in each if key != "trim_offsets"} for each in listed]
 
     def is_marker(token: dict) -> bool:
@@ -185,8 +185,8 @@ def _works_by_fragment(definition: dict) -> bool:
         return not (looks_around or content.isalpha() or any(map(str.isspace, content)))
 
     return (
-        all(step in _LOCAL_NORMALIZERS for step in steps("normalizer"))
-        and steps("pre_tokenizer") in (_BYTES_BY_WORD, _WORDS_THEN_BYTES)
+        all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
+        and steps("pre_tokenizer", "pretokenizers") in (_BYTES_BY_WORD, _WORDS_THEN_BYTES)
         and all(map(is_marker, definition["added_tokens"]))
         and not definition["model"].get("dropout")
     )

@@ -61,6 +61,19 @@ def test_every_three_awkward_pieces_in_a_row(name):
     assert [text for text, ids in zip(texts, found) if ids != plain_ids(tokenizer, text, 0)] == []
 
 
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+def test_a_repeated_word_goes_to_the_library_once(monkeypatch, name):
+    asked, encode = [], CachingEncoder._fragment_ids
+
+    def recording(encoder, fragments):
+        asked.extend(fragments.to_pylist())
+        return encode(encoder, fragments)
+
+    monkeypatch.setattr(CachingEncoder, "_fragment_ids", recording)
+    cached_ids(CachingEncoder(definition(name)), ["Say it, say it.", "Say it"], 0)
+    assert sorted(asked) == [" it", " say", ",", ".", "Say"]
+
+
 def test_an_unfamiliar_tokenizer_gets_whole_texts():
     changed = json.loads(definition(BYTE_BPE))
     changed["pre_tokenizer"]["add_prefix_space"] = True
