@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickyield.operators import conversion, frequencies
+from clickyield.operators.attribution import attribute_conversions
 from clickyield.traffic import open_traffic
 
 
@@ -84,3 +85,9 @@ def car_model_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, visits and conversion per car, read from the paths of its pages."""
     traffic = open_traffic(spark, data_dir)
     return conversion.car_demand(traffic.labelled_by_id, traffic.hits)
+
+
+def source_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, the journeys to a conversion that it opened, assisted and closed."""
+    traffic = open_traffic(spark, data_dir)
+    return attribute_conversions(traffic.labelled, "utm_source", traffic.row_order)

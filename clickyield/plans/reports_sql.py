@@ -144,3 +144,30 @@ FROM shown JOIN labelled USING (session_id)
 WHERE car_make <> '' AND car_model <> ''
 GROUP BY car_make, car_model
 """
+
+SOURCE_ATTRIBUTION_JOB = f"""
+WITH {LABELLED},
+histories AS (
+    SELECT coalesce(utm_source, 'unknown') AS source, converted,
+        if(client_id IS NULL OR visit_date IS NULL, 's' || session_id, 'c' || client_id) AS client,
+        row_number() OVER (ORDER BY visit_date, visit_number NULLS LAST, line_no) AS step
+    FROM labelled
+),
+journeys AS (
+    SELECT *, sum(converted::INT) OVER (PARTITION BY client ORDER BY step DESC) AS journey
+    FROM histories
+),
+shares AS (
+    SELECT *, 1 / count(*) OVER whole AS share, min(step) OVER whole AS first_step
+    FROM journeys
+    WINDOW whole AS (PARTITION BY client, journey)
+)
+SELECT source AS utm_source,
+    count(*) AS visits,
+    count(*) FILTER (journey > 0 AND step = first_step) AS first_touch,
+    count(*) FILTER (converted) AS last_touch,
+    count(DISTINCT first_step) FILTER (journey > 0 AND NOT converted) AS assists,
+    coalesce(sum(share) FILTER (journey > 0), 0) AS linear_credit
+FROM shares
+GROUP BY source
+"""
