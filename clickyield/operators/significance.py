@@ -28,7 +28,7 @@ def _table(counts: Sequence[str] = COUNTS) -> TwoByTwo:
 def contingency_tables(
     labelled: DataFrame, groups: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """The `COUNTS` of each named group against all other visits, from one pass."""
+    """The `COUNTS` of each named flag, true against false, from one pass. Null is neither."""
     per_group = [
         F.struct(
             F.lit(name).alias("hypothesis"),
@@ -37,7 +37,7 @@ def contingency_tables(
             F.count_if(~member).alias("rest_visits"),
             F.count_if(~member & F.col("converted")).alias("rest_conversions"),
         )
-        for name, member in ((name, flag.eqNullSafe(True)) for name, flag in groups.items())
+        for name, member in groups.items()
     ]
     tables = labelled.groupBy(*by).agg(F.array(*per_group).alias("tables"))
     return tables.select(*by, F.inline("tables"))
@@ -66,10 +66,21 @@ def hypothesis_results(
 def compare_groups(
     labelled: DataFrame, groups: Mapping[str, Column], by: Sequence[str] = (), alpha: float = ALPHA
 ) -> DataFrame:
-    """Test any named flags against the rest: counts, rates, verdict and effect size, per `by`."""
-    return with_chi_square(contingency_tables(labelled, groups, by), alpha=alpha).select(
+    """`compare_flags` for each `hypothesis` against all other visits, even undecided ones."""
+    members = {name: flag.eqNullSafe(True) for name, flag in groups.items()}
+    return compare_flags(labelled, members, by, alpha).withColumnRenamed("flag_name", "hypothesis")
+
+
+def compare_flags(
+    labelled: DataFrame, flags: Mapping[str, Column], by: Sequence[str] = (), alpha: float = ALPHA
+) -> DataFrame:
+    """Test any named yes-or-no flags: counts, rates, verdict and effect size, per `by`.
+
+    True visits are the group and false ones the rest. A visit whose flag is null is left out.
+    """
+    return with_chi_square(contingency_tables(labelled, flags, by), alpha=alpha).select(
         *by,
-        "hypothesis",
+        F.col("hypothesis").alias("flag_name"),
         *COUNTS,
         F.try_divide("group_conversions", "group_visits").alias("group_cr"),
         F.try_divide("rest_conversions", "rest_visits").alias("rest_cr"),
@@ -144,7 +155,7 @@ def head_to_head(
 def recommend_segment(labelled: DataFrame, name: str, member: Column) -> DataFrame:
     """Recommend a segment if it converts strictly better than the rest; no row if it is empty."""
     return (
-        contingency_tables(labelled, {name: member})
+        contingency_tables(labelled, {name: member.eqNullSafe(True)})
         .where("group_visits > 0")
         .select(
             F.col("group_visits").alias(f"{name}_visits"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickyield.functions.dates import month_period
+from clickyield.functions.dates import is_weekend, month_period
 from clickyield.functions.segments import segment_flags
 from clickyield.operators import significance
 from clickyield.operators.correlation import conversion_variables, pairwise_correlations
@@ -25,6 +25,20 @@ def monthly_hypothesis_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.select("visit_period", "hypothesis", *significance.COUNTS, *significance.VERDICT)
 
 
+def flag_hypothesis_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full conversion test for six further yes-or-no properties of visits."""
+    traffic = open_traffic(spark, data_dir)
+    segments = segment_flags(traffic.terms)
+    is_mobile, is_desktop = segments["is_mobile"], segments["is_desktop"]
+    flags = {
+        **{name: segments[name] for name in ("is_social", "has_campaign", "is_first_visit")},
+        "is_weekend": is_weekend(F.col("visit_date")),
+        "viewed_car": F.col("viewed_product"),
+        "mobile_vs_desktop": F.when(is_mobile | is_desktop, is_mobile),
+    }
+    return significance.compare_flags(traffic.activity, flags)
+
+
 def device_pair_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device categories tested head to head, such as mobile against desktop alone."""
     labelled = open_traffic(spark, data_dir).labelled

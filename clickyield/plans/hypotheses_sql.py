@@ -29,9 +29,22 @@ tail AS (
 tested AS (SELECT *, if(p < 1e-300, 0, p) AS p_value, p < 0.05 AS significant FROM tail)"""
 
 _STANDING = {"organic": "is_organic", "mobile": "is_mobile", "presence_city": "is_presence_city"}
+_FLAGS = {
+    "is_social": "is_social",
+    "has_campaign": "(utm_campaign IS NOT NULL)",
+    "is_first_visit": "is_first_visit",
+    "is_weekend": "coalesce(weekday >= 5, false)",
+    "viewed_car": "viewed_product",
+    "mobile_vs_desktop": "(CASE WHEN is_mobile THEN true WHEN is_desktop THEN false END)",
+}
 
+_FULL_RESULT = f"""{_COUNTS},
+    group_conversions / nullif(group_visits, 0) AS group_cr,
+    rest_conversions / nullif(rest_visits, 0) AS rest_cr,
+    chi2, p_value, sqrt(chi2 / n) AS cramers_v, significant"""
 
-def _standing_tables(period: str) -> str:
+
+def _tables(flags: dict[str, str], period: str = "") -> str:
     return " UNION ALL ".join(
         f"""
     SELECT {period} '{name}' AS hypothesis,
@@ -41,21 +54,22 @@ def _standing_tables(period: str) -> str:
         count(*) FILTER (NOT {flag} AND converted) AS rest_conversions
     FROM labelled {"WHERE visit_date IS NOT NULL GROUP BY visit_period" if period else ""}
 """
-        for name, flag in _STANDING.items()
+        for name, flag in flags.items()
     )
 
 
 HYPOTHESIS_SUITE = f"""
-WITH {LABELLED}, tables AS ({_standing_tables("")}), {_TESTED}
-SELECT hypothesis, {_COUNTS},
-    group_conversions / nullif(group_visits, 0) AS group_cr,
-    rest_conversions / nullif(rest_visits, 0) AS rest_cr,
-    chi2, p_value, sqrt(chi2 / n) AS cramers_v, significant
-FROM tested
+WITH {LABELLED}, tables AS ({_tables(_STANDING)}), {_TESTED}
+SELECT hypothesis, {_FULL_RESULT} FROM tested
+"""
+
+FLAG_HYPOTHESIS_TESTS = f"""
+WITH {LABELLED}, tables AS ({_tables(_FLAGS)}), {_TESTED}
+SELECT hypothesis AS flag_name, {_FULL_RESULT} FROM tested
 """
 
 MONTHLY_HYPOTHESIS_TESTS = f"""
-WITH {LABELLED}, tables AS ({_standing_tables("visit_period,")}), {_TESTED}
+WITH {LABELLED}, tables AS ({_tables(_STANDING, "visit_period,")}), {_TESTED}
 SELECT visit_period, hypothesis, {_COUNTS}, chi2, p_value, significant FROM tested
 """
 
