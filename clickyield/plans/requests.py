@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clickyield.functions.segments import segment_flags
 from clickyield.functions.vocabulary import vocabulary_code
 from clickyield.models.codes import category_coverage
+from clickyield.operators.vocabulary_audit import audit_vocabularies
 from clickyield.schemas import CATEGORY_FIELDS
 from clickyield.sources.requests import read_request_categories, read_requests
 from clickyield.sources.tables import read_table, read_terms
@@ -37,3 +38,9 @@ def request_category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often requests carry categories that no visit has, a sign that the model is stale."""
     requests = read_request_categories(read_table(spark, data_dir, "score_requests"))
     return category_coverage(requests, open_traffic(spark, data_dir).visits)
+
+
+def serving_vocabulary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving code of every category of real traffic, and how closely its term matches."""
+    traffic = open_traffic(spark, data_dir)
+    return audit_vocabularies(traffic.visits, traffic.terms)

@@ -1,7 +1,7 @@
 """The results of `requests` in DuckDB SQL."""
 
 from clickyield.plans.common_sql import REQUESTS, VISITS, listed
-from clickyield.schemas import CATEGORY_FIELDS
+from clickyield.schemas import CATEGORY_FIELDS, DESCRIPTIVE_FIELDS
 from clickyield.sources.requests import REQUEST_FIELDS
 
 PARSE_REQUESTS = f"""
@@ -52,3 +52,31 @@ WHERE doc IS NOT NULL
 """
     for name in CATEGORY_FIELDS
 )
+
+SERVING_VOCABULARY_AUDIT = f"""
+WITH {VISITS},
+categories AS (
+    SELECT feature, category, count(*) AS seen
+    FROM visits UNPIVOT (category FOR feature IN ({", ".join(DESCRIPTIVE_FIELDS)}))
+    GROUP BY ALL
+),
+vocabularies AS (
+    SELECT list_name AS feature, list(term ORDER BY term_id) AS own FROM business_terms GROUP BY ALL
+),
+offered AS (
+    SELECT *, coalesce(own, ['unknown']) AS terms
+    FROM categories LEFT JOIN vocabularies USING (feature)
+),
+placed AS (
+    SELECT *, list_position([
+        contains(lower(term), lower(category)) OR contains(lower(category), lower(term))
+        FOR term IN terms
+    ], true) AS place
+    FROM offered
+)
+SELECT feature, category, seen AS visits, own IS NULL AS uses_fallback,
+    terms[place] AS matched_term,
+    coalesce(place - 1, len(terms))::INT AS serving_code,
+    if(place IS NULL, 'none', if(terms[place] = category, 'exact', 'loose')) AS match_kind
+FROM placed
+"""

@@ -70,3 +70,8 @@ BUSINESS_TERM = schema_of(term_id=LongType(), list_name=StringType(), term=Strin
 
 # The text fields that a model sees as codes, in feature order.
 CATEGORY_FIELDS = ("device_category", "utm_medium", "utm_source", "geo_country", "geo_city")
+
+# The session fields that describe origin, device and place. Each may have a serving vocabulary.
+DESCRIPTIVE_FIELDS = tuple(
+    name for name in SESSION_FIELDS if name.startswith(("utm_", "device_", "geo_"))
+)

@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from clickyield.schemas import CATEGORY_FIELDS
+from clickyield.schemas import CATEGORY_FIELDS, DESCRIPTIVE_FIELDS
 
 # Terms become literals in query plans, which lets them reach the Parquet scan as filters.
 # A settings table longer than this is taken for a mistake.
@@ -69,12 +69,13 @@ class BusinessTerms:
         lists = defaultdict(list)
         for row in rows:
             lists[row.list_name].append(row.term)
+        described = [name for name in DESCRIPTIVE_FIELDS if name in CATEGORY_FIELDS or lists[name]]
         return cls(
             target_actions=tuple(lists["target_action"]),
             organic_mediums=tuple(lists["organic_medium"]),
             social_sources=tuple(lists["social_source"]),
             presence_cities=tuple(lists["presence_city"]),
-            vocabularies={name: tuple(lists[name]) for name in CATEGORY_FIELDS},
+            vocabularies={name: tuple(lists[name]) for name in described},
         )
 
     @classmethod
