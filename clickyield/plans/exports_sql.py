@@ -1,6 +1,13 @@
 """The results of `exports` in DuckDB SQL."""
 
-from clickyield.plans.common_sql import LABELLED, SESSION_COLUMNS, VISITS
+from clickyield.plans.common_sql import (
+    CSV_RECORDS,
+    LABELLED,
+    ON_PRODUCT_PAGE,
+    SESSION_COLUMNS,
+    VISITS,
+    listed,
+)
 from clickyield.plans.hypotheses_sql import HYPOTHESIS_SUITE
 from clickyield.schemas import SESSION
 
@@ -37,3 +44,19 @@ SELECT {SESSION_COLUMNS},
     coalesce(hits, 0) AS hit_count, coalesce(characters, 0)::BIGINT AS path_chars
 FROM visits LEFT JOIN sizes USING (session_id)
 """
+
+CSV_LABELLING_JOB = f"""
+WITH {CSV_RECORDS},
+activity AS (
+    SELECT session_id, count(*) AS hits,
+        bool_or({listed("event_action", "target_action")}) AS has_target,
+        bool_or({ON_PRODUCT_PAGE}) AS on_product
+    FROM csv_hits
+    GROUP BY session_id
+)
+SELECT {SESSION_COLUMNS}, file_name AS source_file, coalesce(hits, 0) AS total_events,
+    coalesce(has_target, false) AS converted, coalesce(on_product, false) AS viewed_car
+FROM csv_sessions LEFT JOIN activity USING (session_id)
+WHERE session_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY file_name, record_no) = 1
+"""

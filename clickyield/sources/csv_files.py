@@ -7,6 +7,7 @@ before, and which first lines belong to the block before.
 """
 
 import logging
+import posixpath
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 
 from clickyield import filesystem
 from clickyield.functions.csv_text import QUOTED_FIELD, RECORD
-from clickyield.operators.frames import literal_frame, union_all
+from clickyield.operators.frames import conform, literal_frame, union_all
 from clickyield.scratch import materialize
-from clickyield.sources.folders import list_files
+from clickyield.sources.folders import LISTING, list_files, read_files
 
 BLOCK_LINES = 5_000
 PASSED_OVER = "passed_over"
@@ -25,6 +26,9 @@ _CSV_NAME = r"(?i)\.csv(\.(gz|bz2|zst|deflate))?\z"
 _HIDDEN_FROM_SPARK = r"\A[_.]|\._COPYING_\z"
 _NAMES_IN_WARNING = 20
 
+# How the checksum files begin that Hadoop keeps beside local files.
+_CHECKSUM_MARK = "crc\0"
+
 # A quote opens a field only at the start of a line or after a comma.
 _LEAVES_FIELD_OPEN = rf'\A(?:[^"]++|(?<![^,]){QUOTED_FIELD}|(?<=[^,])")*+"'
 
@@ -40,7 +44,10 @@ class CsvExports:
 
 
 def read_csv_files(
-    spark: SparkSession, source: str | CsvExports, block_lines: int = BLOCK_LINES
+    spark: SparkSession,
+    source: str | CsvExports,
+    block_lines: int = BLOCK_LINES,
+    any_name: bool = False,
 ) -> DataFrame:
     """Rows of `file_name`, `kind`, `records_before` and `body`, as `csv_exports` takes them.
 
@@ -48,9 +55,16 @@ def read_csv_files(
     in any case. Files may be compressed, though only bzip2 can be split between tasks. Any file
     that is not read has one row of kind `passed_over`, and a warning names it: those of no clear
     kind, and those that Spark hides because their name starts with `_` or `.`.
+
+    With `any_name`, no file of `CsvExports` is passed over. A hidden one cannot be split, so one
+    task reads it whole, as plain text.
     """
     places = {None: source} if isinstance(source, str) else asdict(source)
-    opened = [_open(spark, place, kind, block_lines) for kind, place in places.items() if place]
+    opened = [
+        _open(spark, place, kind, block_lines, any_name and kind is not None)
+        for kind, place in places.items()
+        if place is not None
+    ]
     listing = union_all(listed for listed, _ in opened)
     _warn_of_passed_over(listing)
     blocks = _whole_records(union_all(blocks for _, blocks in opened))
@@ -59,7 +73,7 @@ def read_csv_files(
 
 
 def _open(
-    spark: SparkSession, location: str, kind: str | None, block_lines: int
+    spark: SparkSession, location: str, kind: str | None, block_lines: int, any_name: bool
 ) -> tuple[DataFrame, DataFrame]:
     """The `file_name` and `kind` of each file at a location, and the blocks of those it reads."""
     is_folder = filesystem.is_folder(spark, location)
@@ -67,14 +81,19 @@ def _open(
     def kind_of(name: Column) -> Column:
         sessions, hits = (F.lower(name).contains(word) for word in ("sessions", "hits"))
         by_name = F.when(sessions & ~hits, "sessions").when(hits & ~sessions, "hits")
-        is_wanted = (name.rlike(_CSV_NAME) | F.lit(not is_folder)) & ~name.rlike(_HIDDEN_FROM_SPARK)
+        is_csv = name.rlike(_CSV_NAME) | F.lit(any_name or not is_folder)
+        is_wanted = is_csv & ~name.rlike(_HIDDEN_FROM_SPARK)
         return F.coalesce(F.when(is_wanted, F.lit(kind) if kind else by_name), F.lit(PASSED_OVER))
 
     if is_folder:
         names = list_files(spark, location)
     else:
         names = literal_frame(spark, [(location.rpartition("/")[2],)], "file_name string")
-    listed = names.select("file_name", kind_of(F.col("file_name")).alias("kind"))
+    if any_name:
+        folder = location if is_folder else posixpath.dirname(location) or "."
+        listed = _with_hidden_bodies(names, folder).withColumn("kind", F.lit(kind))
+    else:
+        listed = names.select("file_name", kind_of(F.col("file_name")).alias("kind"))
 
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     lines = spark.read.text(location, lineSep="\n").where(kind_of(name) != PASSED_OVER)
@@ -89,6 +108,19 @@ def _open(
     return listed, blocks.withColumn("file", file).drop("_metadata")
 
 
+def _with_hidden_bodies(names: DataFrame, folder: str) -> DataFrame:
+    """Each `file_name`, with the `body` of those that the text source does not show."""
+    is_hidden = F.col("file_name").rlike(_HIDDEN_FROM_SPARK)
+    files = materialize(read_files(conform(names.where(is_hidden), LISTING), folder, suffix=""))
+    is_checksum = F.coalesce(
+        F.col("body").startswith(_CHECKSUM_MARK), F.col("file_name").endswith(".crc")
+    )
+    hidden = files.where(~is_checksum).select("file_name", "body")
+    if unreadable := hidden.where("body IS NULL").first():
+        raise OSError(f"cannot read {unreadable.file_name} in {folder} as UTF-8 text")
+    return hidden.unionByName(names.where(~is_hidden).select("file_name"), allowMissingColumns=True)
+
+
 def _warn_of_passed_over(listing: DataFrame) -> None:
     skipped = listing.where(F.col("kind") == PASSED_OVER)
     if first := skipped.orderBy("file_name").take(_NAMES_IN_WARNING):
