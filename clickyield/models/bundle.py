@@ -1,11 +1,15 @@
-"""Saving and loading a model with its feature order, category codes, AUC and business lists."""
+"""Saving and loading a model with its feature order, category codes, AUC and business lists.
+
+A bundle also keeps the ids of its training visits and its calibration, if the model has them.
+"""
 
 import json
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import SparkSession
 
 from clickyield import filesystem
@@ -37,7 +41,12 @@ class BundleStatus:
 def _fingerprint(model: ConversionModel) -> dict:
     """What changes if one of the bundle's data files goes missing."""
     nodes = model.classifier.totalNumNodes if model.has_importances else 0
-    return {"inputs": model.classifier.numFeatures, "nodes": nodes, **model.codes.fingerprint()}
+    sizes = {"inputs": model.classifier.numFeatures, "nodes": nodes, **model.codes.fingerprint()}
+    if model.training_ids is not None:
+        sizes["training_ids"] = model.training_ids.count()
+    if model.calibration is not None:
+        sizes["calibration"] = len(model.calibration.boundaries)
+    return sizes
 
 
 def save_bundle(spark: SparkSession, model: ConversionModel, location: str) -> None:
@@ -52,6 +61,10 @@ def save_bundle(spark: SparkSession, model: ConversionModel, location: str) -> N
     with new_edition(spark, location) as folder:
         model.classifier.write().session(spark).save(f"{folder}/classifier")
         model.codes.table.write.parquet(f"{folder}/codes")
+        if model.training_ids is not None:
+            model.training_ids.write.parquet(f"{folder}/training_ids")
+        if model.calibration is not None:
+            model.calibration.write().session(spark).save(f"{folder}/calibration")
         filesystem.create_text(spark, f"{folder}/bundle.json", json.dumps(description, indent=1))
 
 
@@ -69,6 +82,12 @@ def load_bundle(spark: SparkSession, location: str) -> ConversionModel:
             terms=BusinessTerms.from_dict(description["terms"]),
             test_auc=description["test_auc"],
         )
+        if "training_ids" in description["fingerprint"]:
+            ids = spark.read.schema("session_id string").parquet(f"{folder}/training_ids")
+            model = replace(model, training_ids=ids)
+        if "calibration" in description["fingerprint"]:
+            mapping = IsotonicRegressionModel.read().session(spark).load(f"{folder}/calibration")
+            model = replace(model, calibration=mapping)
         if _fingerprint(model) != description["fingerprint"]:
             raise ValueError("its files differ from those that were saved")
     except _READ_ERRORS as error:

@@ -143,7 +143,8 @@ def fit_models(
 
     def fit(classifier: Classifier) -> ConversionModel:
         fitted = classifier.estimator(rows).fit(matrix)
-        return ConversionModel(classifier.name, fitted, features, codes, terms)
+        ids = train.select("session_id")
+        return ConversionModel(classifier.name, fitted, features, codes, terms, training_ids=ids)
 
     return side_by_side(train.sparkSession, [partial(fit, each) for each in classifiers])
 
