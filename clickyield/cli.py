@@ -9,7 +9,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickyield.jobs import analysis, exports, loading, scoring, training
+from clickyield.jobs import analysis, calibration, exports, labelling, loading, scoring, training
 from clickyield.models.bundle import BundleError, bundle_status, load_bundle
 from clickyield.models.training import TooFewVisitsError
 from clickyield.operators.frames import literal_frame
@@ -32,6 +32,8 @@ LOCATIONS = {
     "output": "where to publish the result",
     "store": "the store's folder",
     "exports": "a folder of CSV exports",
+    "sessions": "a CSV file of sessions, or a folder of them",
+    "hits": "a CSV file of hits, or a folder of them",
     "inbox": "the folder where JSON files arrive",
     "archive": "the folder that loaded files move to",
     "model": "the saved model's folder",
@@ -82,12 +84,25 @@ def _analyze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return analysis.analyze(spark, _source(args.source, args), args.output, _terms(spark, args))
 
 
+def _label(spark: SparkSession, args: argparse.Namespace) -> str:
+    """label the visits in raw CSV exports, without a store"""
+    terms = _terms(spark, args)
+    run = labelling.label_csv_exports(spark, args.sessions, args.hits, args.output, terms)
+    return json.dumps(asdict(run.counts))
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """train and save a conversion model"""
     train = training.train_full if args.full else training.train_compact
     return train(spark, _source(args.source, args), args.model, _terms(spark, args)).leaderboard()
 
 
+def _calibrate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """add realistic chances of converting to a saved model's forecasts"""
+    visits = calibration.calibrate(spark, _source(args.source, args), args.model)
+    return visits.groupBy("is_train").avg("target", "probability", "calibrated_probability")
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """answer logged requests with a saved model"""
     return scoring.score_requests(spark, args.model, args.requests, args.output)
@@ -156,16 +171,18 @@ def build_parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help='keep running, with an interval such as "1 minute"')
     add("compact", _compact, "store")
     analyze = add("analyze", _analyze, "source", "output")
+    label = add("label", _label, "sessions", "hits", "output")
     train = add("train", _train, "source", "model")
     train.add_argument("--full", action="store_true", help="compare three models on all features")
+    calibrate = add("calibrate", _calibrate, "source", "model")
     add("score", _score, "model", "requests", "output")
     add("predict", _predict, "model").add_argument("request", help="a JSON object")
     add("health", _health, "model")
     export_csv = add("export-csv", _export_csv, "source", "output")
     add("export-envelopes", _export_envelopes, "source", "output")
-    for command in (analyze, train, export_csv):
+    for command in (analyze, label, train, export_csv):
         command.add_argument("--terms", help="a Parquet table of business terms")
-    for command in (analyze, train, bulk_load):
+    for command in (analyze, train, calibrate, bulk_load):
         hint = "the CSV file or folder of the hits; the first location then names the sessions"
         command.add_argument("--hits", help=hint)
 
