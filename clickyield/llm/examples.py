@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickyield.llm.batches import whole_text
 from clickyield.operators.frames import union_all
 from clickyield.scratch import materialize, scratch_scope
 
@@ -45,7 +46,7 @@ def draw_examples(documents: DataFrame, labels: DataFrame, size: SampleSize) ->
 
     The draw goes by a hash of the id, so it does not depend on row order. Labels that are null or
     contradict each other are ignored, as are empty texts. Copies of a text count once, and an id
-    with several texts stands for the last of them in sort order.
+    with several texts stands for the last of them in sort order. Broken UTF-8 is replaced.
     """
     usable = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)")
     totals = dict(usable.groupBy("label").count().collect())
@@ -76,7 +77,7 @@ def _drawn_texts(documents: DataFrame, labels: DataFrame, size: SampleSize) -> D
         .join(F.broadcast(chosen), "doc_id")
         .where(F.octet_length("text").between(1, size.text_bytes))
         .groupBy("label", "lot")
-        .agg(F.max("text").alias("text"))
+        .agg(F.max(whole_text("text")).alias("text"))
         .groupBy("label", "text")
         .agg(F.min("lot").alias("lot"))
     )
