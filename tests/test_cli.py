@@ -86,6 +86,25 @@ def test_load_ingest_report_train_and_score(run, exports, tmp_path):
     assert "bad_body" in run("score", model, logged, tmp_path / "answers")
 
 
+def test_labelling_reports_the_records_it_read(run, exports, tmp_path):
+    output = tmp_path / "labelled"
+    assert json.loads(run("label", exports / "sessions.csv", exports / "hits.csv", output)) == {
+        "session_records": 201,
+        "hit_records": 90,
+        "sessions_without_id": 0,
+        "repeated_sessions": 1,
+        "visits": 200,
+    }
+
+
+def test_calibration_brings_a_forecast_down_to_a_realistic_chance(run, generated_tables, tmp_path):
+    model = tmp_path / "model"
+    run("train", generated_tables, model)
+    run("calibrate", generated_tables, model)
+    answer = json.loads(run("predict", model, '{"utm_medium": "organic"}'))
+    assert 0 <= answer["calibrated_probability"] < answer["probability"]
+
+
 def test_watching_an_inbox_loads_each_file_once_and_archives_it_later(run, configure, tmp_path):
     configure("spark.sql.streaming.fileSource.cleaner.numThreads", "0")
     store, inbox, archive = tmp_path / "store", tmp_path / "inbox", tmp_path / "archive"
