@@ -14,33 +14,40 @@ from clickyield.session import shuffle_partitions
 
 # 2^15 HyperLogLog registers give a standard error of about 0.6%.
 DISTINCT_REGISTER_BITS = 15
+# A KLL sketch of this size rarely misplaces a value by more than 0.02% of the rows.
+QUANTILE_SKETCH_SIZE = 16_384
 QUANTILE_ACCURACY = 10_000
 ROC_BINS = 256
+MERGE_FAN_IN = 32
 
 
-def _shard(frame: DataFrame) -> Column:
-    """Sketches are merged per shard first, so that no task receives one from every input split."""
-    return (F.spark_partition_id() % shuffle_partitions(frame.sparkSession)).alias("shard")
+def _sketched(values: DataFrame, by: Sequence[str], build: Column, merge: Column) -> DataFrame:
+    """Per group: its `rows`, and the `sketch` that the aggregates `build` and `merge` make of them.
+
+    Input splits are dealt to as many shards as a shuffle is wide. The shards' sketches then meet in
+    a tree, `MERGE_FAN_IN` at a time, so a larger cluster adds levels and no task gets more of them.
+    """
+    shards = shuffle_partitions(values.sparkSession)
+    sharded = values.withColumn("shard", F.spark_partition_id() % shards)
+    level = sharded.groupBy(*by, "shard").agg(F.count("*").alias("rows"), build.alias("sketch"))
+    while shards > 1:
+        shards = math.ceil(shards / MERGE_FAN_IN)
+        fewer = level.groupBy(*by, (F.col("shard") % shards).alias("shard"))
+        level = fewer.agg(F.sum("rows").alias("rows"), merge.alias("sketch"))
+    return level.drop("shard")
 
 
 def approx_distinct_by(frame: DataFrame, dimension: str, counted: str) -> DataFrame:
     """Per value of `dimension`: its exact `rows`, and how many `distinct` `counted` they have."""
     # The sketch skips empty text, which is a value here, so it is given hashes.
     item = F.when(F.col(counted).isNotNull(), F.xxhash64(counted))
-    return (
-        frame.where(F.col(dimension).isNotNull())
-        .select(dimension, item.alias("item"), _shard(frame))
-        .groupBy(dimension, "shard")
-        .agg(
-            F.count("*").alias("rows"),
-            F.hll_sketch_agg("item", DISTINCT_REGISTER_BITS).alias("sketch"),
-        )
-        .groupBy(dimension)
-        .agg(
-            F.sum("rows").alias("rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct"),
-        )
+    merged = _sketched(
+        frame.where(F.col(dimension).isNotNull()).select(dimension, item.alias("item")),
+        [dimension],
+        F.hll_sketch_agg("item", DISTINCT_REGISTER_BITS),
+        F.hll_union_agg("sketch"),
     )
+    return merged.select(dimension, "rows", F.hll_sketch_estimate("sketch").alias("distinct"))
 
 
 def frequent_values(frame: DataFrame, column: str, one_in: int = 1_000) -> DataFrame:
@@ -51,20 +58,11 @@ def frequent_values(frame: DataFrame, column: str, one_in: int = 1_000) -> DataF
     """
     # A frequent-items sketch that tracks m values miscounts by at most 3.5 / m of the rows.
     tracked = 16 * one_in
-    merged = (
-        frame.where(F.col(column).isNotNull())
-        .select(F.col(column).alias("value"), _shard(frame))
-        .groupBy("shard")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"),
-            F.count("*").alias("rows"),
-        )
-        # An ungrouped merge fails on an empty partition; a grouped one never starts there.
-        .groupBy(F.lit(True))
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-            F.sum("rows").alias("rows"),
-        )
+    merged = _sketched(
+        frame.select(F.col(column).alias("value")).where("value IS NOT NULL"),
+        [],
+        F.expr(f"approx_top_k_accumulate(value, {tracked})"),
+        F.expr(f"approx_top_k_combine(sketch, {tracked})"),
     )
     return (
         merged.select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
@@ -76,16 +74,22 @@ def frequent_values(frame: DataFrame, column: str, one_in: int = 1_000) -> DataF
 def approx_percentiles(
     frame: DataFrame, dimension: str, measure: str, percentiles: Sequence[int]
 ) -> DataFrame:
-    """Per group and `pct`: the group's exact `rows` and a `value` that occurs near that rank."""
-    shares = [pct / 100 for pct in percentiles]
-    summary = frame.groupBy(dimension).agg(
-        F.count("*").alias("size"),
-        F.percentile_approx(measure, shares, QUANTILE_ACCURACY).alias("values"),
+    """Per group and `pct`: the group's exact `rows` and a `value` that occurs near that rank.
+
+    `measure` holds whole numbers. Rows where it is null are left out.
+    """
+    measured = frame.select(dimension, F.col(measure).alias("item")).where("item IS NOT NULL")
+    merged = _sketched(
+        measured,
+        [dimension],
+        F.kll_sketch_agg_bigint("item", QUANTILE_SKETCH_SIZE),
+        F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE),
     )
-    return summary.select(
+    shares = F.lit([pct / 100 for pct in percentiles])
+    return merged.withColumn("values", F.kll_sketch_get_quantile_bigint("sketch", shares)).select(
         dimension,
         fan_out(
-            {"pct": F.lit(pct), "rows": F.col("size"), "value": F.get("values", position)}
+            {"pct": F.lit(pct), "rows": F.col("rows"), "value": F.get("values", position)}
             for position, pct in enumerate(percentiles)
         ),
     )

@@ -11,7 +11,7 @@ from clickyield.operators import sketches
 from clickyield.operators.metrics import roc_area
 from clickyield.plans import estimates, evaluation, visits
 from clickyield.sources.tables import read_table
-from tests.support import frame, rows
+from tests.support import frame, physical_plan, rows
 
 
 def assert_frequent(found: dict[str, int], exact: dict[str, int]) -> None:
@@ -73,6 +73,23 @@ def test_hit_count_percentiles(spark, any_tables):
         assert first - slack <= size * pct / 100 <= last + slack
 
 
+def test_sketches_merge_in_a_tree_and_stay_within_their_error(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(sketches, "MERGE_FAN_IN", 2)
+    size = 400_000
+    table = spark.range(size, numPartitions=11).selectExpr(
+        "'all' AS kind", "id", "if(id % 3 = 0, 'hot', string(id)) AS value"
+    )
+    distinct = sketches.approx_distinct_by(table, "kind", "id")
+    frequent = sketches.frequent_values(table, "value")
+    spread = sketches.approx_percentiles(table, "kind", "id", [1, 50, 99])
+    # Eight shards become four, two and one.
+    assert {physical_plan(each).count("Exchange") for each in (distinct, frequent, spread)} == {4}
+    assert rows(distinct) == [("all", size, pytest.approx(size, rel=0.03))]
+    assert rows(frequent) == [("hot", pytest.approx(size / 3, abs=size / 4_000))]
+    near = [(pct, size, pytest.approx(size * pct / 100, abs=size / 1_000)) for pct in (1, 50, 99)]
+    assert rows(spread, "pct", "rows", "value") == near
+
+
 def test_roc_area(spark, any_tables):
     exact = evaluation.roc_auc(spark, any_tables).where("score_name = 'last_hit_time'").first()
     estimate = estimates.approx_roc_auc(spark, any_tables).first()
