@@ -218,7 +218,7 @@ def _fingerprinted(shingles: DataFrame, identity: Sequence[str], vocabulary: _Lo
     """Per window or item: its weighted `shingles` and their SimHash `fingerprint`."""
     weighted = vocabulary.attach(shingles, "shingle", "weight", "left")
     member = F.struct("shingle", F.coalesce("weight", F.lit(_FULL_WEIGHT)).alias("weight"))
-    grouped = weighted.groupBy(*identity).agg(F.collect_list(member).alias("shingles"))
+    grouped = weighted.groupBy(*identity).agg(F.collect_set(member).alias("shingles"))
     return grouped.withColumn("fingerprint", _simhash(F.col("shingles")))
 
 

@@ -90,6 +90,12 @@ def test_leaks_equal_comparing_every_window_with_every_item(spark, screen):
     assert {doc_id for doc_id, *_ in expected} == set(LEAKING)
 
 
+def test_repeated_rows_are_no_more_similar_than_single_ones(spark):
+    texts = LEAKING | CLEAN
+    leaks = benchmark_leaks(documents(spark, list(texts.items()) * 3), benchmark(spark, ITEMS))
+    assert rows(leaks, "doc_id", "item_id", "start", "similarity") == best_windows(texts)
+
+
 @pytest.mark.parametrize("radius", [0, 5, 17])
 def test_the_index_finds_each_pair_within_the_radius_once(spark, radius):
     chance = random.Random(radius)
