@@ -29,6 +29,7 @@ from clickyield.scratch import materialize
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _FULL_WEIGHT = 1_000
 _WINDOW = ("key", "length", "start")
+_WINDOWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
         places = _screened_windows(texts, items, vocabulary, matching)
     else:
         places = _all_windows(texts, items.rows)
-    shingles = _window_shingles(places, _WINDOW, matching)
+    shingles = _window_shingles(_in_portions(places), "key", matching)
     windows = materialize(_fingerprinted(shingles, _WINDOW, vocabulary))
 
     probes = windows.select(*_WINDOW, "fingerprint")
@@ -135,7 +136,7 @@ def _index_benchmark(benchmark: DataFrame, matching: Matching) -> tuple[_Lookup,
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
     worded = benchmark.select(item, _words()).withColumn("length", F.array_size("words"))
     worded = worded.where("length > 0").dropDuplicates(["item"])
-    shingles = _window_shingles(worded.withColumn("start", F.lit(0)), ["item", "length"], matching)
+    shingles = _window_shingles(worded.withColumn("places", _places(F.lit([0]))), "item", matching)
 
     # Inverse item frequency, scaled so that a shingle of a single item has the full weight.
     total = F.lit(max(worded.count(), 1))
@@ -149,9 +150,9 @@ def _index_benchmark(benchmark: DataFrame, matching: Matching) -> tuple[_Lookup,
 
 
 def _all_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """Every document's `words`, with the `start` and `length` of each item-sized window."""
+    """Every document's `words`, with the `places` of all its item-sized windows."""
     sized = texts.select("key", _words()).withColumn("length", _each_value(items, F.col("length")))
-    return sized.withColumn("start", F.explode(F.sequence(F.lit(0), _last_start())))
+    return sized.withColumn("places", _places(F.sequence(F.lit(0), _last_start(F.col("length")))))
 
 
 def _screened_windows(
@@ -181,12 +182,8 @@ def _screened_windows(
     promising = sized_join(known, quotas, items.size, "length").where("size(positions) >= quota")
     dense = F.flatten(F.collect_list(_dense_windows(matching)))
     places = promising.groupBy("key").agg(dense.alias("places"))
-    return (
-        lookup_join(texts, places.where(F.size("places") > 0), "key")
-        .select("key", "places", _words())
-        .select("key", "words", F.inline("places"))
-        .where(F.col("start") <= _last_start())
-    )
+    suspects = lookup_join(texts, places.where(F.size("places") > 0), "key")
+    return suspects.select("key", "places", _words())
 
 
 def _dense_windows(matching: Matching) -> Column:
@@ -201,17 +198,42 @@ def _dense_windows(matching: Matching) -> Column:
         is_dense = last_needed.isNotNull() & (earliest <= position)
         return F.when(is_dense, F.sequence(earliest, position)).otherwise(F.array())
 
-    starts = F.flatten(F.transform(positions, starting_before))
-    return F.transform(starts, lambda start: F.struct(length, start.alias("start")))
+    return _places(F.flatten(F.transform(positions, starting_before)))
+
+
+def _places(starts: Column) -> Column:
+    return F.transform(starts, lambda start: F.struct("length", start.alias("start")))
+
+
+def _in_portions(texts: DataFrame) -> DataFrame:
+    """Deal each text's `places` over rows of a bounded number, which a task takes one at a time.
+
+    A page that lists a benchmark has a window at every word. With a row and a copy of the `words`
+    for each, its memory would grow with the square of its length.
+    """
+    last = F.array_size("places") - 1
+
+    def portion(first: Column) -> Column:
+        numbers = F.sequence(first, F.least(first + _WINDOWS_AT_ONCE - 1, last))
+        return F.transform(numbers, lambda number: F.col("places")[number])
+
+    portions = F.transform(F.sequence(F.lit(0), last, F.lit(_WINDOWS_AT_ONCE)), portion)
+    return texts.select("key", "words", F.explode(portions).alias("places"))
+
+
+def _window_shingles(texts: DataFrame, owner: str, matching: Matching) -> DataFrame:
+    """A row for each distinct `shingle` at each of the `places` that lie within the `words`."""
 
+    def with_hashes(place: Column) -> Column:
+        start, length = place["start"], place["length"]
+        width = _width(matching, length)
+        last = F.least(start + length, F.array_size("words")) - width
+        hashes = F.transform(F.sequence(start, last), lambda at: _shingle(at, width, matching))
+        fits = start <= F.least(last, _last_start(length))
+        return place.withField("hashes", F.when(fits, F.array_distinct(hashes)))
 
-def _window_shingles(windows: DataFrame, identity: Sequence[str], matching: Matching) -> DataFrame:
-    """A row for each distinct `shingle` among the `length` `words` from `start` on."""
-    width = _width(matching)
-    last = F.least(F.col("start") + F.col("length"), F.array_size("words")) - width
-    hashes = F.transform(F.sequence("start", last), lambda first: _shingle(first, width, matching))
-    distinct = F.when(F.col("start") <= last, F.array_distinct(hashes))
-    return windows.select(*identity, F.explode(distinct).alias("shingle"))
+    windows = texts.select(owner, F.inline(F.transform("places", with_hashes)))
+    return windows.select(owner, "length", "start", F.explode("hashes").alias("shingle"))
 
 
 def _fingerprinted(shingles: DataFrame, identity: Sequence[str], vocabulary: _Lookup) -> DataFrame:
@@ -254,9 +276,9 @@ def _words() -> Column:
     return evaluated_once(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)).alias("words")
 
 
-def _width(matching: Matching) -> Column:
+def _width(matching: Matching, length: Column | str = "length") -> Column:
     """The words per shingle for items of this `length`."""
-    return F.least("length", F.lit(matching.shingle_words))
+    return F.least(length, F.lit(matching.shingle_words))
 
 
 def _shingle(first: Column, width: Column, matching: Matching) -> Column:
@@ -264,8 +286,8 @@ def _shingle(first: Column, width: Column, matching: Matching) -> Column:
     return F.xxhash64(*words)
 
 
-def _last_start() -> Column:
-    return F.greatest(F.array_size("words") - F.col("length"), F.lit(0))
+def _last_start(length: Column) -> Column:
+    return F.greatest(F.array_size("words") - length, F.lit(0))
 
 
 def _total(values: Column) -> Column:

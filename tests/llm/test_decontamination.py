@@ -96,6 +96,13 @@ def test_repeated_rows_are_no_more_similar_than_single_ones(spark):
     assert rows(leaks, "doc_id", "item_id", "start", "similarity") == best_windows(texts)
 
 
+def test_a_page_that_lists_a_whole_benchmark_leaks_every_item(spark):
+    items = [(n, prose(10_000 + n, 30)) for n in range(1_000)]
+    page = documents(spark, [(1, "\n".join(text for _, text in items))])
+    leaks = benchmark_leaks(page, benchmark(spark, items))
+    assert rows(leaks, "item_id", "start", "similarity") == [(n, 30 * n, 1.0) for n, _ in items]
+
+
 @pytest.mark.parametrize("radius", [0, 5, 17])
 def test_the_index_finds_each_pair_within_the_radius_once(spark, radius):
     chance = random.Random(radius)
