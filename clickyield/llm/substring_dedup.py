@@ -30,6 +30,8 @@ PASSAGE_WORDS = 50
 SEED_WORDS = 13
 
 _PROBES_IN_MEMORY = 500_000
+# Probes without a window are dealt to tasks by stretches of 2^10 words of their text.
+_STRETCH_BITS = 10
 _WORD_AND_SPACE = re.compile(f"[^{SPACES}]+[{SPACES}]*")
 
 # A probe is a window that stands for the passages starting at words `first` to `last`.
@@ -43,7 +45,7 @@ _PROBE = np.dtype(
         ("last", np.int32),
     ]
 )
-_PROBE_ROWS = "window bigint, check int, doc_id bigint, text_hash bigint, run bigint"
+_PROBE_ROWS = "window bigint, check int, doc_id bigint, text_hash bigint, run bigint, echo_of int"
 
 
 def remove_repeated_passages(
@@ -84,7 +86,7 @@ def longest_repeats(
         levels.append(survivors.select("key.doc_id", F.lit(length).alias("words")))
         if survivors.isEmpty():
             return union_all(levels).groupBy("doc_id").agg(F.max("words").alias("repeat_words"))
-        texts = survivors.drop("runs")
+        texts = survivors.drop("runs", "echoes")
         repeats = _level(survivors, 2 * length, 2 * length, run_words=length)
         length *= 2
 
@@ -104,7 +106,8 @@ def _level(candidates: DataFrame, length: int, passage_words: int, run_words: in
     """The passages whose window of `length` words repeats across ids: `key`, `run`, `has_earlier`.
 
     `candidates` has `key`, `text` and, after the first level, the `runs` of passages of `run_words`
-    words that are still in question. A run packs its first start and its size into a bigint.
+    words that are still in question. A run packs its first start and its size into a bigint. A run
+    with `echo_of` counts only if the passage that starts at that word of the same text does.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,11 +122,13 @@ def _level(candidates: DataFrame, length: int, passage_words: int, run_words: in
             yield from _combined(np.concatenate(waiting))
 
     is_settled = F.col("window").isNull()
-    same = Window.partitionBy("window", "check", F.when(is_settled, F.col("doc_id")))
+    stretch = F.xxhash64("doc_id", F.shiftright("run", 32 + _STRETCH_BITS))
+    same = Window.partitionBy("window", "check", F.when(is_settled, stretch))
     lowest, highest = F.min("doc_id").over(same), F.max("doc_id").over(same)
     judged = candidates.mapInArrow(emit, _PROBE_ROWS).select(
         F.struct("doc_id", "text_hash").alias("key"),
         "run",
+        "echo_of",
         (is_settled | (lowest < highest)).alias("repeats"),
         (is_settled | (lowest < F.col("doc_id"))).alias("has_earlier"),
     )
@@ -131,21 +136,34 @@ def _level(candidates: DataFrame, length: int, passage_words: int, run_words: in
 
 
 def _runs_per_document(passages: DataFrame) -> DataFrame:
-    return passages.groupBy("key").agg(F.collect_set("run").alias("runs"))
+    is_echo = F.col("echo_of").isNotNull()
+    runs = F.collect_set(F.when(~is_echo, F.col("run"))).alias("runs")
+    echoes = F.collect_set(F.when(is_echo, F.struct("run", "echo_of"))).alias("echoes")
+    return passages.groupBy("key").agg(runs, echoes).where(F.size("runs") > 0)
 
 
-def _run_bounds(runs: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run begins and ends among the words of a batch. Null lists hold no run."""
-    packed = runs.flatten().to_numpy()
-    starts = np.repeat(words.bounds[:-1], runs.value_lengths().fill_null(0)) + (packed >> 32)
-    return starts, starts + (packed & 0xFFFFFFFF)
+def _run_bounds(batch: pa.RecordBatch, words: Words) -> np.ndarray:
+    """Where the `runs` and their `echoes` begin and end among the words of a batch."""
+
+    def text_starts(lists: pa.Array) -> np.ndarray:
+        return np.repeat(words.bounds[:-1], lists.value_lengths().fill_null(0))
+
+    def unpacked(runs: pa.Array, offsets: np.ndarray) -> np.ndarray:
+        packed = runs.to_numpy()
+        starts = offsets + (packed >> 32)
+        return np.stack([starts, starts + (packed & 0xFFFFFFFF)])
+
+    judged = unpacked(batch["runs"].flatten(), text_starts(batch["runs"]))
+    echoes, offsets = batch["echoes"].flatten(), text_starts(batch["echoes"])
+    counts = covered(*judged, len(words))[offsets + echoes.field("echo_of").to_numpy()]
+    return np.hstack([judged, unpacked(echoes.field("run"), offsets)[:, counts]])
 
 
 def _probes(batch: pa.RecordBatch, length: int, passage_words: int, run_words: int) -> np.ndarray:
     words = Words(batch["text"])
     starts = words.window_starts(passage_words)
     if "runs" in batch.schema.names:
-        alive = covered(*_run_bounds(batch["runs"], words), len(words))
+        alive = covered(*_run_bounds(batch, words), len(words))
         starts = starts[alive[starts] & alive[starts + passage_words - run_words]]
     smallest = _sliding_minimum(window_hashes(words.hashes, length), passage_words - length + 1)
     windows, owners = smallest[starts], words.owners[starts]
@@ -185,15 +203,24 @@ def _combined(probes: np.ndarray) -> Iterator[pa.RecordBatch]:
 
     Only a window's lowest and highest id need to meet those of other tasks. The probes of ids in
     between are settled: they repeat and have an earlier copy. They travel on without a window.
+    So do echoes: a text asks once about a window, and its other occurrences share the answer.
     """
     order = np.lexsort((probes["check"], probes["window"]))
-    window, check, doc_id = (probes[name][order] for name in ("window", "check", "doc_id"))
-    first, last = _stretches((np.diff(window) == 0) & (np.diff(check) == 0), len(order))
+    window, check, doc_id, text_hash = (probes[name][order] for name in _PROBE.names[:4])
+    same_window = (np.diff(window) == 0) & (np.diff(check) == 0)
+    first, last = _stretches(same_window, len(order))
     lowest = np.repeat(np.minimum.reduceat(doc_id, first), last - first + 1)
     highest = np.repeat(np.maximum.reduceat(doc_id, first), last - first + 1)
     is_settled = np.empty(len(order), bool)
     is_settled[order] = (lowest < doc_id) & (doc_id < highest)
-    yield _probe_rows(probes[~is_settled], settled=False)
+
+    same_key = (np.diff(doc_id) == 0) & (np.diff(text_hash) == 0)
+    first, last = _stretches(same_window & same_key, len(order))
+    asker = np.empty_like(order)
+    asker[order] = np.repeat(order[first], last - first + 1)
+    is_echo = ~is_settled & (asker != np.arange(len(order)))
+    yield _probe_rows(probes[~is_settled & ~is_echo], settled=False)
+    yield _probe_rows(probes[is_echo], settled=True, echo_of=probes["first"][asker[is_echo]])
 
     settled = probes[is_settled]
     same_text = (np.diff(settled["doc_id"]) == 0) & (np.diff(settled["text_hash"]) == 0)
@@ -204,18 +231,22 @@ def _combined(probes: np.ndarray) -> Iterator[pa.RecordBatch]:
     yield _probe_rows(merged, settled=True)
 
 
-def _probe_rows(probes: np.ndarray, settled: bool) -> pa.RecordBatch:
-    columns = {name: pa.array(probes[name]) for name in ("window", "check", "doc_id", "text_hash")}
+def _probe_rows(
+    probes: np.ndarray, settled: bool, echo_of: np.ndarray | None = None
+) -> pa.RecordBatch:
+    columns = {name: pa.array(probes[name]) for name in _PROBE.names[:4]}
     if settled:
         columns["window"] = pa.nulls(len(probes), pa.int64())
     sizes = probes["last"] - probes["first"] + 1
-    return pa.record_batch(columns | {"run": probes["first"].astype(np.int64) << 32 | sizes})
+    columns["run"] = probes["first"].astype(np.int64) << 32 | sizes
+    columns["echo_of"] = pa.nulls(len(probes), pa.int32()) if echo_of is None else echo_of
+    return pa.record_batch(columns)
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch], passage_words: int) -> Iterator[pa.RecordBatch]:
     for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
         words = Words(batch["text"])
-        starts, ends = _run_bounds(batch["runs"], words)
+        starts, ends = _run_bounds(batch, words)
         removed = covered(starts, ends + passage_words - 1, len(words))
         n_removed = words.count_per_text(removed)
         texts = batch["text"].to_pylist()

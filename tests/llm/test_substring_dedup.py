@@ -1,9 +1,10 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from clickyield.llm import queries, queries_sql
+from clickyield.llm import queries, queries_sql, substring_dedup
 from clickyield.llm.substring_dedup import longest_repeats, remove_repeated_passages
 from tests.llm.corpora import documents, odd_rows, prose, sql_rows, with_clashing_columns, words_of
 from tests.support import physical_plan, rows
@@ -40,9 +41,20 @@ def patchwork(count: int) -> list[tuple]:
     return texts
 
 
+def refrains(count: int) -> list[tuple]:
+    """Texts that repeat themselves: in short patterns, in shared passages and in their own."""
+    chance, shared, texts = random.Random(3), prose(903, 55), []
+    for n in range(count):
+        options = ["tick tock " * 40, "one two three " * 30, shared, prose(2_000 + n, 60)]
+        parts = [f"{chance.choice(options)} gap{n}-{place}" for place in range(5)]
+        texts.append((600 + n, " ".join(parts)))
+    return texts + texts[:2]
+
+
 @pytest.mark.parametrize(("length", "seed_words"), [(50, 13), (7, 1), (20, 64)])
 def test_removal_equals_brute_force(spark, length, seed_words):
     table = odd_rows() + patchwork(150) + [(500 + n, "again " * (45 + n)) for n in range(9)]
+    table += refrains(12)
     given = with_clashing_columns(documents(spark, table))
     found = rows(remove_repeated_passages(given, length, seed_words))
     as_words = Counter((*counts, tuple(words_of(kept))) for *counts, kept in found)
@@ -66,9 +78,19 @@ def test_kept_text_keeps_its_layout_and_is_shuffled_once(spark, tmp_path, as_on_
     assert (final_plan.count("- Exchange"), final_plan.count("ReusedExchange")) == (3 * 2 + 1, 2)
 
 
+def test_a_task_asks_at_most_twice_about_a_window_however_often_texts_repeat_it():
+    keys = [{"doc_id": doc_id, "text_hash": 0} for doc_id in range(5)]
+    batch = pa.record_batch({"key": keys, "text": ["tick tock " * 5_000] * len(keys)})
+    sent = substring_dedup._combined(substring_dedup._probes(batch, 50, 50, 50))
+    windows = Counter(pa.Table.from_batches(sent)["window"].drop_null().to_pylist())
+    assert sorted(windows.values()) == [2, 2]
+
+
 def test_doubling_goes_on_until_no_window_survives(spark):
     source = prose(901, 300).split()
     table = [(0, " ".join(source)), (9, prose(902, 100))]
     table += [(size, " ".join(source[5 : 5 + size])) for size in (19, 20, 39, 40, 79, 170)]
+    table += [(200, "tick tock " * 45), (201, "tick tock " * 300), (202, "ding dong " * 99)]
     found = rows(longest_repeats(documents(spark, table), passage_words=20, seed_words=10))
-    assert found == [(0, 160), (20, 20), (39, 20), (40, 40), (79, 40), (170, 160)]
+    assert dict(found) == {0: 160, 20: 20, 39: 20, 40: 40, 79: 40, 170: 160, 200: 80, 201: 80}
+    assert len(found) == 8
