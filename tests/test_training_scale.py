@@ -2,9 +2,15 @@
 
 from itertools import pairwise
 
+from pyspark.ml import Estimator
+
 from clickyield.jobs.training import train_compact
+from clickyield.models.classifiers import GradientBoosting, RandomForest
+from clickyield.models.features import FULL_FEATURES
 from clickyield.models.model import ConversionModel
-from clickyield.models.training import training_tasks
+from clickyield.models.training import as_examples, fit_models, training_tasks
+from clickyield.scratch import materialize
+from clickyield.traffic import open_traffic
 
 
 def test_tasks_grow_linearly_with_the_rows():
@@ -28,3 +34,26 @@ def test_the_compact_job_writes_only_sampled_visits_and_scores_them_once(
     lines = written[labelled].splitlines()
     above_scans = [above for above, line in pairwise(lines) if "FileScan" in line]
     assert ["xxhash64" in step for step in above_scans] == [True, True]
+
+
+def test_boosting_has_a_large_table_to_itself(spark, generated_tables, monkeypatch):
+    steps, fit = [], Estimator.fit
+
+    def recording_fit(estimator, matrix):
+        steps.append(("start", type(estimator).__name__))
+        fitted = fit(estimator, matrix)
+        steps.append(("end", type(estimator).__name__))
+        return fitted
+
+    monkeypatch.setattr(Estimator, "fit", recording_fit)
+    monkeypatch.setattr("clickyield.models.training.ROWS_PER_TASK", 2_000)
+    traffic = open_traffic(spark, generated_tables)
+    train = materialize(as_examples(traffic.activity))
+    classifiers = [RandomForest(depth=2, trees=2), GradientBoosting(depth=2, trees=2)]
+    models = fit_models(train, classifiers, FULL_FEATURES, traffic.terms)
+    assert [model.name for model in models] == ["random_forest", "gradient_boosting"]
+    assert steps == [
+        (step, estimator)
+        for estimator in ("GBTClassifier", "RandomForestClassifier")
+        for step in ("start", "end")
+    ]
