@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickyield.models.classifiers import TARGET, Classifier
+from clickyield.models.features import without_unused_texts
 from clickyield.models.training import class_sizes, fit_and_test, fit_models, require_both_classes
 from clickyield.operators.frames import literal_frame
 from clickyield.operators.sampling import SEED, with_folds
@@ -33,7 +34,8 @@ def cross_validate(
 
     `is_best` marks the highest mean ROC area; a tie goes to the classifier listed first.
     """
-    dealt = materialize(with_folds(materialize(examples), TARGET, folds, seed))
+    narrow = materialize(without_unused_texts(examples, features))
+    dealt = materialize(with_folds(narrow, TARGET, folds, seed))
     require_both_classes(class_sizes(dealt), at_least=folds)
 
     def try_fold(fold_no: int) -> list[tuple]:

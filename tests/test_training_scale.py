@@ -2,17 +2,46 @@
 
 from itertools import pairwise
 
+import pytest
 from pyspark.ml import Estimator
 
 from clickyield.jobs.training import train_compact
 from clickyield.models.classifiers import GradientBoosting, RandomForest
-from clickyield.models.features import FULL_FEATURES
+from clickyield.models.features import (
+    COMPACT_FEATURES,
+    FULL_FEATURES,
+    VECTOR,
+    feature_columns,
+    feature_vector,
+    with_clock,
+)
 from clickyield.models.model import ConversionModel
 from clickyield.models.training import as_examples, fit_models, training_tasks
+from clickyield.models.validation import cross_validate
 from clickyield.scratch import materialize
+from clickyield.terms import BusinessTerms
 from clickyield.traffic import open_traffic
 
 
+@pytest.fixture
+def mixed_examples(spark):
+    """Visits made up for the test. Devices alternate, and those with a keyword convert."""
+    return spark.range(60, numPartitions=1).selectExpr(
+        "string(id) AS session_id",
+        "int(id % 5 = 0) AS target",
+        "DATE '2024-03-04' AS visit_date",
+        "concat(id % 24, ':00:00') AS visit_time",
+        "id % 5 + 2 AS visit_number",
+        "'spring' AS utm_campaign",
+        "if(id % 5 = 0, 'lease', NULL) AS utm_keyword",
+        "if(id % 2 = 0, 'mobile', 'desktop') AS device_category",
+        "'cpc' AS utm_medium",
+        "'ads' AS utm_source",
+        "'Norway' AS geo_country",
+        "'Oslo' AS geo_city",
+    )
+
+
 def test_tasks_grow_linearly_with_the_rows():
     assert [training_tasks(10**power) for power in (2, 5, 7, 9)] == [1, 8, 100, 10_000]
 
@@ -57,3 +86,26 @@ def test_boosting_has_a_large_table_to_itself(spark, generated_tables, monkeypat
         for estimator in ("GBTClassifier", "RandomForestClassifier")
         for step in ("start", "end")
     ]
+
+
+def test_a_forest_scores_alike_visits_together_without_changing_a_score(mixed_examples):
+    terms, visits = BusinessTerms(), materialize(mixed_examples)
+    [model] = fit_models(visits, [RandomForest(depth=3, trees=5)], COMPACT_FEATURES, terms)
+    scored = model.score_visits(visits).collect()
+    assert [row.device_category for row in scored] == ["desktop"] * 30 + ["mobile"] * 30
+    vector = feature_vector(feature_columns(COMPACT_FEATURES, terms))
+    featured = model.codes.encode(with_clock(visits)).withColumn(VECTOR, vector)
+    unsorted = model.classifier.transform(featured).collect()
+    expected = {row.session_id: row.probability[1] for row in unsorted}
+    assert len(set(expected.values())) > 1
+    assert {row.session_id: row.probability for row in scored} == expected
+
+
+def test_cross_validation_stores_only_the_texts_that_its_features_read(
+    spark, mixed_examples, written
+):
+    stump = RandomForest(depth=1, trees=1)
+    trials = cross_validate(mixed_examples, [stump], ("has_keyword",), BusinessTerms(), folds=2)
+    assert [(row.test_rows, row.test_auc) for row in trials.collect()] == [(30, 1.0)] * 2
+    stored = {name for location in written for name in spark.read.parquet(location).columns}
+    assert stored & {"utm_campaign", "utm_keyword"} == {"utm_keyword"}
