@@ -45,7 +45,8 @@ def set_up_store(
         if table is SESSIONS:
             load.append_sessions(TableTraffic(spark, source).visits)
         else:
-            load.append_hits(read_table_with_positions(spark, source, "web_hits"), ["file_path"])
+            hits = read_table_with_positions(spark, source, "web_hits")
+            load.append_hits(hits, ["file_path"], is_scan=True)
 
     store = Store(spark, location).create(layout)
     before = store.tables.snapshot()
