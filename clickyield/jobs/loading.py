@@ -43,7 +43,8 @@ def set_up_store(
 
     def fill(load: Load, table: Table) -> None:
         if table is SESSIONS:
-            load.append_sessions(TableTraffic(spark, source).visits)
+            traffic = TableTraffic(spark, source)
+            load.append_sessions(traffic.visits, drawn_from=traffic.sessions)
         else:
             hits = read_table_with_positions(spark, source, "web_hits")
             load.append_hits(hits, ["file_path"], is_scan=True)
