Search for personal data only in texts that can hold it

Symptom: personal_data_findings took 249 CPU seconds a GB: JVM 244, Python 0, GC 4.
Evidence: All of it was in one stage, where each of eight regular expressions scanned every text in full, although most texts hold no address and no long number.
Fix: A recognizer can name a cheap screen that every text with a confirmed span passes. Email needs an at sign, and the seven numeric kinds share one scan for a long number. Patterns, checksums and scores are unchanged.
Effect: at 0.6 GB of input CPU 302 -> 192 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1914 -> 523 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 45 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 192 -> 142 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,6 +6,7 @@ and the words around a span move its score up or down.
 
 import codecs
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -34,8 +35,14 @@ def personal_data_spans(
     """
 
     def spans_of(whole: Column) -> Column:
-        kinds = [_confirmed(whole, recognizer, rank) for rank, recognizer in enumerate(recognizers)]
-        return F.sort_array(F.filter(F.concat(*kinds), lambda span: span["score"] >= min_score))
+        by_screen = defaultdict(list)
+        for rank, recognizer in enumerate(recognizers):
+            by_screen[recognizer.screen].append(_confirmed(whole, recognizer, rank))
+        found = [
+            F.when(screen(whole), F.concat(*kinds)).otherwise(F.array())
+            for screen, kinds in by_screen.items()
+        ]
+        return F.sort_array(F.filter(F.concat(*found), lambda span: span["score"] >= min_score))
 
     return let(F.coalesce(text, F.lit("")), spans_of)
 

@@ -9,13 +9,33 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Recognizer:
-    """`pattern` proposes spans and `confirm` tests their text. `context` words raise `score`."""
+    """`pattern` proposes spans and `confirm` tests their text. `context` words raise `score`.
+
+    Only texts that pass `screen` are searched, so it must pass every text with a confirmed span.
+    A screen that several recognizers share runs once per text.
+    """
 
     kind: str
     pattern: str
     confirm: Callable[[Column], Column]
     score: float
     context: tuple[str, ...]
+    screen: Callable[[Column], Column] = lambda text: F.lit(True)
+
+
+def has_at_sign(text: Column) -> Column:
+    return text.contains("@")
+
+
+def has_long_number(text: Column) -> Column:
+    """Whether there are nine digits with only separators between, an IP's shape or an IBAN's start.
+
+    Every confirmed number has one of these, whereas a year, a date or a price has none.
+    """
+    eight_more_digits = r"(?:[ ().-]*+[0-9]){8}"
+    three_more_parts = r"(?:\.[0-9]++){3}"
+    second_check_digit = r"(?<=[A-Z]{2}[0-9])[0-9]"
+    return text.rlike(f"[0-9](?:{eight_more_digits}|{three_more_parts}|{second_check_digit})")
 
 
 def _digit_count(match: Column) -> Column:
@@ -81,6 +101,7 @@ BASE_RECOGNIZERS = (
         lambda match: F.lit(True),
         0.9,
         ("email", "mail", "contact", "write"),
+        has_at_sign,
     ),
     Recognizer(
         "ip",
@@ -88,6 +109,7 @@ BASE_RECOGNIZERS = (
         is_ip_address,
         0.75,
         ("ip", "address", "host", "server", "login"),
+        has_long_number,
     ),
     Recognizer(
         "card",
@@ -95,8 +117,16 @@ BASE_RECOGNIZERS = (
         is_card_number,
         0.8,
         ("card", "credit", "debit", "visa", "mastercard", "amex", "payment"),
+        has_long_number,
+    ),
+    Recognizer(
+        "phone",
+        r"\+[0-9][ ().0-9-]+[0-9]",
+        is_phone_number,
+        0.75,
+        _PHONE_WORDS,
+        has_long_number,
     ),
-    Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", is_phone_number, 0.75, _PHONE_WORDS),
 )
 
 # Apart from an IBAN, these look like other numbers and count only beside a context word.
@@ -108,6 +138,7 @@ FURTHER_RECOGNIZERS = (
         is_iban,
         0.8,
         ("iban", "account", "bank", "transfer"),
+        has_long_number,
     ),
     Recognizer(
         "routing_number",
@@ -115,6 +146,7 @@ FURTHER_RECOGNIZERS = (
         is_routing_number,
         0.35,
         ("routing", "aba", "bank"),
+        has_long_number,
     ),
     Recognizer(
         "ssn",
@@ -122,6 +154,7 @@ FURTHER_RECOGNIZERS = (
         is_social_security_number,
         0.4,
         ("ssn", "social security", "taxpayer"),
+        has_long_number,
     ),
     Recognizer(
         "local_phone",
@@ -129,6 +162,7 @@ FURTHER_RECOGNIZERS = (
         is_phone_number,
         0.3,
         _PHONE_WORDS,
+        has_long_number,
     ),
 )
 
